@@ -155,11 +155,10 @@ def replay(wh: Warehouse, batches: DataFrame, date_col: str, dates, years, feed_
     resumes at the first unfinished date and never applies one twice. With
     `feed_path`, each date's inserts and counter changes are appended there.
     """
-    applied = wh.years.state()
-    done = set.intersection(*[applied.get(y, (-1, set()))[1] for y in years]) if years else set()
+    state = wh.years.state()
+    done = set.intersection(*[state.get(y, (-1, set()))[1] for y in years]) if years else set()
     todo = [d for d in sorted(dates) if d not in done]
     for day in todo:
-        state = wh.years.state()
         batch = batches.where(F.col(date_col) == F.lit(day))
         picks = U.load_picks(batch, years)
         before = {y: wh.years.read(y, state) for y in years}
@@ -170,7 +169,7 @@ def replay(wh: Warehouse, batches: DataFrame, date_col: str, dates, years, feed_
                 feed = part if feed is None else feed.unionByName(part)
             feed.write.mode("overwrite").parquet(f"{feed_path}/load_date={day.isoformat()}")
         merged = U.union_years({y: U.upsert_year(before[y], picks, y) for y in years})
-        wh.years.publish(merged, years, day)
+        wh.years.publish(merged, years, day, state)
     return todo
 
 

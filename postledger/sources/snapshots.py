@@ -82,9 +82,18 @@ class YearSnapshots:
             out = part if out is None else out.unionByName(part)
         return out
 
-    def publish(self, tagged: DataFrame, years, load_date: dt.date | None = None) -> int:
-        """Write new snapshots of `years` from a year-tagged frame in one job, then register them."""
-        version = self.next_version()
+    def publish(self, tagged: DataFrame, years, load_date: dt.date | None = None, state: dict | None = None) -> int:
+        """Write new snapshots of `years` from a year-tagged frame in one job, then register them.
+
+        With `state` (as returned by `state()`), the next version is taken from
+        it and it is updated in place, so a loop of publishes reads the
+        manifest only once.
+        """
+        if state is None:
+            version = self.next_version()
+        else:
+            versions = [v for v, _ in state.values()]
+            version = (max(versions) + 1) if versions else 0
         (
             tagged.select(*YEAR_SCHEMA.fieldNames(), F.col("year").cast("int"))
             .write.mode("overwrite")
@@ -93,4 +102,8 @@ class YearSnapshots:
         )
         rows = [(int(y), version, load_date) for y in sorted(years)]
         self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(self.manifest_path)
+        if state is not None:
+            for y in years:
+                loads = state.get(int(y), (-1, set()))[1]
+                state[int(y)] = (version, loads | ({load_date} if load_date is not None else set()))
         return version
