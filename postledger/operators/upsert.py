@@ -9,7 +9,7 @@ Plan shape: the load is reduced once to one row per id (`load_picks`), with a
 partial (map-side) aggregation, so a hot id never reaches one reducer with all
 its rows. Each year table is then merged with one full outer join on `id`; the
 aggregated side is already hash-partitioned by `id`, so only the year table is
-shuffled, and when the load is small AQE can broadcast it instead.
+shuffled.
 """
 
 from __future__ import annotations
@@ -58,10 +58,6 @@ def load_picks(batch: DataFrame, years: Iterable[int] = ()) -> DataFrame:
     return batch.groupBy("id").agg(*aggs)
 
 
-def _from_struct(s: str) -> list[Column]:
-    return [F.col(f"{s}.{c}").alias(c) for c in PICK_ORDER]
-
-
 def update_matched(target: DataFrame, picks: DataFrame) -> DataFrame:
     """Target rows with counters refreshed from the load; `matched` marks refreshed rows.
 
@@ -184,3 +180,44 @@ def union_years(tables: dict[int, DataFrame]) -> DataFrame:
         part = tag_year(tables[y], y)
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def replay_final(targets: dict[int, DataFrame], rows: DataFrame, years) -> dict[int, DataFrame]:
+    """Year tables after applying every load in `rows` in load_date order, without a loop.
+
+    Applying loads one by one has a closed form per id:
+    * an id already in a year table ends with the counters of its greatest
+      row in the latest load that holds it (any year), if any load holds it;
+    * an id not in the table enters at the first load holding a row of it
+      created in that year (its greatest such row) and then takes the
+      counters of its latest load, if that load is later.
+    Both need only one aggregation per id over all loads (partial, so a hot
+    id is reduced per task) and one full outer join per year, instead of one
+    merge and one table rewrite per load.
+    """
+    last = F.max(F.struct("load_date", *PICK_ORDER)).alias("__last")
+    aggs = [last]
+    for y in years:
+        first = F.struct((-F.unix_date("load_date")).alias("__neg_day"), *PICK_ORDER)
+        aggs.append(F.max(F.when(in_year("created_utc", y), first)).alias(f"__first_{y}"))
+    per_id = rows.groupBy("id").agg(*aggs)
+    out = {}
+    for y in years:
+        t = targets[y].select(*YEAR_COLUMNS, F.lit(True).alias("__in_target"))
+        j = t.join(per_id.select("id", "__last", f"__first_{y}"), "id", "full_outer")
+        in_t = F.col("__in_target").isNotNull()
+        first_y = F.col(f"__first_{y}")
+        later = F.col("__last.load_date") > F.date_from_unix_date(-first_y["__neg_day"])
+
+        def value(c: str) -> Column:
+            if c == "id":
+                return F.col("id")
+            if c in ("score", "ups", "downs"):
+                kept = F.when(F.col("__last").isNotNull(), F.col(f"__last.{c}")).otherwise(F.col(c))
+                new = F.when(later, F.col(f"__last.{c}")).otherwise(first_y[c])
+            else:
+                kept, new = F.col(c), first_y[c]
+            return F.when(in_t, kept).otherwise(new).alias(c)
+
+        out[y] = j.where(in_t | first_y.isNotNull()).select(*[value(c) for c in YEAR_COLUMNS])
+    return out

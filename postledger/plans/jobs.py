@@ -189,10 +189,21 @@ def backfill_dumps(spark: SparkSession, folder: str, years=DEFAULT_YEARS) -> Dat
     return wh.years.read_all(years)
 
 
+def replayed_year_tables(spark: SparkSession, folder: str, years=DEFAULT_YEARS) -> DataFrame:
+    """Year tables after every received dump date is applied in order, in closed form (no per-date loop)."""
+    table = read_year_posts(spark, folder)
+    final = U.replay_final({y: U.year_rows(table, y) for y in years}, C.clean_dumps(read_dumps(spark, folder)), years)
+    return U.union_years(final)
+
+
 def report_after_backfill(spark: SparkSession, folder: str, years=DEFAULT_YEARS) -> DataFrame:
-    """The flagship report, ranked, for each year on the tables after replaying all dumps."""
-    wh, _ = _backfill(spark, folder, years)
-    return R.ranked_top_contested(wh.years.read_all(years))
+    """The flagship report, ranked, for each year on the tables after replaying all dumps.
+
+    The replayed tables come from the closed form, which equals the per-date
+    backfill (checked in the tests) at the cost of one aggregation and one
+    join per year instead of one merge and snapshot per date.
+    """
+    return R.ranked_top_contested(replayed_year_tables(spark, folder, years))
 
 
 def year_table_change_feed(spark: SparkSession, folder: str, years=DEFAULT_YEARS) -> DataFrame:

@@ -106,3 +106,30 @@ def test_replay_is_idempotent_and_resumes(spark, workdir):
     final = wh.years.read(2013)
     assert final.count() == 7
     assert final.where("id = 'g'").first().score == 14999
+
+
+def test_closed_form_replay_equals_date_by_date(spark, sf001, workdir):
+    from postledger.plans.jobs import Warehouse, replay
+    from postledger.plans.upserts import seed_snapshots
+    from postledger.sources.tables import dump_dates, read_dumps, read_year_posts
+
+    years = [2012, 2013, 2014]
+    rows = C.clean_dumps(read_dumps(spark, sf001))
+    table = read_year_posts(spark, sf001)
+    closed = U.union_years(U.replay_final({y: U.year_rows(table, y) for y in years}, rows, years))
+    wh = Warehouse(spark, workdir)
+    seed_snapshots(spark, table, wh.years.root, years)
+    replay(wh, rows, "load_date", dump_dates(read_dumps(spark, sf001)), years)
+    stepwise = wh.years.read_all(years)
+    assert sorted(map(tuple, closed.collect())) == sorted(map(tuple, stepwise.collect()))
+
+
+def test_closed_form_golden(spark):
+    history = golden_rows(spark)
+    final = U.replay_final({2013: spark.createDataFrame([], YEAR_SCHEMA)}, history, [2013])[2013]
+    got = {r.id: (r.score, r.ups, r.downs, r.subreddit_id) for r in final.collect()}
+    assert got == {
+        "a": (3000, 9000, 6000, "t5_x"), "b": (2000, 8000, 6000, "t5_y"), "e": (7000, 5000, 6000, "t5_z"),
+        "f": (10000, 15001, 5001, "t5_x"), "g": (14999, 20000, 5001, "t5_w"), "h": (7000, 6000, 5000, "t5_z"),
+        "i": (2000, 8000, 6000, "t5_v"),
+    }
