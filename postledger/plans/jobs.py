@@ -120,10 +120,14 @@ def month_partitions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_day(wh: Warehouse, batch: DataFrame, day: dt.date, years) -> int:
-    """Merge one load into every year table and publish them together as one new version."""
-    state = wh.years.state()
+    """Merge one load into every year table and publish them together as one new version.
+
+    The merge starts from the tables as they were before `day` was first
+    applied, so rerunning a day replaces its effect rather than stacking it.
+    """
+    base = wh.years.state_before(day)
     picks = U.load_picks(batch, years)
-    merged = U.union_years({y: U.upsert_year(wh.years.read(y, state), picks, y) for y in years})
+    merged = U.union_years({y: U.upsert_year(wh.years.read(y, base), picks, y) for y in years})
     return wh.years.publish(merged, years, day)
 
 

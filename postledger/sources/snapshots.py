@@ -56,6 +56,24 @@ class YearSnapshots:
             out[r.year] = (max(version, r.version), loads)
         return out
 
+    def state_before(self, day: dt.date) -> dict:
+        """Like `state()`, but as it stood before `day` was first applied to each year.
+
+        A rerun of a day starts from these versions, so it replaces that day's
+        effect instead of applying the day on top of itself.
+        """
+        rows = self.manifest().collect()
+        out: dict = {}
+        for year in {r.year for r in rows}:
+            mine = [r for r in rows if r.year == year]
+            applied = [r.version for r in mine if r.load_date == day]
+            cutoff = min(applied) if applied else None
+            kept = [r for r in mine if cutoff is None or r.version < cutoff]
+            if kept:
+                loads = {r.load_date for r in kept if r.load_date is not None}
+                out[year] = (max(r.version for r in kept), loads)
+        return out
+
     def next_version(self) -> int:
         versions = [v for v, _ in self.state().values()]
         return (max(versions) + 1) if versions else 0

@@ -133,3 +133,22 @@ def test_closed_form_golden(spark):
         "f": (10000, 15001, 5001, "t5_x"), "g": (14999, 20000, 5001, "t5_w"), "h": (7000, 6000, 5000, "t5_z"),
         "i": (2000, 8000, 6000, "t5_v"),
     }
+
+
+def test_daily_run_rerun_is_idempotent(spark, workdir):
+    from postledger.plans.jobs import Warehouse, run_day
+
+    rows = [
+        raw_row(DAY1, id="x", created_utc="1370000000", score="5", ups="6000", downs="5500", subreddit_id="t5_a"),
+        raw_row(DAY1, id="x", created_utc="1400000000", score="10", ups="7000", downs="5500", subreddit_id="t5_a"),
+    ]
+    dumps = raw_frame(spark, rows)
+    wh = Warehouse(spark, workdir)
+    wh.history.create_if_absent()
+    wh.years.publish(spark.createDataFrame([], YEAR_SCHEMA).withColumn("year", F.lit(2013)), [2013])
+    first = sorted(map(tuple, run_day(wh, dumps, DAY1, [2013]).collect()))
+    table1 = sorted(map(tuple, wh.years.read(2013).collect()))
+    second = sorted(map(tuple, run_day(wh, dumps, DAY1, [2013]).collect()))
+    assert first == second == [(2013, "t5_a", 5)]
+    assert sorted(map(tuple, wh.years.read(2013).collect())) == table1
+    assert wh.history.read().count() == 2
