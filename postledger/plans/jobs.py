@@ -100,7 +100,7 @@ def ingest_all(wh: Warehouse, dumps: DataFrame) -> list:
         return []
     parsed = C.parse_dumps(dumps.where(F.col("dump_date").isin(*pending)))
     wh.quarantine(C.rejected_rows(parsed))
-    wh.history.append_loads(C.accepted_rows(parsed))
+    wh.history.append_loads(C.accepted_rows(parsed), pending)
     return pending
 
 

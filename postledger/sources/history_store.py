@@ -14,13 +14,18 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from postledger.functions.parsing import month_key
 from postledger.schema import HISTORY_COLUMNS, STORED_HISTORY_SCHEMA
 
 
+LEDGER_SCHEMA = T.StructType([T.StructField("load_date", T.DateType())])
+
+
 def with_created_month(rows: DataFrame) -> DataFrame:
     """History rows with `created_month` = created_utc as 'yyyy-MM'."""
     return rows.select(*HISTORY_COLUMNS, month_key("created_utc").alias("created_month"))
@@ -32,6 +37,7 @@ class HistoryStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.ledger_path = f"{self.root}/_loads"
 
     def create_if_absent(self) -> "HistoryStore":
         """Write an empty, typed table when the path holds none (idempotent)."""
@@ -52,9 +58,21 @@ class HistoryStore:
         return self.read().where(F.col("load_date") == F.lit(day))
 
     def loads(self) -> list:
-        """Load dates present, ascending (one value per load reaches the driver)."""
-        rows = self.read().select("load_date").distinct().orderBy("load_date").collect()
-        return [r[0] for r in rows]
+        """Load dates written, ascending, from the load ledger (one small row per write).
+
+        The ledger lives in `<root>/_loads`, a folder Spark's readers skip, so
+        listing loads never scans the history itself.
+        """
+        try:
+            ledger = self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_path)
+        except AnalysisException:
+            return []
+        return [r[0] for r in ledger.select("load_date").distinct().orderBy("load_date").collect()]
+
+    def _record(self, days) -> None:
+        rows = [(d,) for d in sorted(set(days))]
+        if rows:
+            self.spark.createDataFrame(rows, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(self.ledger_path)
 
     def replace_load(self, rows: DataFrame, day: dt.date) -> None:
         """Write `rows` as load `day`, replacing any earlier copy of that load only."""
@@ -66,9 +84,14 @@ class HistoryStore:
             .partitionBy("created_month")
             .parquet(part)
         )
+        self._record([day])
+
+    def append_loads(self, rows: DataFrame, days=None) -> None:
+        """Write rows of any number of new loads in one job, partitioned by load and month.
 
-    def append_loads(self, rows: DataFrame) -> None:
-        """Append rows of any number of new loads in one job, partitioned by load and month.
+        Written with dynamic partition overwrite: folders of the loads in
+        `rows` are replaced and all others kept, so repeating the write after a
+        failure (before the ledger recorded it) cannot duplicate rows.
 
         Rows are rebalanced by (load_date, created_month) first so each task
         writes few files per partition folder; the rebalance lets adaptive
@@ -77,8 +100,12 @@ class HistoryStore:
         data = with_created_month(rows)
         (
             data.hint("rebalance", "load_date", "created_month")
-            .write.mode("append")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
             .partitionBy("load_date", "created_month")
             .parquet(self.root)
         )
+        if days is None:
+            days = [r[0] for r in rows.select("load_date").distinct().collect()]
+        self._record(days)
 
