@@ -1,4 +1,4 @@
-"""The reports and upserts restated as plain SQL (DuckDB dialect) over the stored tables.
+"""The jobs restated as plain SQL (DuckDB dialect) over the stored tables.
 
 These are independent statements of what the DataFrame jobs compute, used to
 cross-check them: tests run each statement with the tables registered as
@@ -8,6 +8,9 @@ jobs' defaults.
 
 from __future__ import annotations
 
+from postledger.functions.parsing import LOOSE_FALSE, LOOSE_TRUE
+from postledger.schema import MISSING_TOKENS, RAW_COLUMNS, TEXT_COLUMNS, WIDTH_LIMITS
+
 YEAR = 2013
 LOAD = "2021-01-12"
 YEARS = (2012, 2013, 2014)
@@ -170,3 +173,206 @@ SELECT h.year, h.id, 'missing', CAST(NULL AS INTEGER), h.score
 FROM hist h
 WHERE h.year IN {YEARS} AND NOT EXISTS (SELECT 1 FROM tab t WHERE t.id = h.id AND t.year = h.year)
 """
+
+
+# Cleaning rules restated for DuckDB. `parsed` holds every raw dump row with
+# typed columns (t_<name>) and its sorted reasons; `clean` the accepted rows.
+
+_TOKENS = MISSING_TOKENS
+_RAW = RAW_COLUMNS
+_TEXT = TEXT_COLUMNS
+_LIMITS = WIDTH_LIMITS
+_WHOLE = r"^ *([+-]?[0-9]+)(\.0*)? *$"
+_NUM = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *$"
+_LOOSE_T = LOOSE_TRUE
+_LOOSE_F = LOOSE_FALSE
+
+
+def _in(values) -> str:
+    return ", ".join("'" + v.replace("'", "''") + "'" for v in values)
+
+
+def _missing(c: str) -> str:
+    return f"({c} IS NULL OR {c} IN ({_in(_TOKENS)}))"
+
+
+def _micros(c: str) -> str:
+    m = f"TRY_CAST(trunc(TRY_CAST({c} AS DECIMAL(38,9)) * 1000000) AS BIGINT)"
+    return f"(CASE WHEN regexp_matches({c}, '{_NUM}') AND {m} BETWEEN -62135596800000000 AND 253402300799999999 THEN {m} END)"
+
+
+def _whole(c: str) -> str:
+    return f"(CASE WHEN regexp_matches({c}, '{_WHOLE}') THEN TRY_CAST(regexp_extract({c}, '{_WHOLE}', 1) AS INTEGER) END)"
+
+
+def _vote(c: str, narrow_bits: int | None = None) -> str:
+    x = _whole(c)
+    if narrow_bits:
+        half, full = 1 << (narrow_bits - 1), 1 << narrow_bits
+        x = f"CAST((((CAST({x} AS BIGINT) + {half}) % {full}) + {full}) % {full} - {half} AS INTEGER)"
+    return x
+
+
+def _abs(x: str) -> str:
+    return f"(CASE WHEN {x} <> -2147483648 THEN abs({x}) END)"
+
+
+def _loose(c: str) -> str:
+    low = f"lower(trim({c}))"
+    return f"(CASE WHEN {low} IN ({_in(_LOOSE_T)}) THEN true WHEN {low} IN ({_in(_LOOSE_F)}) THEN false END)"
+
+
+def _parsed(narrow: bool = False) -> str:
+    bits = {"score": 16, "ups": 16, "downs": 16, "num_comments": 8} if narrow else {}
+    cols = [f"{_missing(c)} AS m_{c}" for c in _RAW]
+    cols += [f"{_micros('created_utc')} AS us_created", f"{_micros('edited')} AS us_edited"]
+    for c in ("score", "num_comments"):
+        cols.append(f"{_vote(c, bits.get(c))} AS n_{c}")
+    for c in ("ups", "downs"):
+        cols.append(f"{_abs(_vote(c, bits.get(c)))} AS n_{c}")
+    cols.append(f"{_loose('is_self')} AS b_is_self")
+    first = f"SELECT *, {', '.join(cols)} FROM post_dumps"
+    typed = [
+        "CASE WHEN NOT m_created_utc THEN make_timestamp(us_created) END AS t_created_utc",
+        *[f"CASE WHEN NOT m_{c} THEN n_{c} END AS t_{c}" for c in ("score", "ups", "downs", "num_comments")],
+        "CASE lower(over_18) WHEN 'true' THEN true WHEN 'false' THEN false END AS t_over_18",
+        "CASE WHEN NOT m_is_self THEN b_is_self END AS t_is_self",
+        "CASE WHEN m_edited THEN false WHEN lower(edited) IN ('true', 'false') THEN lower(edited) = 'true' "
+        "ELSE us_edited > (CASE WHEN NOT m_created_utc THEN us_created END) END AS t_edited",
+        "(m_edited OR lower(edited) IN ('true', 'false') OR us_edited IS NOT NULL) AS edited_ok",
+    ]
+    for c in _TEXT:
+        if c in _LIMITS:
+            n = _LIMITS[c]
+            typed.append(f"CASE WHEN m_{c} THEN '' WHEN length({c}) > {n} THEN substring({c}, 1, {n}) ELSE {c} END AS t_{c}")
+        else:
+            typed.append(f"CASE WHEN m_{c} THEN '' ELSE {c} END AS t_{c}")
+    second = f"SELECT *, {', '.join(typed)} FROM ({first})"
+    checks = []
+    for c in ("created_utc", "score", "ups", "downs", "num_comments", "over_18"):
+        checks.append(f"CASE WHEN m_{c} THEN '{c}:missing' END")
+        checks.append(f"CASE WHEN NOT m_{c} AND t_{c} IS NULL THEN '{c}:unparsable' END")
+    checks.append("CASE WHEN NOT edited_ok THEN 'edited:unparsable' END")
+    checks.append("CASE WHEN NOT m_is_self AND b_is_self IS NULL THEN 'is_self:unparsable' END")
+    for c, n in _LIMITS.items():
+        checks.append(f"CASE WHEN NOT m_{c} AND length(rtrim({c})) > {n} THEN '{c}:too_long' END")
+    reasons = f"list_sort(list_filter([{', '.join(checks)}], lambda x: x IS NOT NULL)) AS reasons"
+    return f"SELECT *, {reasons} FROM ({second})"
+
+
+_HIST = RAW_COLUMNS
+_CLEAN_COLS = ", ".join(f"t_{c} AS {c}" for c in _HIST) + ", dump_date AS load_date"
+PARSED = f"parsed AS ({_parsed()})"
+CLEAN = f"{PARSED}, clean AS (SELECT {_CLEAN_COLS} FROM parsed WHERE len(reasons) = 0)"
+
+CLEAN_DUMP_ROWS = f"WITH {CLEAN} SELECT * FROM clean"
+REJECTED_DUMP_ROWS = f"WITH {PARSED} SELECT dump_date, {', '.join(_RAW)}, reasons FROM parsed WHERE len(reasons) > 0"
+
+EDITED_FLAG = f"""WITH {PARSED}
+SELECT dump_date, id, edited AS edited_raw, t_created_utc AS created, t_edited AS edited
+FROM parsed WHERE t_created_utc IS NOT NULL"""
+
+BOOLEAN_FLAGS = f"""WITH {PARSED}
+SELECT dump_date, id, over_18 AS over_18_raw, is_self AS is_self_raw, t_over_18 AS over_18, t_is_self AS is_self,
+       (NOT m_is_self AND b_is_self IS NULL) AS is_self_bad
+FROM parsed"""
+
+VOTE_COUNTERS = f"WITH {PARSED} SELECT dump_date, id, t_score AS score, t_ups AS ups, t_downs AS downs, t_num_comments AS num_comments FROM parsed"
+NARROW_COUNTERS = (
+    f"WITH parsed AS ({_parsed(narrow=True)}) "
+    "SELECT dump_date, id, t_score AS score, t_ups AS ups, t_downs AS downs, t_num_comments AS num_comments FROM parsed"
+)
+
+EPOCH_TIMESTAMPS = f"""WITH {PARSED}
+SELECT dump_date, id, created_utc AS created_raw, t_created_utc AS created, strftime(t_created_utc, '%Y-%m') AS created_month
+FROM parsed"""
+
+MISSING_TEXT_FILL = f"""SELECT dump_date, {', '.join(f"CASE WHEN {_missing(c)} THEN '' ELSE {c} END AS {c}" for c in _TEXT)}
+FROM post_dumps"""
+
+WIDTH_CHECK = " UNION ALL ".join(
+    f"""SELECT dump_date, '{c}' AS col, {c} AS value, CAST(length({c}) AS INTEGER) AS length, {n} AS "limit",
+       CASE WHEN length(rtrim({c})) <= {n} THEN 'cut' ELSE 'reject' END AS action
+FROM post_dumps WHERE NOT {_missing(c)} AND length({c}) > {n}"""
+    for c, n in _LIMITS.items()
+)
+
+COMMUNITY_DAILY_ACTIVITY = f"""WITH {CLEAN}
+SELECT load_date, subreddit_id, count(*) AS n_rows, count(DISTINCT id) AS n_posts,
+       CAST(sum(ups) AS BIGINT) AS sum_ups, CAST(sum(downs) AS BIGINT) AS sum_downs, max(score) AS max_score
+FROM clean GROUP BY load_date, subreddit_id"""
+
+MONTHLY_POST_COUNTS = f"""WITH {CLEAN}
+SELECT strftime(created_utc, '%Y-%m') AS created_month, subreddit_id, count(DISTINCT id) AS n_posts
+FROM clean GROUP BY 1, 2"""
+
+YEARS_PRESENT = f"""WITH {CLEAN}
+SELECT CAST(year(created_utc) AS INTEGER) AS year, count(*) AS n_rows, count(DISTINCT id) AS n_posts,
+       min(load_date) AS first_load, max(load_date) AS last_load
+FROM clean GROUP BY 1"""
+
+DUPLICATE_IDS_PER_LOAD = f"""WITH {CLEAN}
+SELECT load_date, id, count(*) AS n_rows,
+       count(DISTINCT (score, ups, downs, created_utc, permalink, subreddit_id)) AS n_versions
+FROM clean GROUP BY load_date, id HAVING count(*) > 1"""
+
+REJECTED_SUMMARY = f"""WITH {PARSED},
+reasons AS (SELECT dump_date, unnest(reasons) AS reason FROM parsed WHERE len(reasons) > 0),
+inputs AS (SELECT dump_date, count(*) AS n_input FROM post_dumps GROUP BY dump_date)
+SELECT r.dump_date, r.reason, count(*) AS n_rows, any_value(i.n_input) AS n_input
+FROM reasons r JOIN inputs i USING (dump_date) GROUP BY r.dump_date, r.reason"""
+
+_STATES = f"""states AS (
+  SELECT id, load_date, score, ups, downs, created_utc, permalink, subreddit_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY id, load_date ORDER BY {_PICK_DESC}) AS rn FROM loads
+  ) WHERE rn = 1
+)"""
+
+VOTE_CHANGES = f"""WITH {CLEAN}, loads AS (SELECT * FROM clean), {_STATES},
+lagged AS (
+  SELECT *, lag(load_date) OVER w AS prev_load_date, lag(score) OVER w AS p_score,
+         lag(ups) OVER w AS p_ups, lag(downs) OVER w AS p_downs
+  FROM states WINDOW w AS (PARTITION BY id ORDER BY load_date)
+)
+SELECT id, load_date, prev_load_date, score, ups, downs,
+       CAST(score AS BIGINT) - p_score AS d_score, CAST(ups AS BIGINT) - p_ups AS d_ups,
+       CAST(downs AS BIGINT) - p_downs AS d_downs
+FROM lagged WHERE prev_load_date IS NOT NULL"""
+
+_ALL_LOADS = f"{CLEAN}, loads AS (SELECT {', '.join(_HIST)}, load_date FROM post_history UNION ALL SELECT * FROM clean)"
+
+POST_FIRST_SEEN = f"""WITH {_ALL_LOADS}, {_STATES},
+ranked AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY load_date) AS k, count(*) OVER (PARTITION BY id) AS n FROM states)
+SELECT id, load_date AS first_load, created_utc, CAST(load_date - CAST(created_utc AS DATE) AS INTEGER) AS age_days,
+       n AS n_loads
+FROM ranked WHERE k = 1"""
+
+LATE_ARRIVALS_PER_LOAD = f"""WITH first AS ({POST_FIRST_SEEN})
+SELECT first_load AS load_date, count(*) AS n_new, count(*) FILTER (WHERE age_days > 365) AS n_late,
+       count(*) FILTER (WHERE age_days < 0) AS n_future
+FROM first GROUP BY first_load"""
+
+VOTE_HISTORY_SCD2 = f"""WITH {_ALL_LOADS}, {_STATES},
+flagged AS (
+  SELECT *, CASE WHEN lag(score) OVER w = score AND lag(ups) OVER w = ups AND lag(downs) OVER w = downs
+                 THEN 0 ELSE 1 END AS is_new
+  FROM states WINDOW w AS (PARTITION BY id ORDER BY load_date)
+),
+numbered AS (SELECT *, sum(is_new) OVER (PARTITION BY id ORDER BY load_date ROWS UNBOUNDED PRECEDING) AS v FROM flagged),
+versions AS (
+  SELECT id, v, min(load_date) AS valid_from, any_value(score) AS score, any_value(ups) AS ups,
+         any_value(downs) AS downs, count(*) AS n_loads
+  FROM numbered GROUP BY id, v
+)
+SELECT id, valid_from, lead(valid_from) OVER (PARTITION BY id ORDER BY valid_from) AS valid_to,
+       score, ups, downs, n_loads
+FROM versions"""
+
+MOVED_POSTS = f"""WITH {CLEAN}
+SELECT id, list_sort(list_distinct(list(created_utc))) AS created_values,
+       list_sort(list_distinct(list(subreddit_id))) AS subreddit_ids,
+       count(DISTINCT permalink) AS n_permalinks, min(load_date) AS first_date, max(load_date) AS last_date
+FROM clean GROUP BY id
+HAVING count(DISTINCT created_utc) > 1 OR count(DISTINCT subreddit_id) > 1 OR count(DISTINCT permalink) > 1"""
+
+STREAM_DEDUPE_DUMP_ROWS = "SELECT DISTINCT * FROM post_dumps"

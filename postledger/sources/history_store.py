@@ -55,7 +55,16 @@ class HistoryStore:
         )
 
     def load(self, day: dt.date) -> DataFrame:
-        return self.read().where(F.col("load_date") == F.lit(day))
+        """One load, listing only that load's folder (not every file of the history)."""
+        return (
+            self.spark.read.schema(STORED_HISTORY_SCHEMA)
+            .option("basePath", self.root)
+            .parquet(self.load_path(day))
+            .select(*STORED_HISTORY_SCHEMA.fieldNames())
+        )
+
+    def load_path(self, day: dt.date) -> str:
+        return f"{self.root}/load_date={day.isoformat()}"
 
     def loads(self) -> list:
         """Load dates written, ascending, from the load ledger (one small row per write).
@@ -76,7 +85,7 @@ class HistoryStore:
 
     def replace_load(self, rows: DataFrame, day: dt.date) -> None:
         """Write `rows` as load `day`, replacing any earlier copy of that load only."""
-        part = f"{self.root}/load_date={day.isoformat()}"
+        part = self.load_path(day)
         data = with_created_month(rows.withColumn("load_date", F.lit(day)))
         (
             data.drop("load_date")

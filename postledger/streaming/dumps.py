@@ -80,7 +80,7 @@ def stream_upsert(spark: SparkSession, landing: str, wh: Warehouse, years, check
         days = _dates(batch)
         for day in days:
             ingest_day(wh, batch, day)
-        replay(wh, wh.history.read(), "load_date", days, years)
+            replay(wh, wh.history.load(day), "load_date", [day], years)
         if report_path is not None:
             refresh_report(wh, years, report_path)
 

@@ -3,7 +3,7 @@
 import duckdb
 import pytest
 
-from postledger.plans import history_views, reports, sql, upserts
+from postledger.plans import cleaning, history_views, profiles, reports, sql, upserts
 
 CASES = [
     (reports.top_contested_communities, sql.TOP_CONTESTED_2013, True),
@@ -24,6 +24,25 @@ CASES = [
     (upserts.daily_upsert, sql.UPSERT_YEAR, False),
     (upserts.multi_year_upsert, sql.UPSERT_YEARS, False),
     (upserts.upsert_audit, sql.UPSERT_AUDIT, False),
+    (cleaning.clean_dump_rows, sql.CLEAN_DUMP_ROWS, False),
+    (cleaning.rejected_dump_rows, sql.REJECTED_DUMP_ROWS, False),
+    (cleaning.edited_flag, sql.EDITED_FLAG, False),
+    (cleaning.boolean_flags, sql.BOOLEAN_FLAGS, False),
+    (cleaning.vote_counters, sql.VOTE_COUNTERS, False),
+    (cleaning.narrow_counters, sql.NARROW_COUNTERS, False),
+    (cleaning.epoch_timestamps, sql.EPOCH_TIMESTAMPS, False),
+    (cleaning.missing_text_fill, sql.MISSING_TEXT_FILL, False),
+    (cleaning.width_check, sql.WIDTH_CHECK, False),
+    (history_views.community_daily_activity, sql.COMMUNITY_DAILY_ACTIVITY, False),
+    (history_views.monthly_post_counts, sql.MONTHLY_POST_COUNTS, False),
+    (history_views.years_present, sql.YEARS_PRESENT, False),
+    (history_views.duplicate_ids_per_load, sql.DUPLICATE_IDS_PER_LOAD, False),
+    (history_views.vote_changes, sql.VOTE_CHANGES, False),
+    (history_views.post_first_seen, sql.POST_FIRST_SEEN, False),
+    (history_views.late_arrivals_per_load, sql.LATE_ARRIVALS_PER_LOAD, False),
+    (history_views.vote_history_scd2, sql.VOTE_HISTORY_SCD2, False),
+    (history_views.moved_posts, sql.MOVED_POSTS, False),
+    (profiles.rejected_summary, sql.REJECTED_SUMMARY, False),
 ]
 
 
