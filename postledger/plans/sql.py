@@ -376,3 +376,18 @@ FROM clean GROUP BY id
 HAVING count(DISTINCT created_utc) > 1 OR count(DISTINCT subreddit_id) > 1 OR count(DISTINCT permalink) > 1"""
 
 STREAM_DEDUPE_DUMP_ROWS = "SELECT DISTINCT * FROM post_dumps"
+
+_WITH_MONTH = "*, strftime(created_utc, '%Y-%m') AS created_month"
+
+DAILY_INGEST = f"WITH {CLEAN} SELECT {_WITH_MONTH} FROM clean WHERE load_date = DATE '2021-01-25'"
+STREAM_INGEST_DUMPS = f"WITH {CLEAN} SELECT {_WITH_MONTH} FROM clean"
+INGEST_ALL_DUMPS = f"""WITH {CLEAN}
+SELECT {_WITH_MONTH} FROM (SELECT {', '.join(_HIST)}, load_date FROM post_history UNION ALL SELECT * FROM clean)"""
+MONTH_PARTITIONS = f"""WITH {CLEAN}
+SELECT load_date, strftime(created_utc, '%Y-%m') AS created_month, count(*) AS n_rows FROM clean GROUP BY 1, 2"""
+STREAM_COMMUNITY_COUNTS = f"""WITH {CLEAN}
+SELECT subreddit_id, count(*) AS n_rows, count(DISTINCT id) AS n_posts, min(load_date) AS first_date,
+       max(load_date) AS last_date
+FROM clean GROUP BY subreddit_id"""
+STREAM_REJECTED_COUNTS = REJECTED_SUMMARY
+CSV_TYPED_SCAN = f"SELECT dump_date, {', '.join(f'nullif({c}, {chr(39)}{chr(39)}) AS {c}' for c in _RAW)} FROM post_dumps"

@@ -15,12 +15,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postledger.operators import cleaning as C
 from postledger.operators import report as R
+from postledger.operators.quality import INPUT_MARK
 from postledger.plans.jobs import Warehouse, ingest_day, replay
 from postledger.schema import RAW_COLUMNS, RAW_SCHEMA
 
@@ -152,16 +153,19 @@ def community_counts(spark: SparkSession, state: str) -> DataFrame:
 
 
 def stream_rejected(spark: SparkSession, landing: str, state: str, checkpoint: str) -> None:
-    """Quarantine rejected rows as they land and keep per-batch counts by date and reason."""
+    """Quarantine rejected rows as they land and keep per-batch counts by date and reason.
+
+    Counts and input totals come from one aggregation over the validated
+    batch (input rows carry a marker reason), so the batch is validated once
+    for the counts and once for the quarantine write.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rejected = C.reject_dumps(batch)
-        rejected.write.mode("overwrite").parquet(f"{state}/quarantine/batch_id={batch_id}")
-        rejected.select("dump_date", F.explode(C.REASONS).alias("reason")).groupBy("dump_date", "reason").agg(
-            F.count(F.lit(1)).alias("n_rows")
-        ).write.mode("overwrite").parquet(f"{state}/reasons/batch_id={batch_id}")
-        batch.groupBy("dump_date").agg(F.count(F.lit(1)).alias("n_input")).write.mode("overwrite").parquet(
-            f"{state}/inputs/batch_id={batch_id}"
+        parsed = C.parse_dumps(batch)
+        C.rejected_rows(parsed).write.mode("overwrite").parquet(f"{state}/quarantine/batch_id={batch_id}")
+        marked = parsed.select("dump_date", F.explode(F.array_append(C.REASONS, F.lit(INPUT_MARK))).alias("reason"))
+        marked.groupBy("dump_date", "reason").agg(F.count(F.lit(1)).alias("n_rows")).write.mode("overwrite").parquet(
+            f"{state}/reasons/batch_id={batch_id}"
         )
 
     run_available(dump_stream(spark, landing), handle, checkpoint)
@@ -169,8 +173,8 @@ def stream_rejected(spark: SparkSession, landing: str, state: str, checkpoint: s
 
 def rejected_counts(spark: SparkSession, state: str) -> DataFrame:
     """Rejected rows per (dump_date, reason) with the date's input rows, from the streaming state."""
-    reasons = spark.read.parquet(f"{state}/reasons").groupBy("dump_date", "reason").agg(
+    counts = spark.read.parquet(f"{state}/reasons").groupBy("dump_date", "reason").agg(
         F.sum("n_rows").cast("bigint").alias("n_rows")
     )
-    inputs = spark.read.parquet(f"{state}/inputs").groupBy("dump_date").agg(F.sum("n_input").cast("bigint").alias("n_input"))
-    return reasons.join(inputs, "dump_date", "left")
+    n_input = F.max(F.when(F.col("reason") == INPUT_MARK, F.col("n_rows"))).over(Window.partitionBy("dump_date"))
+    return counts.select("dump_date", "reason", "n_rows", n_input.alias("n_input")).where(F.col("reason") != INPUT_MARK)
