@@ -391,3 +391,57 @@ SELECT subreddit_id, count(*) AS n_rows, count(DISTINCT id) AS n_posts, min(load
 FROM clean GROUP BY subreddit_id"""
 STREAM_REJECTED_COUNTS = REJECTED_SUMMARY
 CSV_TYPED_SCAN = f"SELECT dump_date, {', '.join(f'nullif({c}, {chr(39)}{chr(39)}) AS {c}' for c in _RAW)} FROM post_dumps"
+
+
+def _replayed(rows_cte: str, years=YEARS) -> str:
+    """Year tables after applying every load of `loads` in date order, stated per id.
+
+    A post already in a year table ends with the counters of its greatest row
+    in the latest load holding it; a post not there enters at the first load
+    holding a row of it created in that year and takes the latest load's
+    counters when that load is later.
+    """
+    yrs = ", ".join(str(y) for y in years)
+    return f"""WITH {rows_cte},
+last AS (
+  SELECT id, load_date, score, ups, downs FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY load_date DESC, {_PICK_DESC}) AS rn FROM loads
+  ) WHERE rn = 1
+),
+entry AS (
+  SELECT * FROM (
+    SELECT CAST(year(created_utc) AS INTEGER) AS year, *,
+           row_number() OVER (PARTITION BY id, year(created_utc) ORDER BY load_date, {_PICK_DESC}) AS rn
+    FROM loads WHERE year(created_utc) IN ({yrs})
+  ) WHERE rn = 1
+),
+tab AS (SELECT CAST(year(created_utc) AS INTEGER) AS year, * FROM year_posts WHERE year(created_utc) IN ({yrs})),
+final AS (
+  SELECT t.year, t.created_utc, coalesce(l.score, t.score) AS score, coalesce(l.ups, t.ups) AS ups,
+         coalesce(l.downs, t.downs) AS downs, t.permalink, t.id, t.subreddit_id
+  FROM tab t LEFT JOIN last l ON t.id = l.id
+  UNION ALL
+  SELECT e.year, e.created_utc,
+         CASE WHEN l.load_date > e.load_date THEN l.score ELSE e.score END,
+         CASE WHEN l.load_date > e.load_date THEN l.ups ELSE e.ups END,
+         CASE WHEN l.load_date > e.load_date THEN l.downs ELSE e.downs END,
+         e.permalink, e.id, e.subreddit_id
+  FROM entry e LEFT JOIN last l ON e.id = l.id
+  WHERE NOT EXISTS (SELECT 1 FROM tab t WHERE t.id = e.id AND t.year = e.year)
+)"""
+
+
+_DUMP_LOADS = f"{CLEAN}, loads AS (SELECT * FROM clean)"
+_HISTORY_LOADS = f"loads AS (SELECT {', '.join(_HIST)}, load_date FROM post_history)"
+_RANKED = f"""ranked AS (
+  SELECT year, CAST(row_number() OVER (PARTITION BY year ORDER BY score DESC, subreddit_id) AS INTEGER) AS rank,
+         subreddit_id, score
+  FROM (SELECT year, subreddit_id, max(score) AS score FROM final WHERE {_CONTESTED} GROUP BY 1, 2)
+)"""
+
+BACKFILL_DUMPS = f"{_replayed(_DUMP_LOADS)} SELECT * FROM final"
+REPLAY_HISTORY_UPSERTS = f"{_replayed(_HISTORY_LOADS)} SELECT * FROM final"
+REPORT_AFTER_BACKFILL = f"{_replayed(_DUMP_LOADS)}, {_RANKED} SELECT * FROM ranked WHERE rank <= 10"
+CONTESTED_REPORT_AFTER_BACKFILL_2013 = (
+    f"{_replayed(_DUMP_LOADS)}, {_RANKED} SELECT subreddit_id, score FROM ranked WHERE rank <= 10 AND year = {YEAR}"
+)

@@ -3,7 +3,7 @@
 import duckdb
 import pytest
 
-from postledger.plans import cleaning, history_views, profiles, reports, sql, upserts
+from postledger.plans import cleaning, history_views, jobs, profiles, reports, sql, upserts
 
 CASES = [
     (reports.top_contested_communities, sql.TOP_CONTESTED_2013, True),
@@ -43,6 +43,8 @@ CASES = [
     (history_views.vote_history_scd2, sql.VOTE_HISTORY_SCD2, False),
     (history_views.moved_posts, sql.MOVED_POSTS, False),
     (profiles.rejected_summary, sql.REJECTED_SUMMARY, False),
+    (jobs.replayed_year_tables, sql.BACKFILL_DUMPS, False),
+    (jobs.report_after_backfill, sql.REPORT_AFTER_BACKFILL, False),
 ]
 
 
