@@ -7,6 +7,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 APP_NAME = "postledger"
+# Let the JIT compile large generated methods (see build_session).
+JIT_OPTIONS = "-XX:-DontCompileHugeMethods"
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf) -> SparkSession:
@@ -15,6 +17,12 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf)
     Adaptive execution re-plans joins and coalesces or splits shuffle
     partitions from runtime sizes; the session time zone is pinned to UTC,
     although every timestamp here is zoneless and no result depends on it.
+
+    The validation step fuses some forty parsing expressions into one
+    generated method, larger than the size the JVM compiles by default; it
+    would then run interpreted, about four times slower. JIT_OPTIONS lifts
+    that limit on the driver and executors (it only applies to JVMs started
+    with this configuration).
     """
     builder = (
         SparkSession.builder.master(master)
@@ -26,6 +34,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf)
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.driver.extraJavaOptions", JIT_OPTIONS)
+        .config("spark.executor.extraJavaOptions", JIT_OPTIONS)
     )
     for key, value in conf.items():
         builder = builder.config(key, value)
