@@ -221,3 +221,35 @@ def replay_final(targets: dict[int, DataFrame], rows: DataFrame, years) -> dict[
 
         out[y] = j.where(in_t | first_y.isNotNull()).select(*[value(c) for c in YEAR_COLUMNS])
     return out
+
+
+def upsert_years_tagged(tagged: DataFrame, picks: DataFrame, years) -> DataFrame:
+    """Merge one load into several year tables in one plan; input and output carry `year`.
+
+    The load, aggregated once per id (`load_picks` with all `years`), is
+    expanded to one row per (year, id) by a narrow explode, then joined once
+    with the union of the year tables on (year, id). The load is scanned and
+    aggregated a single time however many years are maintained.
+    """
+    years = sorted(int(y) for y in years)
+    per_year = F.explode(
+        F.array(*[F.struct(F.lit(y).alias("year"), F.col(f"{BEST}_{y}").alias("__new")) for y in years])
+    ).alias("__py")
+    expanded = picks.select("id", BEST, per_year).select(
+        F.col("__py.year").cast("int").alias("year"), "id", BEST, F.col("__py.__new").alias("__new")
+    )
+    t = tagged.select("year", *YEAR_COLUMNS, F.lit(True).alias("__in_target"))
+    j = t.join(expanded, ["year", "id"], "full_outer")
+    in_t = F.col("__in_target").isNotNull()
+    matched = in_t & F.col(BEST).isNotNull()
+
+    def value(c: str) -> Column:
+        if c == "id":
+            return F.col("id")
+        if c in ("score", "ups", "downs"):
+            kept = F.when(matched, F.col(f"{BEST}.{c}")).otherwise(F.col(c))
+        else:
+            kept = F.col(c)
+        return F.when(in_t, kept).otherwise(F.col(f"__new.{c}")).alias(c)
+
+    return j.where(in_t | F.col("__new").isNotNull()).select("year", *[value(c) for c in YEAR_COLUMNS])

@@ -126,8 +126,7 @@ def upsert_day(wh: Warehouse, batch: DataFrame, day: dt.date, years) -> int:
     applied, so rerunning a day replaces its effect rather than stacking it.
     """
     base = wh.years.state_before(day)
-    picks = U.load_picks(batch, years)
-    merged = U.union_years({y: U.upsert_year(wh.years.read(y, base), picks, y) for y in years})
+    merged = U.upsert_years_tagged(wh.years.read_all(years, base), U.load_picks(batch, years), years)
     return wh.years.publish(merged, years, day)
 
 
@@ -172,7 +171,7 @@ def replay(wh: Warehouse, batches: DataFrame, date_col: str, dates, years, feed_
                 part = U.change_feed(before[y], picks, y)
                 feed = part if feed is None else feed.unionByName(part)
             feed.write.mode("overwrite").parquet(f"{feed_path}/load_date={day.isoformat()}")
-        merged = U.union_years({y: U.upsert_year(before[y], picks, y) for y in years})
+        merged = U.upsert_years_tagged(wh.years.read_all(years, state), picks, years)
         wh.years.publish(merged, years, day, state)
     return todo
 

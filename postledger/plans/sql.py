@@ -445,3 +445,8 @@ REPORT_AFTER_BACKFILL = f"{_replayed(_DUMP_LOADS)}, {_RANKED} SELECT * FROM rank
 CONTESTED_REPORT_AFTER_BACKFILL_2013 = (
     f"{_replayed(_DUMP_LOADS)}, {_RANKED} SELECT subreddit_id, score FROM ranked WHERE rank <= 10 AND year = {YEAR}"
 )
+
+DAILY_RUN = (
+    f"{_replayed(CLEAN + ', loads AS (SELECT * FROM clean WHERE load_date = DATE ' + chr(39) + '2021-01-18' + chr(39) + ')', (2013,))}, "
+    f"{_RANKED} SELECT year, subreddit_id, score FROM ranked WHERE rank <= 10"
+)

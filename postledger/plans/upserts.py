@@ -51,7 +51,7 @@ def multi_year_upsert(
     store = seed_snapshots(spark, read_year_posts(spark, folder), new_workspace(spark, "year-tables"), years)
     state = store.state()
     picks = U.load_picks(history_load(spark, folder, day), years)
-    merged = U.union_years({y: U.upsert_year(store.read(y, state), picks, y) for y in years})
+    merged = U.upsert_years_tagged(store.read_all(years, state), picks, years)
     store.publish(merged, years, day)
     return store.read_all(years)
 
