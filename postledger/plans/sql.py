@@ -450,3 +450,18 @@ DAILY_RUN = (
     f"{_replayed(CLEAN + ', loads AS (SELECT * FROM clean WHERE load_date = DATE ' + chr(39) + '2021-01-18' + chr(39) + ')', (2013,))}, "
     f"{_RANKED} SELECT year, subreddit_id, score FROM ranked WHERE rank <= 10"
 )
+
+JDBC_EXPORT_YEAR_2013 = f"SELECT {_YEAR_COLS} FROM year_posts WHERE year(created_utc) = {YEAR}"
+
+COLUMN_PROFILE = f"""WITH long AS (
+  SELECT col, value, {_missing('value')} AS missing
+  FROM (SELECT {', '.join(_RAW)} FROM post_dumps) UNPIVOT INCLUDE NULLS (value FOR col IN ({', '.join(_RAW)}))
+)
+SELECT col, count(*) AS n_rows, count(*) FILTER (WHERE missing) AS n_missing,
+       count(DISTINCT value) FILTER (WHERE NOT missing) AS n_distinct,
+       min(value) FILTER (WHERE NOT missing) AS min_value, max(value) FILTER (WHERE NOT missing) AS max_value,
+       CAST(max(length(value)) FILTER (WHERE NOT missing) AS INTEGER) AS max_length,
+       count(*) FILTER (WHERE NOT missing AND {_whole('value')} IS NOT NULL) AS n_int,
+       count(*) FILTER (WHERE NOT missing AND regexp_matches(value, '{_NUM}')) AS n_number,
+       count(*) FILTER (WHERE NOT missing AND lower(value) IN ('true', 'false')) AS n_bool
+FROM long GROUP BY col"""

@@ -45,6 +45,9 @@ CASES = [
     (profiles.rejected_summary, sql.REJECTED_SUMMARY, False),
     (jobs.replayed_year_tables, sql.BACKFILL_DUMPS, False),
     (jobs.report_after_backfill, sql.REPORT_AFTER_BACKFILL, False),
+    (jobs.jdbc_export_year_table, sql.JDBC_EXPORT_YEAR_2013, False),
+    (jobs.daily_run, sql.DAILY_RUN, False),
+    (profiles.column_profile, sql.COLUMN_PROFILE, False),
 ]
 
 
