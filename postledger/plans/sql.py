@@ -465,3 +465,42 @@ SELECT col, count(*) AS n_rows, count(*) FILTER (WHERE missing) AS n_missing,
        count(*) FILTER (WHERE NOT missing AND regexp_matches(value, '{_NUM}')) AS n_number,
        count(*) FILTER (WHERE NOT missing AND lower(value) IN ('true', 'false')) AS n_bool
 FROM long GROUP BY col"""
+
+YEAR_TABLE_CHANGE_FEED = f"""WITH {_DUMP_LOADS},
+best AS (
+  SELECT id, load_date, score, ups, downs FROM (
+    SELECT *, row_number() OVER (PARTITION BY id, load_date ORDER BY {_PICK_DESC}) AS rn FROM loads
+  ) WHERE rn = 1
+),
+best_y AS (
+  SELECT CAST(year(created_utc) AS INTEGER) AS year, id, load_date, score, ups, downs FROM (
+    SELECT *, row_number() OVER (PARTITION BY id, load_date, year(created_utc) ORDER BY {_PICK_DESC}) AS rn
+    FROM loads WHERE year(created_utc) IN {YEARS}
+  ) WHERE rn = 1
+),
+tab AS (SELECT CAST(year(created_utc) AS INTEGER) AS year, id, score, ups, downs FROM year_posts
+        WHERE year(created_utc) IN {YEARS}),
+entry AS (
+  SELECT year, id, min(load_date) AS e FROM best_y b
+  WHERE NOT EXISTS (SELECT 1 FROM tab t WHERE t.year = b.year AND t.id = b.id)
+  GROUP BY year, id
+),
+events AS (
+  SELECT year, id, DATE '0001-01-01' AS d, score, ups, downs, 'initial' AS kind FROM tab
+  UNION ALL
+  SELECT t.year, b.id, b.load_date, b.score, b.ups, b.downs, 'update' FROM tab t JOIN best b ON b.id = t.id
+  UNION ALL
+  SELECT e.year, e.id, e.e, y.score, y.ups, y.downs, 'insert'
+  FROM entry e JOIN best_y y ON y.year = e.year AND y.id = e.id AND y.load_date = e.e
+  UNION ALL
+  SELECT e.year, b.id, b.load_date, b.score, b.ups, b.downs, 'update'
+  FROM entry e JOIN best b ON b.id = e.id AND b.load_date > e.e
+),
+seq AS (
+  SELECT *, lag(score) OVER w AS ps, lag(ups) OVER w AS pu, lag(downs) OVER w AS pd
+  FROM events WINDOW w AS (PARTITION BY year, id ORDER BY d)
+)
+SELECT d AS load_date, year, id, kind AS action, score, ups, downs,
+       CASE WHEN kind = 'insert' THEN CAST(NULL AS INTEGER) ELSE ps END AS prev_score
+FROM seq
+WHERE kind = 'insert' OR (kind = 'update' AND (score <> ps OR ups <> pu OR downs <> pd))"""
