@@ -24,3 +24,20 @@ def test_cleaning_is_one_narrow_stage_without_python(spark, sf001):
     p = plan(cleaning.clean_dump_rows(spark, sf001))
     assert "Exchange" not in p
     assert "PythonUDF" not in p and "BatchEvalPython" not in p and "ArrowEvalPython" not in p
+
+
+def test_multi_year_merge_reads_the_load_once(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from postledger.operators import upsert as U
+    from postledger.plans.upserts import DEFAULT_LOAD, history_load
+    from postledger.sources.tables import read_year_posts, with_year
+
+    years = [2012, 2013, 2014]
+    picks = U.load_picks(history_load(spark, sf001, DEFAULT_LOAD), years)
+    tagged = with_year(read_year_posts(spark, sf001)).where(F.col("year").isin(*years))
+    p = plan(U.upsert_years_tagged(tagged, picks, years))
+    physical = p.split("== Physical Plan ==")[-1].split("\n\n")[0]
+    assert physical.count("Scan parquet") == 2
+    assert physical.count("SortMergeJoin") + physical.count("HashJoin") == 1
+    assert "PartitionFilters" in p or "EqualTo(load_date" in p
