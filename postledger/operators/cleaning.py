@@ -52,18 +52,20 @@ def parse_dumps(
     raw: DataFrame,
     tokens: tuple[str, ...] = MISSING_TOKENS,
     narrow_counters: bool = False,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """Raw rows plus typed shadow columns and the list of failed checks.
 
     `raw` needs the 21 export columns as text and `dump_date`. Output keeps them
     unchanged and adds one `__t_<column>` per history column and `reasons`.
+    Columns named in `carry` pass through unchanged.
 
     Built as three stacked projections (missing flags and parsed numbers,
     then typed values, then reasons) so each test is written once and later
     steps refer to it by name; the optimizer fuses them into one codegen stage.
     """
     m = {c: q("__m_" + c) for c in RAW_COLUMNS}
-    first = ["dump_date", *[q(c) for c in RAW_COLUMNS]]
+    first = ["dump_date", *[q(c) for c in RAW_COLUMNS], *[q(c) for c in carry]]
     first += [f"{P.is_missing_sql(q(c), tokens)} AS {m[c]}" for c in RAW_COLUMNS]
     first += [
         f"{P.epoch_micros_sql(q('created_utc'))} AS __us_created",
@@ -106,7 +108,7 @@ def parse_dumps(
     for c, n in WIDTH_LIMITS.items():
         checks.append(f"CASE WHEN NOT {m[c]} AND __rlen_{c} > {n} THEN '{c}:too_long' END")
     reasons = f"array_sort(array_compact(array({', '.join(checks)}))) AS {REASONS}"
-    keep = ["dump_date", *[q(c) for c in RAW_COLUMNS], *[f"{_T}{c}" for c in typed]]
+    keep = ["dump_date", *[q(c) for c in RAW_COLUMNS], *[q(c) for c in carry], *[f"{_T}{c}" for c in typed]]
     return stage.selectExpr(*keep, reasons)
 
 

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from postledger.functions import parsing as P
 from postledger.operators import cleaning as C
+from postledger.operators import legacy as L
 from postledger.schema import COUNTER_COLUMNS, TEXT_COLUMNS
 from postledger.session import new_workspace
-from postledger.sources.tables import read_dumps
+from postledger.sources.tables import read_dumps, read_dumps_in_file_order
 
 
 def clean_dump_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,3 +92,22 @@ def missing_text_fill(spark: SparkSession, folder: str) -> DataFrame:
     """Text columns with missing-value tokens replaced by '' and real text untouched."""
     raw = read_dumps(spark, folder)
     return raw.select("dump_date", *[P.fill_missing_text(c).alias(c) for c in TEXT_COLUMNS])
+
+
+def _legacy_parsed(spark: SparkSession, folder: str, chunk_rows: int) -> DataFrame:
+    return L.legacy_parse(L.read_positions(read_dumps_in_file_order(spark, folder)), chunk_rows)
+
+
+def legacy_compatible_ingest(spark: SparkSession, folder: str, chunk_rows: int = L.CHUNK_ROWS) -> DataFrame:
+    """History rows the original chunked loader would have stored, losses included.
+
+    Counters wrap to 16 and 8 bits; a value the reader cannot type stops the
+    day at its chunk; a value the store refuses drops its (chunk, month)
+    batch. Rows are taken in storage order (file, then row within file).
+    """
+    return L.legacy_rows(_legacy_parsed(spark, folder, chunk_rows))
+
+
+def legacy_ingest_batches(spark: SparkSession, folder: str, chunk_rows: int = L.CHUNK_ROWS) -> DataFrame:
+    """What the original loader did with each (dump_date, chunk, month) batch, and how many rows it held."""
+    return L.legacy_batches(_legacy_parsed(spark, folder, chunk_rows))

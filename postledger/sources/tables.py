@@ -25,6 +25,17 @@ def read_dumps(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, DUMPS)
 
 
+def read_dumps_in_file_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw dump rows plus where each sits in storage: `__file` (path) and `__row` (index within that file).
+
+    Both come from the Parquet scan's metadata, so the order is the order the
+    rows were written in, independent of how the scan is split into tasks.
+    """
+    return read_table(spark, folder, DUMPS).select(
+        "*", F.col("_metadata.file_path").alias("__file"), F.col("_metadata.row_index").alias("__row")
+    )
+
+
 def read_history(spark: SparkSession, folder: str) -> DataFrame:
     """Typed history of earlier loads (22 columns, load_date last)."""
     return read_table(spark, folder, HISTORY)
