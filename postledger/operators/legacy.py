@@ -24,7 +24,7 @@ row index, block sizes are counted (a small table), and a window over that
 small table gives each block's offset within the day (see `read_positions`
 for the rows inside a block). Batch fates are decided
 on an aggregate with one row per batch; the rows are then kept by a join on
-(day, chunk, month), whose groups hold at most one chunk of rows.
+(day, chunk, month) with that small table, broadcast after a size check.
 """
 
 from __future__ import annotations
@@ -41,7 +41,7 @@ from postledger.session import shared_root
 CHUNK_ROWS = 500_000
 # Rows of one file numbered by one window partition when positions are computed.
 BLOCK_ROWS = 1 << 20
-# Most rows of a per-block table broadcast to the scan (about 100 bytes each).
+# Most rows of a small derived table (per block or per batch, about 100 bytes each) to broadcast.
 BROADCAST_MAX_ROWS = 1_000_000
 # Reasons only the database raised; every other reason stopped the reader.
 INSERT_FAILURES = ("is_self:unparsable",)
@@ -78,10 +78,8 @@ def read_positions(
         F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"),
         "__lo",
         (F.col("__hi") - F.col("__lo") + 1 == F.col("__n")).alias("__run"),
-    ).checkpoint()
-    if offsets.limit(broadcast_rows + 1).count() <= broadcast_rows:
-        offsets = F.broadcast(offsets)
-    joined = blocked.join(offsets, keys)
+    )
+    joined = blocked.join(_bounded_broadcast(offsets, broadcast_rows), keys)
     runs = joined.where(F.col("__run")).withColumn(POSITION, F.col("__off") + F.col("__row") - F.col("__lo"))
     within = Window.partitionBy(*keys).orderBy("__row")
     scattered = joined.where(~F.col("__run")).withColumn(
@@ -90,6 +88,12 @@ def read_positions(
     return runs.unionByName(scattered).drop("__blk", "__off", "__lo", "__run")
 
 
+def _bounded_broadcast(small: DataFrame, max_rows: int) -> DataFrame:
+    """Checkpoint a derived table; mark it for broadcast only when a count proves it holds at most `max_rows`."""
+    small = small.checkpoint()
+    return F.broadcast(small) if small.limit(max_rows + 1).count() <= max_rows else small
+
+
 def _insert_failure(reason: Column) -> Column:
     return reason.isin(*INSERT_FAILURES) | reason.endswith(INSERT_FAILURE_SUFFIX)
 
@@ -142,8 +146,13 @@ def legacy_batches(parsed: DataFrame) -> DataFrame:
     ).groupBy("dump_date", CHUNK, MONTH, "status").agg(F.sum("n_rows").cast("bigint").alias("n_rows"))
 
 
-def legacy_rows(parsed: DataFrame) -> DataFrame:
-    """Typed history rows of the batches the original loader would have written."""
+def legacy_rows(parsed: DataFrame, broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Typed history rows of the batches the original loader would have written.
+
+    The written batches (one row per day, chunk and month) are checkpointed
+    and broadcast when their count allows, so the rows are filtered where
+    they are read; otherwise the semi join shuffles on the batch keys.
+    """
     written = legacy_batches(parsed).where(F.col("status") == "written").select("dump_date", CHUNK, MONTH)
-    kept = parsed.join(written, ["dump_date", CHUNK, MONTH], "left_semi")
+    kept = parsed.join(_bounded_broadcast(written, broadcast_rows), ["dump_date", CHUNK, MONTH], "left_semi")
     return accepted_rows(kept)
