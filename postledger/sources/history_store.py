@@ -84,11 +84,17 @@ class HistoryStore:
             self.spark.createDataFrame(rows, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(self.ledger_path)
 
     def replace_load(self, rows: DataFrame, day: dt.date) -> None:
-        """Write `rows` as load `day`, replacing any earlier copy of that load only."""
+        """Write `rows` as load `day`, replacing any earlier copy of that load only.
+
+        Rows are rebalanced by created_month first, as in `append_loads`, so a
+        month's rows are written by few tasks instead of every task writing a
+        small file into every month folder.
+        """
         part = self.load_path(day)
         data = with_created_month(rows.withColumn("load_date", F.lit(day)))
         (
             data.drop("load_date")
+            .hint("rebalance", "created_month")
             .write.mode("overwrite")
             .partitionBy("created_month")
             .parquet(part)

@@ -41,3 +41,24 @@ def test_multi_year_merge_reads_the_load_once(spark, sf001):
     assert physical.count("Scan parquet") == 2
     assert physical.count("SortMergeJoin") + physical.count("HashJoin") == 1
     assert "PartitionFilters" in p or "EqualTo(load_date" in p
+
+
+def test_load_write_does_not_multiply_files_by_input_tasks(spark, sf001, workdir):
+    """A load read by many tasks still writes about one file per creation month."""
+    import glob
+
+    from pyspark.sql import functions as F
+
+    from postledger.operators import cleaning as C
+    from postledger.sources.history_store import HistoryStore
+    from postledger.sources.tables import read_dumps
+
+    dumps = read_dumps(spark, sf001)
+    day = dumps.agg(F.max("dump_date")).first()[0]
+    rows = C.clean_dumps(dumps.where(F.col("dump_date") == day).repartition(8))
+    store = HistoryStore(spark, f"{workdir}/history")
+    store.replace_load(rows, day)
+    months = store.load(day).select("created_month").distinct().count()
+    files = glob.glob(f"{workdir}/history/load_date={day.isoformat()}/*/*.parquet")
+    assert months <= len(files) <= months + 8
+    assert store.load(day).count() == rows.count()
