@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -74,10 +75,18 @@ class Warehouse:
 
 
 def ingest_day(wh: Warehouse, dumps: DataFrame, day: dt.date) -> None:
-    """Validate one day's dump, quarantine its rejects and write its accepted rows as load `day`."""
-    parsed = C.parse_dumps(dumps.where(F.col("dump_date") == F.lit(day)))
-    wh.quarantine(C.rejected_rows(parsed), day)
-    wh.history.replace_load(C.accepted_rows(parsed), day)
+    """Validate one day's dump, quarantine its rejects and write its accepted rows as load `day`.
+
+    The validated rows are kept (memory, spilling to disk) between the two
+    writes, so the dump is scanned and validated once; a lost executor's
+    blocks are recomputed from the dump.
+    """
+    parsed = C.parse_dumps(dumps.where(F.col("dump_date") == F.lit(day))).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        wh.quarantine(C.rejected_rows(parsed), day)
+        wh.history.replace_load(C.accepted_rows(parsed), day)
+    finally:
+        parsed.unpersist()
 
 
 def daily_ingest(spark: SparkSession, folder: str, day: dt.date = DEFAULT_INGEST_DAY) -> DataFrame:
@@ -98,9 +107,12 @@ def ingest_all(wh: Warehouse, dumps: DataFrame) -> list:
     pending = [d for d in dump_dates(dumps) if d not in done]
     if not pending:
         return []
-    parsed = C.parse_dumps(dumps.where(F.col("dump_date").isin(*pending)))
-    wh.quarantine(C.rejected_rows(parsed))
-    wh.history.append_loads(C.accepted_rows(parsed), pending)
+    parsed = C.parse_dumps(dumps.where(F.col("dump_date").isin(*pending))).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        wh.quarantine(C.rejected_rows(parsed))
+        wh.history.append_loads(C.accepted_rows(parsed), pending)
+    finally:
+        parsed.unpersist()
     return pending
 
 
