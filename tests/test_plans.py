@@ -62,3 +62,10 @@ def test_load_write_does_not_multiply_files_by_input_tasks(spark, sf001, workdir
     files = glob.glob(f"{workdir}/history/load_date={day.isoformat()}/*/*.parquet")
     assert months <= len(files) <= months + 8
     assert store.load(day).count() == rows.count()
+
+
+def test_legacy_ingest_joins_small_tables_by_broadcast(spark, sf001):
+    """Block offsets and written batches are small derived tables: both joins broadcast them."""
+    physical = plan(cleaning.legacy_compatible_ingest(spark, sf001, chunk_rows=50)).split("\n\n")[0]
+    assert physical.count("BroadcastHashJoin") >= 2
+    assert "SortMergeJoin" not in physical
