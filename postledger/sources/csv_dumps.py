@@ -8,7 +8,8 @@ Spark binds CSV columns by position and takes the header of one file only,
 so files whose columns come in different orders are read without a header:
 each file's first record is its header, which is checked (a missing or extra
 column fails the read) and then used to bind that file's fields by name. The
-header rows are one row per file and are joined back to the data.
+header rows are one row per file; they are checked on the driver and joined
+back to the data by broadcast.
 
 Multi-line CSV cannot be split inside a file, so parallelism comes from the
 number of files: one file per day per source is the unit of work.
@@ -35,6 +36,8 @@ READ_OPTIONS = {
 # One slot more than the export has, so an extra column shows up in the header row.
 _SLOTS = len(RAW_COLUMNS) + 1
 _POS = [f"_c{i}" for i in range(_SLOTS)]
+# Most files whose header rows are broadcast to the scan (one small row each).
+MAX_BROADCAST_FILES = 100_000
 
 
 class DumpHeaderError(ValueError):
@@ -56,8 +59,14 @@ def read_dump_csv(spark: SparkSession, path: str) -> DataFrame:
     extra = [c for c in rows.columns if c not in _POS and c not in ("source_file", "__rid")]
     header_of = F.min_by(F.struct(*_POS), "__rid")
     headers = rows.groupBy("source_file").agg(F.min("__rid").alias("__hid"), header_of.alias("__h"))
-    _check_headers(headers)
-    data = rows.join(headers, "source_file").where(F.col("__rid") != F.col("__hid"))
+    found = headers.collect()
+    _check_headers(found)
+    # The header rows are on the driver already (one per file), so the join
+    # side is built from them instead of scanning every file a second time.
+    known = spark.createDataFrame(found, headers.schema)
+    if len(found) <= MAX_BROADCAST_FILES:
+        known = F.broadcast(known)
+    data = rows.join(known, "source_file").where(F.col("__rid") != F.col("__hid"))
     bound = []
     for name in RAW_COLUMNS:
         cases = " ".join(f"WHEN __h.{p} = {lit_sql(name)} THEN {p}" for p in _POS[:-1])
@@ -65,11 +74,11 @@ def read_dump_csv(spark: SparkSession, path: str) -> DataFrame:
     return data.selectExpr(*[q(c) for c in extra], *bound, "source_file")
 
 
-def _check_headers(headers: DataFrame) -> None:
+def _check_headers(headers: list) -> None:
     """Fail when a file's header lacks an export column or has another one (one row per file)."""
     expected = sorted(RAW_COLUMNS)
     bad = []
-    for row in headers.select("source_file", "__h").collect():
+    for row in headers:
         names = [v for v in row["__h"] if v is not None]
         if sorted(names) != expected:
             bad.append((row["source_file"], names))
