@@ -125,3 +125,47 @@ def test_large_chunk_keeps_whole_clean_days(spark, folder):
     """With one chunk per day, an untypable value loses its whole day; a refused one only its month."""
     got = sorted((r.load_date, r.id) for r in cleaning.legacy_compatible_ingest(spark, folder).collect())
     assert got == brute_force(L.CHUNK_ROWS) == [(B, "b2"), (B, "b4")]
+
+
+def test_real_dumps_match_brute_force(spark, sf001):
+    """On the sf0.01 dumps with 50-row chunks, the job keeps exactly the rows a Python replay keeps.
+
+    The replay orders rows by the scan's own (file, row index) and classifies
+    each by its validation reasons; positions, chunks and batches are its own.
+    """
+    from collections import defaultdict
+
+    from pyspark.sql import functions as F
+
+    from postledger.operators.cleaning import parse_dumps
+    from postledger.sources.tables import read_dumps_in_file_order
+
+    chunk = 50
+    raw = read_dumps_in_file_order(spark, sf001)
+    parsed = parse_dumps(raw, narrow_counters=True, carry=("__file", "__row")).select(
+        "dump_date", "__file", "__row", F.col("__t_id").alias("id"), "reasons",
+        F.date_format("__t_created_utc", "yyyy-MM").alias("month"),
+    )
+    by_day = defaultdict(list)
+    for r in parsed.collect():
+        by_day[r["dump_date"]].append(r)
+    expected = []
+    for day, rows in by_day.items():
+        rows.sort(key=lambda r: (r["__file"], r["__row"]))
+        for start in range(0, len(rows), chunk):
+            part = rows[start:start + chunk]
+            stops = any(
+                any(not (x in L.INSERT_FAILURES or x.endswith(L.INSERT_FAILURE_SUFFIX)) for x in r["reasons"])
+                for r in part
+            )
+            if stops:
+                break
+            months = defaultdict(list)
+            for r in part:
+                months[r["month"]].append(r)
+            for batch in months.values():
+                if all(not r["reasons"] for r in batch):
+                    expected += [(day, r["id"]) for r in batch]
+    got = [(r.load_date, r.id) for r in cleaning.legacy_compatible_ingest(spark, sf001, chunk_rows=chunk).collect()]
+    assert sorted(got) == sorted(expected)
+    assert 0 < len(got) < sum(len(v) for v in by_day.values())
