@@ -226,30 +226,39 @@ def replay_final(targets: dict[int, DataFrame], rows: DataFrame, years) -> dict[
 def upsert_years_tagged(tagged: DataFrame, picks: DataFrame, years) -> DataFrame:
     """Merge one load into several year tables in one plan; input and output carry `year`.
 
-    The load, aggregated once per id (`load_picks` with all `years`), is
-    expanded to one row per (year, id) by a narrow explode, then joined once
-    with the union of the year tables on (year, id). The load is scanned and
-    aggregated a single time however many years are maintained.
+    The year tables are grouped per id into the short list of rows that id
+    has across the years (a post sits in at most a few year tables), and
+    joined once on `id` with the load aggregated per id (`load_picks` with
+    all `years`). Both sides arrive hash-partitioned by `id` from their
+    aggregations, so the join adds no exchange: the load is scanned,
+    aggregated and shuffled a single time however many years are maintained,
+    and each year table row crosses the network once.
+
+    Per year, an id's rows in that table take the load's counters when the
+    load holds the id; an id with no row in that table is inserted from its
+    greatest row of that year, if the load has one.
     """
     years = sorted(int(y) for y in years)
-    per_year = F.explode(
-        F.array(*[F.struct(F.lit(y).alias("year"), F.col(f"{BEST}_{y}").alias("__new")) for y in years])
-    ).alias("__py")
-    expanded = picks.select("id", BEST, per_year).select(
-        F.col("__py.year").cast("int").alias("year"), "id", BEST, F.col("__py.__new").alias("__new")
-    )
-    t = tagged.select("year", *YEAR_COLUMNS, F.lit(True).alias("__in_target"))
-    j = t.join(expanded, ["year", "id"], "full_outer")
-    in_t = F.col("__in_target").isNotNull()
-    matched = in_t & F.col(BEST).isNotNull()
+    held = tagged.groupBy("id").agg(F.collect_list(F.struct("year", *YEAR_COLUMNS)).alias("__held"))
+    j = held.join(picks.select("id", BEST, *[f"{BEST}_{y}" for y in years]), "id", "full_outer")
+    best = F.col(BEST)
 
-    def value(c: str) -> Column:
-        if c == "id":
-            return F.col("id")
-        if c in ("score", "ups", "downs"):
-            kept = F.when(matched, F.col(f"{BEST}.{c}")).otherwise(F.col(c))
-        else:
-            kept = F.col(c)
-        return F.when(in_t, kept).otherwise(F.col(f"__new.{c}")).alias(c)
+    def kept(h: Column) -> Column:
+        def value(c: str) -> Column:
+            if c in ("score", "ups", "downs"):
+                return F.when(best.isNotNull(), best[c]).otherwise(h[c]).alias(c)
+            return h[c].alias(c)
+
+        return F.struct(h["year"].cast("int").alias("year"), *[value(c) for c in YEAR_COLUMNS])
 
-    return j.where(in_t | F.col("__new").isNotNull()).select("year", *[value(c) for c in YEAR_COLUMNS])
+    per_year = []
+    for y in years:
+        mine = F.filter(F.coalesce(F.col("__held"), F.array()), lambda h: h["year"] == y)
+        new = F.col(f"{BEST}_{y}")
+        inserted = F.struct(
+            F.lit(y).cast("int").alias("year"),
+            *[(F.col("id") if c == "id" else new[c]).alias(c) for c in YEAR_COLUMNS],
+        )
+        per_year.append(F.when(F.size(mine) > 0, F.transform(mine, kept)).when(new.isNotNull(), F.array(inserted)))
+    rows = F.explode(F.flatten(F.filter(F.array(*per_year), lambda a: a.isNotNull()))).alias("__row")
+    return j.select(rows).select("__row.*")
