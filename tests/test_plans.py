@@ -41,6 +41,9 @@ def test_multi_year_merge_reads_the_load_once(spark, sf001):
     assert physical.count("Scan parquet") == 2
     assert physical.count("SortMergeJoin") + physical.count("HashJoin") == 1
     assert "PartitionFilters" in p or "EqualTo(load_date" in p
+    # One exchange per side, both on id: the load's aggregation and the year rows' grouping; the join adds none.
+    assert physical.count("Exchange") == 2
+    assert p.count("Arguments: hashpartitioning(id") == 2
 
 
 def test_load_write_does_not_multiply_files_by_input_tasks(spark, sf001, workdir):
