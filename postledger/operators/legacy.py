@@ -127,11 +127,13 @@ def legacy_batches(parsed: DataFrame) -> DataFrame:
         F.max("__stops_run").alias("__stops"),
         F.max("__fails_insert").alias("__fails"),
     )
-    chunk_stops = F.max("__stops").over(Window.partitionBy("dump_date", CHUNK))
-    per_chunk = batches.withColumn("__chunk_stops", chunk_stops)
-    stopped = F.max("__chunk_stops").over(
-        Window.partitionBy("dump_date").orderBy(CHUNK).rangeBetween(Window.unboundedPreceding, 0)
-    )
+    # Whether the run stopped at or before a chunk is decided on one row per
+    # (day, chunk), so the ordered window holds a day's chunks, not its batches.
+    chunks = batches.groupBy("dump_date", CHUNK).agg(F.max("__stops").alias("__chunk_stops"))
+    so_far = Window.partitionBy("dump_date").orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, 0)
+    chunks = chunks.select("dump_date", CHUNK, F.max("__chunk_stops").over(so_far).alias("__stopped"))
+    per_chunk = batches.join(chunks, ["dump_date", CHUNK])
+    stopped = F.col("__stopped")
     status = (
         F.when(stopped, F.lit("run_stopped"))
         .when(F.col("__fails"), F.lit("insert_failed"))
