@@ -46,7 +46,7 @@ class LanguageModel:
                     totals[size, i] += n
         # Add-half smoothing; words (key length 0) and each gram length have their own totals.
         kinds = np.array([x[0] == "\0" and len(x) - 1 for x in tables], int)
-        counts = np.array(list(tables.values())).reshape(-1, len(column)) + 0.5
+        counts = np.array(list(tables.values())).reshape(len(tables), len(column)) + 0.5
         self.scores = np.log(counts / (totals[kinds] + 0.5 * np.bincount(kinds, minlength=LONGEST_GRAM + 1)[kinds][:, None])).astype(np.float32)
         self.rows = {x: i for i, x in enumerate(tables)}
         self.prior = np.log((totals[0] + 0.5) / (totals[0] + 0.5).sum()) if words else np.zeros(0)

@@ -142,8 +142,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80, id: str = "doc_id", text
     their sets share at least `percent` of their union.
 
     Returns a row for each row of `docs`: `doc_id`, `n_shingles`,
-    `component_id` (the smallest id in the group, its own if alone) and `kept`
-    (whether it is that one). Rows that share an id and a text get equal rows.
+    `component_id` (the smallest id in the group, its own if alone), `kept`
+    (whether it is that one) and `check` (a hash of the text). Rows that share an id and a text get equal rows.
     A null id stands for itself: no group takes it in, and it is kept.
     """
     texts = docs.select(F.col(id).cast("long").alias("doc_id"), F.xxhash64(text).alias("check"), F.col(text).alias("text"))
@@ -186,5 +186,5 @@ def near_duplicates(docs: DataFrame, percent: int = 80, id: str = "doc_id", text
         "digest", F.coalesce("component_id", "doc_id").alias("component_id")
     )
     return sketches.join(found, "digest", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")
-    ).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+        "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"), "check"
+    ).select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"), "check")

@@ -27,7 +27,7 @@ from postledger.llm.words import slices
 
 SEQUENCE, END_ID = 2048, 1
 #: Lengths of so many tokens make one class; a piece wastes at most one token less.
-GRAIN = 8
+GRAIN = 16
 #: Words that a worker remembers the ids of, and the longest such word.
 REMEMBERED, LONGEST = 400_000, 40
 BREAK, DOUBLE = re.compile(r" (?=\S)"), re.compile(r" (?!\S)")
@@ -107,13 +107,18 @@ def best_pattern(values: np.ndarray, sizes: np.ndarray, room: int) -> tuple[floa
     return best[room], pattern
 
 
-def plan_patterns(counts: dict[int, int], room: int, gap: float = 5e-4) -> list[tuple[int, dict[int, int]]]:
+def product(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Matrix product on one thread, which suits small matrices."""
+    return np.einsum("ij,jk->ik", a, b)
+
+
+def plan_patterns(counts: dict[int, int], room: int, gap: float = 1e-3) -> list[tuple[int, dict[int, int]]]:
     """How often to use which pattern so that few sequences hold all pieces.
 
     `counts` gives the number of pieces of each size, `room` a sequence's size.
     Returns (times, {size: pieces}) whose pieces add up to `counts`. The linear
-    program is solved until its bound shows that at most a share `gap` can
-    still be saved.
+    program is solved until at most a share `gap` of the sequences can still be
+    saved.
     """
     sizes = np.array(sorted(k for k, n in counts.items() if n))
     if not len(sizes):
@@ -121,7 +126,11 @@ def plan_patterns(counts: dict[int, int], room: int, gap: float = 5e-4) -> list[
     wanted = np.array([counts[k] for k in sizes], float)
     patterns = np.diag(room // sizes).astype(float)
     inverse, times = np.diag(1 / np.diag(patterns)), wanted / np.diag(patterns)
+    # All pieces together fill so many sequences at least.
+    least = sizes @ wanted / room
     for step in range(50 * len(sizes)):
+        if times.sum() <= (1 + gap) * least:
+            break
         worth, pattern = best_pattern(np.maximum(inverse.sum(0), 0), sizes, room)
         if worth <= 1 + max(gap, 1e-9):
             break
@@ -129,15 +138,14 @@ def plan_patterns(counts: dict[int, int], room: int, gap: float = 5e-4) -> list[
         ratio = np.where(change > 1e-9, times / np.where(change > 1e-9, change, 1), np.inf)
         out = int(ratio.argmin())
         patterns[:, out] = pattern
-        if step % 100 == 99:
-            inverse = np.linalg.inv(patterns)
-            times = np.maximum(inverse @ wanted, 0)
-            continue
         times = np.maximum(times - ratio[out] * change, 0)
         times[out] = ratio[out]
         row = inverse[out] / change[out]
         inverse -= np.outer(change, row)
         inverse[out] = row
+        if step % 50 == 49:  # a Newton step takes out what rounding has added up
+            inverse = 2 * inverse - product(product(inverse, patterns), inverse)
+            times = np.maximum(product(inverse, wanted[:, None])[:, 0], 0)
     left, plan = wanted.astype(int), []
     for n, pattern in zip(np.floor(times + 1e-6).astype(int), patterns.T.astype(int)):
         n = min([n, *(left[pattern > 0] // pattern[pattern > 0])])
