@@ -68,7 +68,7 @@ def is_number_sql(x: str) -> str:
 
 def epoch_micros_sql(x: str) -> str:
     """Whole microseconds of epoch-second text (finer digits truncated), or NULL."""
-    micros = f"try_cast(try_cast({x} AS DECIMAL(38,9)) * 1000000 AS BIGINT)"
+    micros = f"try_cast(try_cast({x} AS DECIMAL(38,20)) * 1000000 AS BIGINT)"
     return f"(CASE WHEN {is_number_sql(x)} AND {micros} BETWEEN {MIN_MICROS} AND {MAX_MICROS} THEN {micros} END)"
 
 

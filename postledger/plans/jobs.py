@@ -62,9 +62,10 @@ class Warehouse:
         return self
 
     def quarantine(self, rejected: DataFrame, day: dt.date | None = None) -> None:
-        """Keep rejected rows with reasons; a rerun of a day replaces that day's rejects."""
+        """Keep rejected rows with reasons; a rerun replaces the rejects of the days it holds."""
         if day is None:
-            rejected.write.mode("append").partitionBy("dump_date").parquet(self.quarantine_path)
+            by_day = rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dump_date")
+            by_day.parquet(self.quarantine_path)
         else:
             rejected.drop("dump_date").write.mode("overwrite").parquet(
                 f"{self.quarantine_path}/dump_date={day.isoformat()}"
@@ -131,21 +132,29 @@ def month_partitions(spark: SparkSession, folder: str) -> DataFrame:
     return wh.history.read().groupBy("load_date", "created_month").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
-def upsert_day(wh: Warehouse, batch: DataFrame, day: dt.date, years) -> int:
-    """Merge one load into every year table and publish them together as one new version.
+def upsert_day(wh: Warehouse, day: dt.date, years) -> None:
+    """Merge the stored load of `day` into every year table.
 
-    The merge starts from the tables as they were before `day` was first
-    applied, so rerunning a day replaces its effect rather than stacking it.
+    The merge starts from the tables without this load and later ones, and
+    then applies the later ones again, in date order. So a day can be rerun, or
+    arrive late, and the tables are the same as if all days had come in order.
+    The new versions become current together, once all are written.
     """
-    base = wh.years.state_before(day)
-    merged = U.upsert_years_tagged(wh.years.read_all(years, base), U.load_picks(batch, years), years)
-    return wh.years.publish(merged, years, day)
+    applied = set().union(*(wh.years.state().get(y, (0, set()))[1] for y in years))
+    state, version, written = wh.years.state(before=day), wh.years.next_version(), []
+    for load in [day, *sorted(d for d in applied if d > day)]:
+        merged = U.upsert_years_tagged(wh.years.read_all(years, state), U.load_picks(wh.history.load(load), years), years)
+        wh.years.write(merged, version)
+        written.append((version, load))
+        state = {y: (version, set()) for y in years}
+        version += 1
+    wh.years.register(years, written)
 
 
 def run_day(wh: Warehouse, dumps: DataFrame, day: dt.date, years) -> DataFrame:
     """One day: ingest the dump, upsert each year from that load, report each year."""
     ingest_day(wh, dumps, day)
-    upsert_day(wh, wh.history.load(day), day, years)
+    upsert_day(wh, day, years)
     state = wh.years.state()
     out = None
     for y in years:

@@ -4,12 +4,10 @@ Reading keeps quoted fields intact across embedded newlines (`multiLine`),
 treats a doubled quote as a quote inside a field, and keeps leading and
 trailing spaces. Every field stays text; typing is the cleaning step's job.
 
-Spark binds CSV columns by position and takes the header of one file only,
-so files whose columns come in different orders are read without a header:
-each file's first record is its header, which is checked (a missing or extra
-column fails the read) and then used to bind that file's fields by name. The
-header rows are one row per file; they are checked on the driver and joined
-back to the data by broadcast.
+Spark binds CSV columns by position, so each file's header is read as a row
+first, checked (a missing or extra column fails the read) and then used to bind
+that file's fields by name. The header rows, one per file, are checked on the
+driver. The data is read with Spark's own header handling.
 
 Multi-line CSV cannot be split inside a file, so parallelism comes from the
 number of files: one file per day per source is the unit of work.
@@ -36,8 +34,6 @@ READ_OPTIONS = {
 # One slot more than the export has, so an extra column shows up in the header row.
 _SLOTS = len(RAW_COLUMNS) + 1
 _POS = [f"_c{i}" for i in range(_SLOTS)]
-# Most files whose header rows are broadcast to the scan (one small row each).
-MAX_BROADCAST_FILES = 100_000
 
 
 class DumpHeaderError(ValueError):
@@ -51,22 +47,17 @@ def read_dump_csv(spark: SparkSession, path: str) -> DataFrame:
     and any partition columns of the folder layout (such as dump_date).
     """
     schema = T.StructType([T.StructField(c, T.StringType()) for c in _POS])
-    rows = (
-        spark.read.options(**READ_OPTIONS).schema(schema).csv(path)
-        .withColumn("source_file", F.input_file_name())
-        .withColumn("__rid", F.monotonically_increasing_id())
-    )
-    extra = [c for c in rows.columns if c not in _POS and c not in ("source_file", "__rid")]
-    header_of = F.min_by(F.struct(*_POS), "__rid")
-    headers = rows.groupBy("source_file").agg(F.min("__rid").alias("__hid"), header_of.alias("__h"))
+    source = F.input_file_name().alias("source_file")
+    read = spark.read.options(**READ_OPTIONS).schema(schema)
+    # A file is read by one task from its start, so its header has its least row number.
+    first = F.min_by(F.struct(*_POS), "__row").alias("__h")
+    headers = read.csv(path).select("*", source, F.monotonically_increasing_id().alias("__row")).groupBy("source_file").agg(first)
     found = headers.collect()
     _check_headers(found)
-    # The header rows are on the driver already (one per file), so the join
-    # side is built from them instead of scanning every file a second time.
-    known = spark.createDataFrame(found, headers.schema)
-    if len(found) <= MAX_BROADCAST_FILES:
-        known = F.broadcast(known)
-    data = rows.join(known, "source_file").where(F.col("__rid") != F.col("__hid"))
+    # Spark leaves out each file's header itself, however files are dealt to tasks.
+    rows = read.option("header", "true").option("enforceSchema", "true").csv(path).select("*", source)
+    extra = [c for c in rows.columns if c not in _POS and c != "source_file"]
+    data = rows.join(spark.createDataFrame(found, headers.schema), "source_file")
     bound = []
     for name in RAW_COLUMNS:
         cases = " ".join(f"WHEN __h.{p} = {lit_sql(name)} THEN {p}" for p in _POS[:-1])

@@ -46,37 +46,28 @@ class YearSnapshots:
         except AnalysisException:
             return self.spark.createDataFrame([], MANIFEST_SCHEMA)
 
-    def state(self) -> dict:
-        """{year: (version, applied load dates)} from the manifest (metadata only)."""
-        out: dict = {}
-        for r in self.manifest().collect():
-            version, loads = out.get(r.year, (-1, set()))
-            if r.load_date is not None:
-                loads = loads | {r.load_date}
-            out[r.year] = (max(version, r.version), loads)
-        return out
-
-    def state_before(self, day: dt.date) -> dict:
-        """Like `state()`, but as it stood before `day` was first applied to each year.
+    def state(self, before: dt.date | None = None) -> dict:
+        """{year: (version, applied load dates)} from the manifest (metadata only).
 
-        A rerun of a day starts from these versions, so it replaces that day's
-        effect instead of applying the day on top of itself.
+        Applying a load supersedes every version that held it or a later one,
+        so the versions that count always rest on each other in date order.
+        With `before`, the state is that without this load and later ones.
         """
-        rows = self.manifest().collect()
+        chains: dict = {}
+        for r in sorted(self.manifest().collect(), key=lambda r: r.version):
+            kept = chains.get(r.year, [])
+            if r.load_date is not None:
+                kept = [x for x in kept if x.load_date is None or x.load_date < r.load_date]
+            chains[r.year] = [*kept, r]
         out: dict = {}
-        for year in {r.year for r in rows}:
-            mine = [r for r in rows if r.year == year]
-            applied = [r.version for r in mine if r.load_date == day]
-            cutoff = min(applied) if applied else None
-            kept = [r for r in mine if cutoff is None or r.version < cutoff]
+        for year, rows in chains.items():
+            kept = [r for r in rows if before is None or r.load_date is None or r.load_date < before]
             if kept:
-                loads = {r.load_date for r in kept if r.load_date is not None}
-                out[year] = (max(r.version for r in kept), loads)
+                out[year] = (kept[-1].version, {r.load_date for r in kept if r.load_date is not None})
         return out
 
     def next_version(self) -> int:
-        versions = [v for v, _ in self.state().values()]
-        return (max(versions) + 1) if versions else 0
+        return (self.manifest().agg(F.max("version")).first()[0] or 0) + 1
 
     def read(self, year: int, state: dict | None = None) -> DataFrame:
         """The current table of `year` (empty when never published)."""
@@ -100,26 +91,29 @@ class YearSnapshots:
             out = part if out is None else out.unionByName(part)
         return out
 
-    def publish(self, tagged: DataFrame, years, load_date: dt.date | None = None, state: dict | None = None) -> int:
-        """Write new snapshots of `years` from a year-tagged frame in one job, then register them.
-
-        With `state` (as returned by `state()`), the next version is taken from
-        it and it is updated in place, so a loop of publishes reads the
-        manifest only once.
-        """
-        if state is None:
-            version = self.next_version()
-        else:
-            versions = [v for v, _ in state.values()]
-            version = (max(versions) + 1) if versions else 0
+    def write(self, tagged: DataFrame, version: int) -> None:
+        """Write a year-tagged frame as a snapshot, which no reader sees before it is registered."""
         (
             tagged.select(*YEAR_SCHEMA.fieldNames(), F.col("year").cast("int"))
             .write.mode("overwrite")
             .partitionBy("year")
             .parquet(self._version_path(version))
         )
-        rows = [(int(y), version, load_date) for y in sorted(years)]
+
+    def register(self, years, versions: list) -> None:
+        """Make snapshots current, given as (version, load date) in the order they rest on each other."""
+        rows = [(int(y), version, load_date) for version, load_date in versions for y in sorted(years)]
         self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(self.manifest_path)
+
+    def publish(self, tagged: DataFrame, years, load_date: dt.date | None = None, state: dict | None = None) -> int:
+        """Write new snapshots of `years` from a year-tagged frame in one job, then register them.
+
+        With the current `state()`, the next version is taken from it and it
+        is updated in place, so a loop of publishes reads the manifest only once.
+        """
+        version = self.next_version() if state is None else max([0, *(v for v, _ in state.values())]) + 1
+        self.write(tagged, version)
+        self.register(years, [(version, load_date)])
         if state is not None:
             for y in years:
                 loads = state.get(int(y), (-1, set()))[1]

@@ -6,13 +6,15 @@ order; `maxFilesPerTrigger` bounds each micro-batch, and a checkpoint records
 which files were consumed, so a restarted query continues where it stopped.
 
 Each sink is written inside `foreachBatch` with writes keyed by dump date or
-batch id that replace rather than append. A batch replayed after a failure
-therefore rewrites the same folders instead of adding copies, which makes
-the end-to-end result exactly-once.
+batch id that replace rather than append; those keyed by date take all that has
+landed for it. A batch replayed after a failure therefore rewrites the same
+folders instead of adding copies, which makes the end-to-end result
+exactly-once.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -22,9 +24,11 @@ from pyspark.sql import types as T
 from postledger.operators import cleaning as C
 from postledger.operators import report as R
 from postledger.operators.quality import INPUT_MARK
-from postledger.plans.jobs import Warehouse, ingest_day, replay
+from postledger.plans.jobs import Warehouse, ingest_day, upsert_day
 from postledger.schema import RAW_COLUMNS, RAW_SCHEMA
 
+#: Files that a micro-batch takes at most. A date's files may fall into several batches.
+FILES_PER_BATCH = 1000
 PAIRS_SCHEMA = T.StructType(
     [
         T.StructField("subreddit_id", T.StringType()),
@@ -34,7 +38,7 @@ PAIRS_SCHEMA = T.StructType(
 )
 
 
-def dump_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
+def dump_stream(spark: SparkSession, landing: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Raw dump rows of files arriving under `landing` (dump_date from the folder name)."""
     return (
         spark.readStream.schema(RAW_SCHEMA)
@@ -58,35 +62,44 @@ def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None],
     query.awaitTermination()
 
 
-def stream_ingest(spark: SparkSession, landing: str, wh: Warehouse, checkpoint: str) -> None:
-    """Clean, quarantine and append each landed dump date to history as its own load."""
+def landed_day(spark: SparkSession, landing: str, day: dt.date) -> DataFrame:
+    """All rows of a dump date that have landed so far."""
+    return spark.read.schema(RAW_SCHEMA).option("basePath", landing).parquet(f"{landing}/dump_date={day.isoformat()}")
+
+
+def stream_ingest(spark: SparkSession, landing: str, wh: Warehouse, checkpoint: str, files_per_batch: int = FILES_PER_BATCH) -> None:
+    """Clean, quarantine and store each landed dump date in history as its own load.
+
+    A date that gets further files is stored anew with all of them, so neither
+    late files nor a repeated batch lose or double rows.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         for day in _dates(batch):
-            ingest_day(wh, batch, day)
+            ingest_day(wh, landed_day(spark, landing, day), day)
 
     wh.history.create_if_absent()
-    run_available(dump_stream(spark, landing), handle, checkpoint)
+    run_available(dump_stream(spark, landing, files_per_batch), handle, checkpoint)
 
 
-def stream_upsert(spark: SparkSession, landing: str, wh: Warehouse, years, checkpoint: str, report_path: str | None = None) -> None:
-    """Per landed dump date, in order: ingest it, then upsert it into every year table.
+def stream_upsert(spark: SparkSession, landing: str, wh: Warehouse, years, checkpoint: str, report_path: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> None:
+    """Ingest each landed dump date, then upsert it into every year table.
 
-    The snapshot manifest records applied dates, so a date replayed after a
-    restart is not applied twice. With `report_path`, the flagship report of
-    each year is refreshed after every batch.
+    A date that gets further files, arrives late or is repeated after a restart
+    is applied anew, with the later ones after it, so the tables are always
+    those that all landed dates give in order. With `report_path`, the flagship
+    report of each year is refreshed after every batch.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        days = _dates(batch)
-        for day in days:
-            ingest_day(wh, batch, day)
-            replay(wh, wh.history.load(day), "load_date", [day], years)
+        for day in _dates(batch):
+            ingest_day(wh, landed_day(spark, landing, day), day)
+            upsert_day(wh, day, years)
         if report_path is not None:
             refresh_report(wh, years, report_path)
 
     wh.history.create_if_absent()
-    run_available(dump_stream(spark, landing), handle, checkpoint)
+    run_available(dump_stream(spark, landing, files_per_batch), handle, checkpoint)
 
 
 def refresh_report(wh: Warehouse, years, path: str) -> None:
@@ -94,14 +107,14 @@ def refresh_report(wh: Warehouse, years, path: str) -> None:
     R.ranked_top_contested(wh.years.read_all(years)).write.mode("overwrite").parquet(path)
 
 
-def stream_dedupe(spark: SparkSession, landing: str, out: str, checkpoint: str) -> None:
-    """Drop raw rows repeated within a dump date; state is kept only for the current date.
+def stream_dedupe(spark: SparkSession, landing: str, out: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH) -> None:
+    """Drop raw rows repeated within a dump date, whose files may come in several batches.
 
-    The dump date, as an event time with a zero-delay watermark, is part of
-    the key, so once a later date arrives the earlier date's keys are evicted.
+    The dump date, as an event time with a watermark one day behind, is part of
+    the key, so a date's keys are kept until a later date has arrived.
     """
-    stream = dump_stream(spark, landing).withColumn("__event", F.col("dump_date").cast("timestamp"))
-    deduped = stream.withWatermark("__event", "0 seconds").dropDuplicates(["__event", "dump_date", *RAW_COLUMNS])
+    stream = dump_stream(spark, landing, files_per_batch).withColumn("__event", F.col("dump_date").cast("timestamp"))
+    deduped = stream.withWatermark("__event", "1 day").dropDuplicates(["__event", "dump_date", *RAW_COLUMNS])
     query = (
         deduped.drop("__event")
         .writeStream.format("parquet")

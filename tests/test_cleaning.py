@@ -70,3 +70,20 @@ def test_csv_missing_column_fails(spark, workdir):
     write_dump_csv(src.coalesce(1), f"{workdir}/dump_date=2021-01-20", list(RAW_COLUMNS[:-1]))
     with pytest.raises(DumpHeaderError):
         read_dump_csv(spark, workdir).collect()
+
+
+def test_csv_headers_never_come_back_as_rows(spark, workdir):
+    """Made-up files of two column orders, read while tasks take one file each and then many."""
+    rows = raw_frame(spark, [raw_row(dt.date(2021, 1, 18), id=f"c{i}", title='line\n"two", three') for i in range(24)])
+    write_dump_csv(rows.repartition(6), f"{workdir}/dumps/a")
+    write_dump_csv(rows.repartition(6), f"{workdir}/dumps/b", RAW_COLUMNS[::-1])
+    before = spark.conf.get("spark.sql.files.openCostInBytes")
+    try:
+        spark.conf.set("spark.sql.files.openCostInBytes", "1g")
+        read = read_dump_csv(spark, f"{workdir}/dumps/*")
+        spark.conf.set("spark.sql.files.openCostInBytes", "1")
+        found = read.collect()
+    finally:
+        spark.conf.set("spark.sql.files.openCostInBytes", before)
+    assert sorted(r.id for r in found) == sorted(f"c{i}" for i in range(24) for _ in "ab")
+    assert {r.title for r in found} == {'line\n"two", three'}

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 
 from postledger.operators import cleaning as C
 from postledger.operators import quality as Q
-from postledger.plans.jobs import Warehouse
+from postledger.plans.jobs import Warehouse, ingest_all, run_day
 from postledger.sources.tables import dump_dates, read_dumps
 from postledger.streaming import dumps as S
+from helpers import raw_frame, raw_row
 
 
 def land(dumps, root, days):
@@ -17,6 +18,13 @@ def land(dumps, root, days):
         rows.write.mode("overwrite").parquet(f"{root}/dump_date={day.isoformat()}")
 
 
+def land_in_parts(spark, rows, root, parts):
+    for part in parts:
+        for day in sorted({r[0] for r in rows}):
+            own = raw_frame(spark, [r for i, r in enumerate(rows) if r[0] == day and i % 4 == part])
+            own.drop("dump_date").coalesce(1).write.mode("append").parquet(f"{root}/dump_date={day.isoformat()}")
+
+
 def rows_of(df):
     return sorted(map(tuple, df.collect()), key=repr)
 
@@ -61,3 +69,56 @@ def test_stream_community_counts_across_restart(spark, data_dir, workdir):
     )
     assert rows_of(S.community_counts(spark, f"{workdir}/state")) == rows_of(want)
     assert dt.date(2021, 1, 18) in days
+
+
+DAYS = [dt.date(2021, 1, 18), dt.date(2021, 1, 19)]
+
+
+def posts_of_two_days():
+    """Made-up posts: each day brings eight, of which four are known from the day before with other scores."""
+    return [
+        raw_row(day, id=f"p{4 * d + i}", subreddit_id="t5_a", permalink=f"/r/a/{4 * d + i}", score=str(10 * d + i), ups="1", downs="1")
+        for d, day in enumerate(DAYS) for i in range(8)
+    ]
+
+
+def expected_scores():
+    return {f"p{i}": i for i in range(4)} | {f"p{4 + i}": 10 + i for i in range(8)}
+
+
+def test_dates_that_arrive_in_several_files_are_whole_after_a_restart(spark, workdir):
+    rows, landing = posts_of_two_days(), f"{workdir}/landing"
+    wh, ingested = Warehouse(spark, f"{workdir}/wh"), Warehouse(spark, f"{workdir}/ingested")
+    for parts in ((0, 1), (2, 3)):
+        land_in_parts(spark, rows, landing, parts)
+        S.stream_ingest(spark, landing, ingested, f"{workdir}/ck1", files_per_batch=1)
+        S.stream_upsert(spark, landing, wh, [2013], f"{workdir}/ck2", report_path=f"{workdir}/report", files_per_batch=3)
+    assert ingested.history.read().count() == 16
+    assert {r.id: r.score for r in wh.years.read(2013).collect()} == expected_scores()
+    assert spark.read.parquet(f"{workdir}/report").count() == 0
+
+
+def test_dedupe_keeps_rows_of_a_date_from_all_its_files(spark, workdir):
+    rows, landing = posts_of_two_days()[:8] * 2, f"{workdir}/landing"
+    land_in_parts(spark, rows, landing, range(4))
+    S.stream_dedupe(spark, landing, f"{workdir}/out", f"{workdir}/ck", files_per_batch=1)
+    assert spark.read.parquet(f"{workdir}/out").count() == 8
+
+
+def test_rerun_of_an_earlier_day_keeps_later_days(spark, workdir):
+    wh = Warehouse(spark, f"{workdir}/wh")
+    dumps = raw_frame(spark, posts_of_two_days())
+    for day in (DAYS[0], DAYS[1], DAYS[0], DAYS[1]):
+        run_day(wh, dumps, day, [2013])
+        if day == DAYS[0] and len(wh.history.loads()) == 2:
+            assert {r.id: r.score for r in wh.years.read(2013).collect()} == expected_scores()
+    assert {r.id: r.score for r in wh.years.read(2013).collect()} == expected_scores()
+    assert wh.years.state()[2013][1] == set(DAYS)
+
+
+def test_stopped_ingest_leaves_no_repeated_rejects(spark, workdir):
+    wh = Warehouse(spark, f"{workdir}/wh").create_tables(None, [])
+    dumps = raw_frame(spark, [*posts_of_two_days(), raw_row(DAYS[0], id="bad", score="12x")])
+    wh.quarantine(C.rejected_rows(C.parse_dumps(dumps)))  # as left by a run that stopped before it wrote history
+    ingest_all(wh, dumps)
+    assert wh.read_quarantine().count() == 1 and wh.history.read().count() == 16
