@@ -10,8 +10,8 @@ under such a node repeats if a document with a smaller id is under it too.
 Repeats that touch or overlap join into the maximal ones when they are cut.
 
 Words travel as hashes: 56 bits tell the suffixes of one subtree apart, so two
-different passages meet in a subtree of four million suffixes once in about
-ten thousand subtrees.
+different passages meet in a subtree of 1.5 million suffixes once in about
+sixty thousand subtrees.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from postledger.llm.words import mix, read_words, slices
 
 WINDOW = 13
-TREE_SUFFIXES = 4_000_000
+TREE_SUFFIXES = 1_500_000
 #: One suffix of so many stands for its neighbours when the order is cut into subtrees.
 SUMMARY_STEP = 4096
 #: Bits of an order key that each of the first three words gives; the rest comes from the whole window.
@@ -114,8 +114,8 @@ def deal_suffixes(batches: Iterator[pa.RecordBatch], window: int, bounds: np.nda
             steps[first] = place[own][first]
             t = int(tree[own[0]])
             out.append({
-                "tree": t if t >= 0 else -1 - t, "known": t < 0, "ids": ids[rows].astype("<i8").tobytes(),
-                "checks": part.column("check").to_numpy()[rows].astype("<i8").tobytes(),
+                "tree": t if t >= 0 else -1 - t, "known": t < 0, "ids": pack(ids[rows].view(np.uint64), 8),
+                "checks": pack(part.column("check").to_numpy()[rows], 4),
                 "counts": pack(np.diff(np.r_[first, len(own)]), 4), "steps": pack(steps, 4),
                 "suffixes": b"" if t < 0 else pack(windows[own], 7),
             })
@@ -135,8 +135,8 @@ def repeats_of_tree(parts: pd.DataFrame) -> pd.DataFrame:
         steps, first = unpack(p.steps, 4).astype(np.int64), np.cumsum(counts) - counts
         total = np.cumsum(steps)
         places.append(total - np.repeat(total[first] - steps[first], counts))
-        ids.append(np.repeat(np.frombuffer(p.ids, "<i8"), counts))
-        checks.append(np.repeat(np.frombuffer(p.checks, "<i8"), counts))
+        ids.append(np.repeat(unpack(p.ids, 8).view(np.int64), counts))
+        checks.append(np.repeat(unpack(p.checks, 4).view(np.int64), counts))
         known.append(np.full(len(steps), p.known))
         suffixes.append(np.zeros(len(steps), np.uint64) if p.known else unpack(p.suffixes, 7))
     ids, checks, places, suffixes, repeated = map(np.concatenate, (ids, checks, places, suffixes, known))
@@ -189,7 +189,7 @@ def remove_repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "t
     """
     docs = docs.drop("n_words", "n_removed")
     others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text])
-    own = docs.select(others.alias("row"), F.col(text).alias("text"), F.col(id).cast("long").alias("doc_id"), F.xxhash64(text).alias("check"))
+    own = docs.select(others.alias("row"), F.col(text).alias("text"), F.col(id).cast("long").alias("doc_id"), F.crc32(text).alias("check"))
     compared = own.select("doc_id", "check", "text").where("doc_id is not null and text is not null")
     bounds = np.array(tree_bounds(compared, "text", window, tree_suffixes), np.int64)
     dealt = compared.mapInArrow(lambda batches: deal_suffixes(batches, window, bounds), DEALT_DDL)
