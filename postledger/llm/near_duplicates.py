@@ -175,7 +175,9 @@ def near_duplicates(docs: DataFrame, percent: int = 80, id: str = "doc_id", text
     sizes = members.groupBy("component_id").agg(F.sum("n_shingles").alias("all_shingles"))
     members = in_cells(members.join(sizes, "component_id"), F.ceil(F.col("all_shingles") / BLOCK_SHINGLES), "id")
     tasks = max(1, (members_shingles or 0) // TASK_SHINGLES)
-    candidates = texts.join(members.select(F.col("id").alias("doc_id"), "check", "component_id", "cell"), ["doc_id", "check"])
+    # By sorting at every size: the candidates' number has no bound, so they are never broadcast.
+    members = members.select(F.col("id").alias("doc_id"), "check", "component_id", "cell").hint("merge")
+    candidates = texts.join(members, ["doc_id", "check"])
     links = (
         candidates.groupBy(F.pmod(F.xxhash64("component_id", "cell"), F.lit(tasks)).alias("task"))
         .applyInArrow(lambda table: links_by_shingles(table, shingle_words, percent), "a long, b long")
