@@ -191,11 +191,13 @@ def pack_documents(docs: DataFrame, vocabulary: Vocabulary, id: str = "doc_id",
     if its id is null or repeated. `vocabulary` must be a byte-level tokenizer.
     """
     texts = docs.select(F.col(id).cast("long").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    pieces = stage(cut_documents(texts, vocabulary, sequence, keep_ids), "pieces").withColumn("size", F.ceil(F.col("length") / grain).cast("int"))
-    counts = {r["size"]: r["count"] for r in pieces.groupBy("size").count().collect()}
+    pieces = stage(cut_documents(texts, vocabulary, sequence, keep_ids).withColumn("piece", F.monotonically_increasing_id()), "pieces")
+    # Only sizes and lengths are dealt around; ids join their places at the end.
+    sized = pieces.select("piece", "length", F.ceil(F.col("length") / grain).cast("int").alias("size"))
+    counts = {r["size"]: r["count"] for r in sized.groupBy("size").count().collect()}
     where = places(plan_patterns(counts, sequence // grain))
-    keyed = pieces.withColumns({"key": uniform_key("doc_id", "start", "ids_crc32"), "one": F.lit(1)})
-    ranked = running_total(keyed, "size", "key", "one", ["doc_id", "start", "ids_crc32"], "rank").drop("key", "one")
+    keyed = sized.withColumns({"key": uniform_key("piece"), "one": F.lit(1)})
+    ranked = running_total(keyed, "size", "key", "one", ["piece"], "rank").drop("key", "one")
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -210,4 +212,5 @@ def pack_documents(docs: DataFrame, vocabulary: Vocabulary, id: str = "doc_id",
     kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in ranked.schema)
     placed = ranked.mapInArrow(place, kinds + ", sequence_id long")
     before = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "rank").rowsBetween(Window.unboundedPreceding, -1)
-    return placed.withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0).cast("long"))).drop("size", "rank")
+    placed = placed.withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0).cast("long")))
+    return pieces.join(placed.select("piece", "sequence_id", "offset"), "piece").drop("piece")
