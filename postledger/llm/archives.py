@@ -93,7 +93,7 @@ def write_archives(chunks: DataFrame, folder: str, archive_bytes: int = ARCHIVE_
                         file, records = f"{folder}/{uuid.uuid4().hex}.warc.gz", 0
                         system, path = FileSystem.from_uri(file)
                         system.create_dir(path.rpartition("/")[0])
-                        out = system.open_output_stream(path)
+                        out = system.open_output_stream(path, compression=None)
                     member = zlib.compressobj(6, zlib.DEFLATED, 31)
                     out.write(member.compress(record_head(row, date)))
                     records += 1
@@ -167,7 +167,7 @@ def read_archives(files: DataFrame, with_data: bool = True, chunk_bytes: int = C
         rows, size = [], 0
         for file in (f for batch in batches for f in batch.column("file").to_pylist()):
             system, path = FileSystem.from_uri(file)
-            with system.open_input_stream(path) as raw, io.BufferedReader(gzip.GzipFile(fileobj=raw), 1 << 18) as stream:
+            with system.open_input_stream(path, compression=None) as raw, io.BufferedReader(gzip.GzipFile(fileobj=raw), 1 << 18) as stream:
                 for row in read_chunks(stream, chunk_bytes):
                     if with_data or row[4]:
                         rows.append(row if with_data else (*row[:7], None, row[8]))

@@ -118,7 +118,8 @@ def nearest_vectors(rows: DataFrame, queries: DataFrame, k: int = 10, id: str =
         lambda q, r: count_by_depth(q, r, forest) if len(q) and len(r) else pa.table({"query_id": pa.array([], pa.int64()), "depth": pa.array([], pa.int64()), "n": pa.array([], pa.int64())}),
         "query_id long, depth long, n long",
     )
-    enough = F.col("n") >= min(reach, trees) * n
+    # A row counts once for each tree at most, so this many hold k others besides the query itself.
+    enough = F.col("n") >= min(max(reach * n, trees * (k + 1)), trees * n)
     depth = counts.groupBy("query_id", "depth").agg(F.sum("n").alias("n")).groupBy(F.col("query_id").alias("id")).agg(F.max(F.when(enough, F.col("depth"))).alias("depth"))
     found = deal(asked.join(depth, "id")).cogroup(dealt).applyInArrow(
         lambda q, r: nearest_of_block(q, r, forest, k) if len(q) and len(r) else pa.table({"query_id": pa.array([], pa.int64()), "vec_id": pa.array([], pa.int64()), "score": pa.array([], pa.float64())}),
