@@ -129,22 +129,38 @@ def _merge_flags(target: DataFrame, picks: DataFrame, year: int) -> DataFrame:
     )
 
 
-def _count_if(cond: Column) -> Column:
-    return F.sum(F.when(cond, 1).otherwise(0)).cast("bigint")
+def upsert_audit(tagged: DataFrame, picks: DataFrame, years: Iterable[int]) -> DataFrame:
+    """Per year, what an upsert does: rows before, matched, changed, inserted, untouched and after.
 
+    `tagged` holds the year tables' rows with their `year`. As in
+    `upsert_years_tagged`, they are grouped per id and joined once with the
+    load's picks, so each input is read once for all years.
+    """
+    counters = ("score", "ups", "downs")
+    held = tagged.groupBy("id").agg(F.collect_list(F.struct("year", *counters)).alias("__held"))
+    j, best = held.join(picks, "id", "full_outer"), F.col(BEST)
 
-def upsert_audit(target: DataFrame, picks: DataFrame, year: int) -> DataFrame:
-    """Counts of what an upsert of `year` does: before, matched, changed, inserted, untouched, after."""
-    j = _merge_flags(target, picks, year)
-    in_t, matched, inserted = F.col("in_target"), F.col("matched"), F.col("inserted")
-    return j.agg(
-        _count_if(in_t).alias("before"),
-        _count_if(matched).alias("matched"),
-        _count_if(F.col("changed")).alias("changed"),
-        _count_if(inserted).alias("inserted"),
-        _count_if(in_t & ~matched).alias("untouched"),
-        _count_if(in_t | inserted).alias("after"),
-    ).select(F.lit(year).alias("year"), "*")
+    def differs(h: Column) -> Column:
+        return (h["score"] != best["score"]) | (h["ups"] != best["ups"]) | (h["downs"] != best["downs"])
+
+    def total(n: Column, name: str) -> Column:
+        return F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias(name)
+
+    per_year = []
+    for y in years:
+        mine = F.filter(F.coalesce(F.col("__held"), F.array()), lambda h: h["year"] == y)
+        before = F.size(mine)
+        per_year.append(F.struct(
+            F.lit(int(y)).alias("year"),
+            total(before, "before"),
+            total(F.when(best.isNotNull(), before), "matched"),
+            total(F.size(F.filter(mine, differs)), "changed"),
+            total(F.when((before == 0) & F.col(f"{BEST}_{y}").isNotNull(), 1), "inserted"),
+        ))
+    counts = j.agg(F.array(*per_year).alias("years")).select(F.inline("years"))
+    return counts.select(
+        "*", (F.col("before") - F.col("matched")).alias("untouched"), (F.col("before") + F.col("inserted")).alias("after")
+    )
 
 
 def change_feed(target: DataFrame, picks: DataFrame, year: int) -> DataFrame:

@@ -19,8 +19,9 @@ from postledger.operators import cleaning as C
 from postledger.operators import report as R
 from postledger.operators import upsert as U
 from postledger.plans.upserts import seed_snapshots
-from postledger.schema import DEFAULT_YEARS, HISTORY_COLUMNS
+from postledger.schema import DEFAULT_YEARS, HISTORY_COLUMNS, RAW_COLUMNS
 from postledger.session import new_workspace
+from postledger.sources.csv_dumps import read_dump_csv
 from postledger.sources.history_store import HistoryStore
 from postledger.sources.jdbc import export_table, read_table
 from postledger.sources.snapshots import YearSnapshots
@@ -163,6 +164,18 @@ def run_day(wh: Warehouse, dumps: DataFrame, day: dt.date, years) -> DataFrame:
     return out
 
 
+def run_csv_day(wh: Warehouse, exports: str, day: dt.date, years) -> DataFrame:
+    """One day of a lasting deployment, from its CSV export to the reports.
+
+    `exports` holds a folder `dump_date=YYYY-MM-DD` of CSV files for each day;
+    only that of `day` is read. The tables in `wh` are created on the first
+    day, and each further day adds its load and new year tables to them.
+    """
+    wh.create_tables(None, years)
+    rows = read_dump_csv(wh.spark, f"{exports.rstrip('/')}/dump_date={day.isoformat()}")
+    return run_day(wh, rows.select(F.lit(day).alias("dump_date"), *RAW_COLUMNS), day, years)
+
+
 def daily_run(spark: SparkSession, folder: str, day: dt.date = DEFAULT_RUN_DAY, years=(2013,)) -> DataFrame:
     """The daily entry point: create tables, ingest the day, upsert each year, report each year."""
     wh = Warehouse(spark, new_workspace(spark, "warehouse"))

@@ -85,9 +85,5 @@ def upsert_audit(
 ) -> DataFrame:
     """Per year: rows before, matched, changed, inserted, untouched and after one day's upsert."""
     picks = U.load_picks(history_load(spark, folder, day), years)
-    table = read_year_posts(spark, folder)
-    out = None
-    for y in years:
-        part = U.upsert_audit(U.year_rows(table, y), picks, y)
-        out = part if out is None else out.unionByName(part)
-    return out
+    table = with_year(read_year_posts(spark, folder)).where(F.col("year").isin(*years))
+    return U.upsert_audit(table, picks, years)

@@ -91,7 +91,7 @@ def test_update_keeps_fixed_columns_and_counts_rows(spark):
     assert matched.where("matched").count() == 2
     fresh = U.new_posts(first, picks2, 2013)
     assert [r.id for r in fresh.collect()] == ["i"]
-    audit = U.upsert_audit(first, picks2, 2013).first()
+    audit = U.upsert_audit(U.tag_year(first, 2013), picks2, [2013]).first()
     assert (audit.before, audit.matched, audit.changed, audit.inserted, audit.untouched, audit.after) == (6, 2, 2, 1, 4, 7)
 
 
