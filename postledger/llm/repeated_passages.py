@@ -16,6 +16,7 @@ sixty thousand subtrees.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -88,7 +89,8 @@ def deal_suffixes(batches: Iterator[pa.RecordBatch], window: int, bounds: np.nda
     Suffixes under the same node within the slice are settled here: only
     those of the smallest document go on, and the others are already known
     to repeat (`known`). A passage in millions of documents so reaches its
-    subtree once for each slice.
+    subtree once for each slice. What is known needs no subtree: it travels in
+    one row for the slice, under a negative number of the slice's own.
     """
     for part in slices(batches, "text"):
         words = read_words(part.column("text"))
@@ -104,7 +106,7 @@ def deal_suffixes(batches: Iterator[pa.RecordBatch], window: int, bounds: np.nda
         known = np.zeros(len(windows), bool)
         known[order] = ids[row[order]] > np.repeat(least, np.diff(np.r_[same, len(order)]))
         tree = np.searchsorted(bounds, order_keys(words.hashes, windows, begins), "right")
-        tree[known] = -1 - tree[known]
+        tree[known] = -1 - (zlib.crc32(ids) >> 1)
         by_tree = np.argsort(tree, kind="stable")
         cuts = np.flatnonzero(np.r_[True, np.diff(tree[by_tree]) != 0])
         out = []
@@ -114,7 +116,7 @@ def deal_suffixes(batches: Iterator[pa.RecordBatch], window: int, bounds: np.nda
             steps[first] = place[own][first]
             t = int(tree[own[0]])
             out.append({
-                "tree": t if t >= 0 else -1 - t, "known": t < 0, "ids": pack(ids[rows].view(np.uint64), 8),
+                "tree": t, "known": t < 0, "ids": pack(ids[rows].view(np.uint64), 8),
                 "checks": pack(part.column("check").to_numpy()[rows], 4),
                 "counts": pack(np.diff(np.r_[first, len(own)]), 4), "steps": pack(steps, 4),
                 "suffixes": b"" if t < 0 else pack(windows[own], 7),
