@@ -88,9 +88,11 @@ def read_words(texts: pa.Array, lower: bool = False) -> Words:
     after[at[1:][at[1:] > 0] - 1] = False
     starts, ends = np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after) + 1
     up, down = _powers(max(22, (len(data)).bit_length()))
-    codes = BYTE_CODES[data]
-    codes *= up[: len(data)]
-    sums = np.r_[np.uint64(0), np.cumsum(codes, dtype=np.uint64)]
+    # In place: these arrays are eight times as large as the texts.
+    sums = np.zeros(len(data) + 1, np.uint64)
+    sums[1:] = BYTE_CODES[data]
+    sums[1:] *= up[: len(data)]
+    np.cumsum(sums, out=sums)
     hashes = mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
     return Words(data, at, starts, ends, hashes, np.searchsorted(starts, at))
 
