@@ -21,8 +21,10 @@ from postledger.llm.staging import stage
 from postledger.llm.vocabularies import Vocabulary
 from postledger.sources.tables import read_table
 
-#: A text stays if its likeliest language has at least this probability.
-LEAST_CERTAINTY = 0.5
+#: Languages whose documents stay; None for all.
+WANTED_LANGUAGES: tuple[str, ...] | None = None
+#: A document goes if it is in another language with at least this probability.
+CERTAIN = 0.95
 
 
 def with_length(docs: DataFrame) -> DataFrame:
@@ -30,10 +32,17 @@ def with_length(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.char_length("text").cast("long")) if "n_chars" in docs.columns else docs
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without letters, and those in none of the languages that labelled documents are in."""
-    found = identify_language(docs, fit_language_model(docs))
-    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_CERTAINTY)).select(*docs.columns)
+def keep_wanted_languages(spark: SparkSession, docs: DataFrame, folder: str, wanted: tuple[str, ...] | None = WANTED_LANGUAGES) -> DataFrame:
+    """Drop documents without letters, and those that are certainly in a language that is not wanted.
+
+    A text that could be in several languages, or that the model knows nothing
+    of, stays. If all languages are wanted, none needs to be identified.
+    """
+    docs = docs.where(F.col("text").rlike(r"\p{L}"))
+    if wanted is None:
+        return docs
+    other = ~F.col("lang_pred").isin(UNKNOWN, *wanted) & (F.col("score") >= CERTAIN)
+    return identify_language(docs, fit_language_model(docs)).where(~other).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -63,7 +72,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 STAGES = [
-    ("languages", keep_known_languages),
+    ("languages", keep_wanted_languages),
     ("near-duplicates", drop_near_duplicates),
     ("repeated-passages", cut_repeated_passages),
     ("mix", mix_to_weights),

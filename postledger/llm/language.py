@@ -51,22 +51,25 @@ class LanguageModel:
         self.rows = {x: i for i, x in enumerate(tables)}
         self.prior = np.log((totals[0] + 0.5) / (totals[0] + 0.5).sum()) if words else np.zeros(0)
 
-    def unseen(self, word: str) -> np.ndarray | float:
+    def unseen(self, word: str) -> np.ndarray | None:
         for size in range(min(LONGEST_GRAM, len(word) + 2), 0, -1):
             known = [self.rows[x] for x in grams(word, size) if x in self.rows]
             if known:
                 return self.scores[known].mean(0)
-        return 0.0
+        return None
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        """The likeliest language and its posterior probability; `und` and 0 for a text without letters."""
+        """The likeliest language and its posterior probability; `und` and 0 for a text without letters or with none that is known."""
         words = LETTERS.findall((text or "").lower())
         if not self.languages or not any(c.isalpha() for w in words for c in w):
             return UNKNOWN, 0.0
         rows = np.fromiter(map(self.rows.get, words, iter(lambda: -1, 0)), np.int64, len(words))
+        guessed = [x for i in np.flatnonzero(rows < 0) if (x := self.unseen(words[i])) is not None]
+        if not guessed and not (rows >= 0).any():
+            return UNKNOWN, 0.0
         total = self.prior + self.scores[rows[rows >= 0]].sum(0, dtype=np.float64)
-        for i in np.flatnonzero(rows < 0):
-            total += self.unseen(words[i])
+        for x in guessed:
+            total += x
         best = int(total.argmax())
         return self.languages[best], float(1 / np.exp(total - total[best]).sum())
 
@@ -98,8 +101,9 @@ def fit_language_model(labelled: DataFrame, text: str = "text", language: str =
 def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """All rows and columns of `docs`, with `lang_pred` and `score` (0 to 1) from the whole text.
 
-    A text that is null or has no letter gets `und` and 0, as every text does
-    from a model fitted on nothing. Columns with these names are replaced.
+    A text that is null, has no letter or has only letters that the model does
+    not know gets `und` and 0, as every text does from a model fitted on
+    nothing. Columns with these names are replaced.
     """
     docs = docs.drop("lang_pred", "score")
     sent = docs.sparkSession.sparkContext.broadcast(model)

@@ -11,6 +11,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from postledger.llm import near_duplicates as nd
 from postledger.llm import repeated_passages
 from postledger.llm.language import fit_language_model, identify_language
@@ -227,6 +228,15 @@ def test_language_model_knows_held_out_texts_and_unseen_words(spark):
     assert all(0 <= r.score <= 1 for r in found)
 
 
+def test_only_certain_evidence_drops_a_document_for_its_language(spark):
+    kept = lambda rows, *wanted: sorted(r.doc_id for r in corpus_pipeline.keep_wanted_languages(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "", *wanted).collect())
+    unlabelled = [(1, "some words", None), (2, "日本", None), (3, "12 !", None), (4, None, None)]
+    assert kept(unlabelled) == kept(unlabelled, ("aa",)) == [1, 2]
+    labelled = [(10 * i + j, f"{x}{x} {x}o{x} {x}" * 5, x * 2) for i in range(1, 6) for j, x in enumerate("abc")]
+    assert kept(labelled + unlabelled) == sorted([r[0] for r in labelled] + [1, 2])
+    assert kept([*labelled, (2, "日本", None)], ("aa", "bb")) == sorted([r[0] for r in labelled if r[2] != "cc"] + [2])
+
+
 def test_empty_tables_give_empty_results(spark, tokenizers):
     none = spark.createDataFrame([], SCHEMA)
     vocabulary, _ = tokenizers("byte_bpe_50k.json")
