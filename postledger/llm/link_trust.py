@@ -8,6 +8,7 @@ PageRanks: at each link a share `DAMPING` goes on, the rest stays.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +19,7 @@ from postledger.llm.staging import stage
 #: Host and path of each rule, and what it does with the pages under it.
 RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
 DAMPING = 0.85
-#: Share of all trust or distrust that may still be under way when spreading ends.
+#: Share of each host's own trust or distrust that may still be under way when spreading ends.
 TOLERANCE = 0.01
 #: A host is blocked if distrust makes up more than this share of what has reached it.
 THRESHOLD = 0.5
@@ -52,7 +53,10 @@ def spread(seeds: DataFrame, links: DataFrame, damping: float = DAMPING, toleran
     `seeds` has the same columns and a row for each host; `links` has `host`,
     `to` and the number `n` of links. Each step passes on what the last one
     brought, so the sum over all steps is the rank. What reaches a host with no
-    way on ends there. Steps are written to the shared folder.
+    way on ends there. Spreading ends when nothing moves, or after as many steps
+    as damping takes to bring any mass down to `tolerance` of it, so hosts that
+    have no part in it don't change how far it goes. Steps are written to the
+    shared folder.
     """
     ways = links.select(F.lit("trust").alias("kind"), "host", "to", "n").unionByName(
         links.select(F.lit("distrust").alias("kind"), F.col("to").alias("host"), F.col("host").alias("to"), "n")
@@ -61,13 +65,13 @@ def spread(seeds: DataFrame, links: DataFrame, damping: float = DAMPING, toleran
     ways = stage(ways.join(out, ["kind", "host"]).select("kind", "host", "to", (F.col("n") / F.col("all")).alias("share")), "host-links")
     kinds = seeds.select("host", F.explode(F.create_map(F.lit("trust"), "trust", F.lit("distrust"), "distrust")).alias("kind", "mass"))
     moving = stage(kinds.where("mass > 0"), "trust")
-    steps, total = [moving], moving.agg(F.sum("mass")).first()[0] or 0.0
-    left = total
-    while left > tolerance * total:
+    steps = [moving]
+    for _ in range(math.ceil(math.log(tolerance) / math.log(damping))):
+        if moving.isEmpty():
+            break
         moving = stage(
             moving.join(ways, ["kind", "host"]).groupBy("kind", F.col("to").alias("host")).agg(F.sum(damping * F.col("mass") * F.col("share")).alias("mass")), "trust"
         )
-        left = moving.agg(F.sum("mass")).first()[0] or 0.0
         steps.append(moving.select("host", "kind", "mass"))
     of = lambda kind: F.sum(F.when(F.col("kind") == kind, F.col("mass")).otherwise(0.0)).alias(kind)
     return reduce(DataFrame.unionByName, steps).groupBy("host").agg(of("trust"), of("distrust"))

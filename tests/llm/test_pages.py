@@ -39,6 +39,13 @@ def test_trust_follows_links_and_distrust_goes_against_them(spark):
     assert judge_urls(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_pages_without_links_do_not_change_how_far_distrust_goes(spark):
+    link = lambda host: f'<a href="//{host}/x">l</a>'
+    rows = [(1, "http://bad.com/de/1", "", None), (2, "http://farm.net/1", link("bad.com"), None), (3, "http://farm-of-farm.net/1", link("farm.net"), None)]
+    found = verdicts(spark, rows + [(i, "http://quiet.org/1", "", None) for i in range(10, 1000)])
+    assert [found[i][3] for i in (1, 2, 3, 10)] == ["block", "block", "block", "allow"]
+
+
 def test_archives_give_back_every_payload(spark):
     same = "ü" * 700
     rows = [
