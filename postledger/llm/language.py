@@ -8,16 +8,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postledger.llm.running_totals import uniform_key
+from postledger.llm.staging import stage
 from postledger.llm.words import slices
 
-#: Labelled texts that a model is fitted on, about; and the most frequent words that it knows.
-FIT_ROWS = 30_000
+#: Labelled texts that a model is fitted on, about, for each language; all where there are fewer.
+FIT_TEXTS = 30_000
+#: The most frequent words that it knows of each language, about, and as many n-grams of each length.
 VOCABULARY = 200_000
 LONGEST_GRAM = 5
+#: Added to each count; so small that one labelled text tells a small language from large ones.
+SMOOTHING = 0.01
+#: Words are split into n-grams in slices of about this many bytes, which bounds a task's memory.
+GRAM_SLICE = 1 << 18
 UNKNOWN = "und"
 LETTERS = re.compile(r"[^\W\d_]+")
 
@@ -30,46 +36,59 @@ class LanguageModel:
     `LONGEST_GRAM` down to single characters; word ends count as characters.
     """
 
-    def __init__(self, words: list[tuple[str, str, int]]):
-        """`words`: language, lower-case word, count."""
-        self.languages = sorted({x[0] for x in words})
+    def __init__(self, texts: dict[str, int], totals: dict[tuple[str, int], int], counts: pa.Table):
+        """`texts`: labelled texts of each language; `totals`: counts of all its words (size 0) and n-grams of each size.
+
+        `counts` has columns `language`, `size`, `key` (a word, or an n-gram as
+        `grams` gives it) and `n`. A language without words counts for nothing.
+        """
+        self.languages = sorted({x for x, _ in totals})
         column = {x: i for i, x in enumerate(self.languages)}
-        tables = defaultdict(lambda: np.zeros(len(column)))
-        totals = np.zeros((LONGEST_GRAM + 1, len(column)))
-        for language, word, n in words:
-            i = column[language]
-            tables[word][i] += n
-            totals[0, i] += n
-            for size in range(1, LONGEST_GRAM + 1):
-                for gram in grams(word, size):
-                    tables[gram][i] += n
-                    totals[size, i] += n
-        # Add-half smoothing; words (key length 0) and each gram length have their own totals.
-        kinds = np.array([x[0] == "\0" and len(x) - 1 for x in tables], int)
-        counts = np.array(list(tables.values())).reshape(len(tables), len(column)) + 0.5
-        self.scores = np.log(counts / (totals[kinds] + 0.5 * np.bincount(kinds, minlength=LONGEST_GRAM + 1)[kinds][:, None])).astype(np.float32)
-        self.rows = {x: i for i, x in enumerate(tables)}
-        self.prior = np.log((totals[0] + 0.5) / (totals[0] + 0.5).sum()) if words else np.zeros(0)
-
-    def unseen(self, word: str) -> np.ndarray | None:
+        keys = counts["key"].combine_chunks().dictionary_encode()
+        codes = keys.indices.to_numpy()
+        order = np.argsort(codes, kind="stable")
+        self.rows = {x: i for i, x in enumerate(keys.dictionary.to_pylist())}
+        # The languages of each key lie in a row, from its start to that of the next.
+        self.starts = np.searchsorted(codes[order], np.arange(len(self.rows) + 1))
+        languages = counts["language"].combine_chunks().dictionary_encode()
+        of = np.array([column[x] for x in languages.dictionary.to_pylist()], np.int32)
+        self.columns = of[languages.indices.to_numpy()[order]] if len(of) else of
+        # Each count is topped up by `SMOOTHING`; words and each gram length have their own totals.
+        self.gains = np.log1p(counts["n"].to_numpy()[order] / SMOOTHING).astype(np.float32)
+        kinds = np.zeros(len(self.rows), np.int64)
+        kinds[codes] = counts["size"].to_numpy()
+        sums = np.array([[totals.get((x, size), 0) for x in self.languages] for size in range(LONGEST_GRAM + 1)], float)
+        self.absent = np.log(SMOOTHING / (sums + SMOOTHING * (np.bincount(kinds, minlength=LONGEST_GRAM + 1)[:, None] + 1)))
+        shares = np.array([texts[x] for x in self.languages], float)
+        self.prior = np.log(shares / shares.sum())
+
+    def unseen(self, word: str) -> tuple[int, list[int]]:
+        """The greatest length of which an n-gram of the word is known, and the rows of those; 0 and none if none is."""
         for size in range(min(LONGEST_GRAM, len(word) + 2), 0, -1):
             known = [self.rows[x] for x in grams(word, size) if x in self.rows]
             if known:
-                return self.scores[known].mean(0)
-        return None
+                return size, known
+        return 0, []
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its posterior probability; `und` and 0 for a text without letters or with none that is known."""
-        words = LETTERS.findall((text or "").lower())
-        if not self.languages or not any(c.isalpha() for w in words for c in w):
-            return UNKNOWN, 0.0
-        rows = np.fromiter(map(self.rows.get, words, iter(lambda: -1, 0)), np.int64, len(words))
-        guessed = [x for i in np.flatnonzero(rows < 0) if (x := self.unseen(words[i])) is not None]
-        if not guessed and not (rows >= 0).any():
+        words = [w for w in LETTERS.findall((text or "").lower()) if any(map(str.isalpha, w))]
+        found = np.fromiter(map(self.rows.get, words, iter(lambda: -1, 0)), np.int64, len(words))
+        rows, kinds = [found[found >= 0]], np.zeros(LONGEST_GRAM + 1)
+        kinds[0] = len(rows[0])
+        weights = [np.ones(len(rows[0]))]
+        for i in np.flatnonzero(found < 0):
+            size, known = self.unseen(words[i])
+            if known:
+                kinds[size] += 1
+                rows.append(np.array(known))
+                weights.append(np.full(len(known), 1 / len(known)))
+        if not kinds.any():
             return UNKNOWN, 0.0
-        total = self.prior + self.scores[rows[rows >= 0]].sum(0, dtype=np.float64)
-        for x in guessed:
-            total += x
+        rows, weights = np.concatenate(rows), np.concatenate(weights)
+        begin, many = self.starts[rows], self.starts[rows + 1] - self.starts[rows]
+        at = np.arange(many.sum()) + np.repeat(begin - np.cumsum(many) + many, many)
+        total = self.prior + kinds @ self.absent + np.bincount(self.columns[at], self.gains[at] * np.repeat(weights, many), len(self.languages))
         best = int(total.argmax())
         return self.languages[best], float(1 / np.exp(total - total[best]).sum())
 
@@ -80,22 +99,48 @@ def grams(word: str, size: int) -> list[str]:
     return ["\0" + padded[i : i + size] for i in range(len(padded) - size + 1)]
 
 
-def fit_language_model(labelled: DataFrame, text: str = "text", language: str = "lang", fit_rows: int = FIT_ROWS, vocabulary: int = VOCABULARY) -> LanguageModel:
+def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of the n-grams of counted words, added up within each slice."""
+    for batch in batches:
+        for part in slices(iter([batch]), "word", GRAM_SLICE):
+            counts = defaultdict(int)
+            for language, word, n in zip(*(part.column(x).to_pylist() for x in ("language", "word", "n"))):
+                for size in range(1, LONGEST_GRAM + 1):
+                    for gram in grams(word, size):
+                        counts[language, size, gram] += n
+            languages, sizes, keys = zip(*counts)
+            columns = [pa.array(languages, pa.string()), pa.array(sizes, pa.int32()), pa.array(keys, pa.string()), pa.array(counts.values(), pa.int64())]
+            yield pa.record_batch(columns, ["language", "size", "key", "n"])
+
+
+def fit_language_model(labelled: DataFrame, text: str = "text", language: str = "lang", fit_texts: int = FIT_TEXTS, vocabulary: int = VOCABULARY) -> LanguageModel:
     """Learn from rows with a text and a language; others count for nothing.
 
-    About `fit_rows` of them, picked by a hash of the text, give the words'
-    counts, and the `vocabulary` most frequent words make the model, so its
-    size is bounded whatever the corpus holds.
+    About `fit_texts` of each language, picked by a hash of the text, give the
+    counts of words and of their n-grams. The about `vocabulary` most frequent
+    words of each language and as many n-grams of each length make the model;
+    where there are fewer, all do. So a language's part doesn't depend on how
+    large the others are, and the model grows only with their number.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(language).alias("language")).where("text is not null and language is not null")
-    share = fit_rows / max(1, labelled.where(F.col(language).isNotNull()).count())
-    words = (
-        rows.where(uniform_key("text") < share)
-        .select("language", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))).alias("word"))
-        .groupBy("language", "word").count()
+    texts = stage(rows.groupBy("language").agg(F.count(F.lit(1)).alias("texts")), "languages")
+    picked = rows.join(F.broadcast(texts), "language").where(uniform_key("text") * F.col("texts") < fit_texts)
+    words = stage(
+        picked.select("language", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))).alias("word"))
+        .groupBy("language", "word").agg(F.count(F.lit(1)).alias("n")), "words",
+    )
+    split = words.mapInArrow(count_grams, "language string, size int, key string, n long").groupBy("language", "size", "key").agg(F.sum("n").alias("n"))
+    counts = stage(words.select("language", F.lit(0).alias("size"), F.col("word").alias("key"), "n").unionByName(split), "counts")
+    # How many keys have each count tells where a language's list ends; among equals there a hash decides.
+    above = Window.partitionBy("language", "size").orderBy(F.desc("n")).rowsBetween(Window.unboundedPreceding, -1)
+    levels = stage(
+        counts.groupBy("language", "size", "n").agg(F.count(F.lit(1)).alias("keys")).withColumn("above", F.coalesce(F.sum("keys").over(above), F.lit(0))), "levels"
     )
-    top = words.orderBy(F.desc("count"), "word", "language").limit(vocabulary).toPandas()
-    return LanguageModel(list(top.itertuples(index=False, name=None)))
+    totals = {(r["language"], r["size"]): r["total"] for r in levels.groupBy("language", "size").agg(F.sum(F.col("n") * F.col("keys")).alias("total")).collect()}
+    listed = counts.join(F.broadcast(levels.where(F.col("above") < vocabulary)), ["language", "size", "n"]).where(uniform_key("key") * F.col("keys") < vocabulary - F.col("above"))
+    # What one language lists comes with its counts in all.
+    kept = counts.join(listed.select("size", "key"), ["size", "key"], "left_semi")
+    return LanguageModel({r["language"]: r["texts"] for r in texts.collect()}, totals, kept.select("language", "size", "key", "n").toArrow())
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:

@@ -228,6 +228,22 @@ def test_language_model_knows_held_out_texts_and_unseen_words(spark):
     assert all(0 <= r.score <= 1 for r in found)
 
 
+def test_small_languages_keep_their_words_beside_large_ones(spark):
+    # Made-up words: a large language with many, and two small ones, one of them in phrases without spaces.
+    large = [(i, " ".join(f"{a}{b}{c}" for a in "abcde" for b in "fghij" for c in "klmno"), "aa") for i in range(300)]
+    small = [(900, "юла яма", "yy"), (901, "日本語文章", "zz")]
+    model = fit_language_model(spark.createDataFrame(large + small, "doc_id long, text string, lang string"), vocabulary=100)
+    assert [model.predict(x)[0] for x in ("юла", "ямы", "日本語文章", "文語", "afk bgl")] == ["yy", "yy", "zz", "zz", "aa"]
+    assert {"юла", "яма", "日本語文章"} <= set(model.rows)
+    assert 50 < sum(x[0] != "\0" for x in model.rows) - 3 < 125
+
+
+def test_languages_with_few_texts_are_fitted_on_all_of_them(spark):
+    rows = [(i, f"kato {chr(97 + i % 26)}{chr(97 + i // 26 % 26)}x", "aa") for i in range(600)] + [(900 + i, f"юла{'яма'[:i]}", "yy") for i in range(3)]
+    model = fit_language_model(spark.createDataFrame(rows, "doc_id long, text string, lang string"), fit_texts=50)
+    assert {"юла", "юлая", "юлаям"} <= set(model.rows) and len([x for x in model.rows if x.endswith("x") and x[0] != "\0"]) < 200
+
+
 def test_only_certain_evidence_drops_a_document_for_its_language(spark):
     kept = lambda rows, *wanted: sorted(r.doc_id for r in corpus_pipeline.keep_wanted_languages(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "", *wanted).collect())
     unlabelled = [(1, "some words", None), (2, "日本", None), (3, "12 !", None), (4, None, None)]
