@@ -14,12 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postledger.llm.archives import archive_pages, read_archives
+from postledger.llm.collocations import collocations
 from postledger.llm.language import fit_language_model, identify_language
 from postledger.llm.link_trust import judge_urls
 from postledger.llm.mixing import mix_sources
 from postledger.llm.near_duplicates import near_duplicates
 from postledger.llm.packing import pack_documents
 from postledger.llm.repeated_passages import remove_repeated_passages
+from postledger.llm.text_quality import fit_quality_model, score_quality
 from postledger.llm.token_counts import count_tokens
 from postledger.llm.vector_duplicates import near_duplicate_vectors
 from postledger.llm.vector_search import nearest_vectors
@@ -28,6 +30,8 @@ from postledger.session import new_workspace
 from postledger.sources.tables import read_table
 
 CONTEXT_TOKENS = 4096
+#: A text counts as good from this score on. It is low, as a good text lost costs more than a poor one kept.
+GOOD_ENOUGH = 0.3
 
 
 def tokenizer_file(name: str) -> str:
@@ -97,3 +101,17 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix of all sources by weight takes."""
     mixed = mix_sources(read_table(spark, folder, "documents"))
     return mixed.select("doc_id", "size", "source_size", "target", "taken")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is good, by a model that a fifth of the documents is held out from."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "n_chars")
+    model = fit_quality_model(docs, read_table(spark, folder, "labels").where(~held_out), metadata=("n_chars",))
+    scored = score_quality(docs, model, metadata=("n_chars",))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD_ENOUGH).cast("int").alias("predicted"))
+
+
+def corpus_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words hold together most firmly."""
+    return collocations(read_table(spark, folder, "documents"))
