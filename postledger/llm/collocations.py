@@ -32,6 +32,8 @@ SHARDS = 10
 LONGEST = 4
 #: Bytes of text whose phrases one task counts at a time, about.
 RANGE_BYTES = 8 << 20
+#: Phrases are read in slices of about this many bytes of text, half as large as elsewhere, as there are four lengths of them.
+SLICE_BYTES = 2 << 20
 #: Bytes of a hash that are sent, after the bits that name its range.
 CODE_BYTES = 5
 BITMAP_BITS = 27
@@ -60,7 +62,7 @@ def phrases(words: Words, languages: np.ndarray) -> Iterator[tuple[int, np.ndarr
 def deal_phrases(batches: Iterator[pa.RecordBatch], range_bits: int) -> Iterator[pa.RecordBatch]:
     """Counted hashes of all words and phrases of each slice of texts, a row for each range of hashes."""
     shard = TaskContext.get().partitionId() % SHARDS
-    for part in slices(batches, "text"):
+    for part in slices(batches, "text", SLICE_BYTES):
         words = read_words(part.column("text"), lower=True)
         if not len(words.starts):
             continue
@@ -118,7 +120,7 @@ def spell(words: Words, begin: np.ndarray, size: int) -> pa.Array:
 
 def count_phrases(batches: Iterator[pa.RecordBatch], bitmap: np.ndarray, range_bits: int) -> Iterator[pa.RecordBatch]:
     """Exact counts of the candidates in each slice of texts, and of all words under the size 0."""
-    for part in slices(batches, "text"):
+    for part in slices(batches, "text", SLICE_BYTES):
         words = read_words(part.column("text"), lower=True)
         language = part.column("language")
         many = pa.table({"language": language, "n": np.diff(words.first)}).group_by("language").aggregate([("n", "sum")])
