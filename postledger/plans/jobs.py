@@ -2,13 +2,15 @@
 
 State lives in path-based tables under a working folder: the partitioned
 history (`HistoryStore`), a quarantine of rejected rows, and versioned year
-tables (`YearSnapshots`). Every job can be rerun: a load is replaced, never
-appended twice, and a replay resumes after the last load its manifest lists.
+tables (`YearSnapshots`). One log says which files are current in all of them.
+Every job can be rerun: a load is replaced, never appended twice, and a replay
+resumes after the last load that the log lists.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -19,13 +21,14 @@ from postledger.operators import cleaning as C
 from postledger.operators import report as R
 from postledger.operators import upsert as U
 from postledger.plans.upserts import seed_snapshots
-from postledger.schema import DEFAULT_YEARS, HISTORY_COLUMNS, RAW_COLUMNS
+from postledger.schema import DEFAULT_YEARS, RAW_COLUMNS
 from postledger.session import new_workspace
+from postledger.sources.commit_log import CommitLog, Entry
 from postledger.sources.csv_dumps import read_dump_csv
-from postledger.sources.history_store import HistoryStore
+from postledger.sources.history_store import HistoryStore, rejected_table
 from postledger.sources.jdbc import export_table, read_table
 from postledger.sources.snapshots import YearSnapshots
-from postledger.sources.tables import dump_dates, read_dumps, read_history, read_year_posts
+from postledger.sources.tables import HISTORY, dump_dates, read_dumps, read_history, read_year_posts, table_path
 
 DEFAULT_INGEST_DAY = dt.date(2021, 1, 25)
 FEED_SCHEMA = T.StructType(
@@ -44,53 +47,47 @@ DEFAULT_RUN_DAY = dt.date(2021, 1, 18)
 
 
 class Warehouse:
-    """The stored tables of one deployment: history, quarantine and year tables."""
+    """The stored tables of one deployment: history, quarantine and year tables, which change together."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.history = HistoryStore(spark, f"{self.root}/history")
-        self.years = YearSnapshots(spark, f"{self.root}/years")
-        self.quarantine_path = f"{self.root}/quarantine"
+        self.log = CommitLog(spark, f"{self.root}/log")
+        self.history = HistoryStore(spark, f"{self.root}/history", self.log)
+        self.rejected = rejected_table(spark, f"{self.root}/quarantine", self.log)
+        self.years = YearSnapshots(spark, f"{self.root}/years", self.log)
 
     def create_tables(self, year_posts: DataFrame | None, years) -> "Warehouse":
-        """Create the history table and seed the year tables when they do not exist yet."""
-        self.history.create_if_absent()
+        """Fill the tables of years that do not exist yet from `year_posts`; a table without a commit is an empty one."""
         state = self.years.state()
         missing = [y for y in years if y not in state]
         if missing and year_posts is not None:
-            seed_snapshots(self.spark, year_posts, self.years.root, missing)
+            seed_snapshots(self.years, year_posts, missing)
         return self
 
-    def quarantine(self, rejected: DataFrame, day: dt.date | None = None) -> None:
-        """Keep rejected rows with reasons; a rerun replaces the rejects of the days it holds."""
-        if day is None:
-            by_day = rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dump_date")
-            by_day.parquet(self.quarantine_path)
-        else:
-            rejected.drop("dump_date").write.mode("overwrite").parquet(
-                f"{self.quarantine_path}/dump_date={day.isoformat()}"
-            )
-
     def read_quarantine(self) -> DataFrame:
-        return self.spark.read.parquet(self.quarantine_path)
+        return self.rejected.read()
 
 
-def ingest_day(wh: Warehouse, dumps: DataFrame, day: dt.date) -> None:
-    """Validate one day's dump, quarantine its rejects and write its accepted rows as load `day`.
+def write_days(wh: Warehouse, dumps: DataFrame, days: list) -> list[Entry]:
+    """Validate the dumps of some days and write their accepted and rejected rows, to be committed together.
 
     The validated rows are kept (memory, spilling to disk) between the two
-    writes, so the dump is scanned and validated once; a lost executor's
-    blocks are recomputed from the dump.
+    writes, so a dump is scanned and validated once; a lost executor's blocks
+    are recomputed from the dump.
     """
-    parsed = C.parse_dumps(dumps.where(F.col("dump_date") == F.lit(day))).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = C.parse_dumps(dumps.where(F.col("dump_date").isin(days))).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        wh.quarantine(C.rejected_rows(parsed), day)
-        wh.history.replace_load(C.accepted_rows(parsed), day)
+        return wh.rejected.write(C.rejected_rows(parsed), days) + wh.history.write_months(C.accepted_rows(parsed), days)
     finally:
         parsed.unpersist()
 
 
+def ingest_day(wh: Warehouse, dumps: DataFrame, day: dt.date) -> None:
+    """Replace load `day` and its quarantined rows by those of its dump."""
+    wh.log.commit(write_days(wh, dumps, [day]))
+
+
 def daily_ingest(spark: SparkSession, folder: str, day: dt.date = DEFAULT_INGEST_DAY) -> DataFrame:
     """Ingest one day's dump into a partitioned history table; return that load as stored."""
     wh = Warehouse(spark, new_workspace(spark, "warehouse")).create_tables(None, [])
@@ -103,25 +100,19 @@ def ingest_all(wh: Warehouse, dumps: DataFrame) -> list:
 
     Dates already present are skipped, so a rerun after a stop resumes
     without loading any date twice. Pending dates are validated together and
-    written with one partitioned append (each date still its own load folder).
+    become current together, each as its own load.
     """
     done = set(wh.history.loads())
     pending = [d for d in dump_dates(dumps) if d not in done]
-    if not pending:
-        return []
-    parsed = C.parse_dumps(dumps.where(F.col("dump_date").isin(*pending))).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        wh.quarantine(C.rejected_rows(parsed))
-        wh.history.append_loads(C.accepted_rows(parsed), pending)
-    finally:
-        parsed.unpersist()
+    if pending:
+        wh.log.commit(write_days(wh, dumps, pending))
     return pending
 
 
 def ingest_all_dumps(spark: SparkSession, folder: str) -> DataFrame:
     """Stored history plus every received dump date ingested on top, as the history now stands."""
-    wh = Warehouse(spark, new_workspace(spark, "warehouse")).create_tables(None, [])
-    wh.history.append_loads(read_history(spark, folder).select(*HISTORY_COLUMNS))
+    wh = Warehouse(spark, new_workspace(spark, "warehouse"))
+    wh.history.take_over(table_path(folder, HISTORY))
     ingest_all(wh, read_dumps(spark, folder))
     return wh.history.read()
 
@@ -133,35 +124,37 @@ def month_partitions(spark: SparkSession, folder: str) -> DataFrame:
     return wh.history.read().groupBy("load_date", "created_month").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
-def upsert_day(wh: Warehouse, day: dt.date, years) -> None:
-    """Merge the stored load of `day` into every year table.
+def upsert_day(wh: Warehouse, day: dt.date, years, staged: list[Entry] = ()) -> None:
+    """Merge the load of `day` into every year table and commit that with `staged`, other changes not current yet.
 
     The merge starts from the tables without this load and later ones, and
     then applies the later ones again, in date order. So a day can be rerun, or
     arrive late, and the tables are the same as if all days had come in order.
-    The new versions become current together, once all are written.
     """
-    applied = set().union(*(wh.years.state().get(y, (0, set()))[1] for y in years))
-    state, version, written = wh.years.state(before=day), wh.years.next_version(), []
-    for load in [day, *sorted(d for d in applied if d > day)]:
-        merged = U.upsert_years_tagged(wh.years.read_all(years, state), U.load_picks(wh.history.load(load), years), years)
-        wh.years.write(merged, version)
-        written.append((version, load))
-        state = {y: (version, set()) for y in years}
-        version += 1
-    wh.years.register(years, written)
+    applied = set().union(*(wh.years.state().get(y, ("", set()))[1] for y in years))
+    state, written = wh.years.state(before=day), []
+    held = set().union(*(state.get(y, ("", set()))[1] for y in years))
+    for load in sorted((applied | {day}) - held):
+        picks = U.load_picks(wh.history.read([load], staged), years)
+        written += wh.years.write(U.upsert_years_tagged(wh.years.read_all(years, state), picks, years), years, [load])
+        state = {y: (written[-1].folder, set()) for y in years}
+    wh.log.commit([*staged, *written])
+
+
+def report_years(wh: Warehouse, years) -> DataFrame:
+    """The top contested communities of each year, from the current tables."""
+    state = wh.years.state()
+    return reduce(DataFrame.unionByName, [R.top_contested(wh.years.read(y, state)).select(F.lit(y).cast("int").alias("year"), "*") for y in years])
 
 
 def run_day(wh: Warehouse, dumps: DataFrame, day: dt.date, years) -> DataFrame:
-    """One day: ingest the dump, upsert each year from that load, report each year."""
-    ingest_day(wh, dumps, day)
-    upsert_day(wh, day, years)
-    state = wh.years.state()
-    out = None
-    for y in years:
-        part = R.top_contested(wh.years.read(y, state)).select(F.lit(y).cast("int").alias("year"), "*")
-        out = part if out is None else out.unionByName(part)
-    return out
+    """One day: ingest the dump, upsert each year from that load, report each year.
+
+    History, quarantine and year tables change together, or not at all if the
+    run fails.
+    """
+    upsert_day(wh, day, years, write_days(wh, dumps, [day]))
+    return report_years(wh, years)
 
 
 def run_csv_day(wh: Warehouse, exports: str, day: dt.date, years) -> DataFrame:
@@ -178,22 +171,20 @@ def run_csv_day(wh: Warehouse, exports: str, day: dt.date, years) -> DataFrame:
 
 def daily_run(spark: SparkSession, folder: str, day: dt.date = DEFAULT_RUN_DAY, years=(2013,)) -> DataFrame:
     """The daily entry point: create tables, ingest the day, upsert each year, report each year."""
-    wh = Warehouse(spark, new_workspace(spark, "warehouse"))
-    wh.history.create_if_absent()
-    wh.history.append_loads(read_history(spark, folder).select(*HISTORY_COLUMNS))
-    wh.create_tables(read_year_posts(spark, folder), years)
+    wh = Warehouse(spark, new_workspace(spark, "warehouse")).create_tables(read_year_posts(spark, folder), years)
+    wh.history.take_over(table_path(folder, HISTORY))
     return run_day(wh, read_dumps(spark, folder), day, years)
 
 
 def replay(wh: Warehouse, batches: DataFrame, date_col: str, dates, years, feed_path: str | None = None) -> list:
     """Apply loads in date order to the year tables, one published version per date.
 
-    Dates the manifest already lists for every year are skipped, so a restart
+    Dates the log already lists for every year are skipped, so a restart
     resumes at the first unfinished date and never applies one twice. With
     `feed_path`, each date's inserts and counter changes are appended there.
     """
     state = wh.years.state()
-    done = set.intersection(*[state.get(y, (-1, set()))[1] for y in years]) if years else set()
+    done = set.intersection(*[state.get(y, ("", set()))[1] for y in years]) if years else set()
     todo = [d for d in sorted(dates) if d not in done]
     for day in todo:
         batch = batches.where(F.col(date_col) == F.lit(day))

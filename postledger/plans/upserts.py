@@ -25,19 +25,22 @@ def _target(spark: SparkSession, folder: str, year: int) -> DataFrame:
     return U.year_rows(read_year_posts(spark, folder), year)
 
 
-def seed_snapshots(spark: SparkSession, year_posts: DataFrame, root: str, years) -> YearSnapshots:
-    """Year tables as the first snapshot of a new store: year_posts split by year of created_utc."""
-    store = YearSnapshots(spark, root)
+def seed_snapshots(store: YearSnapshots, year_posts: DataFrame, years) -> YearSnapshots:
+    """Year tables as a store's first snapshot: year_posts split by year of created_utc."""
     tagged = with_year(year_posts).where(F.col("year").isin(*years))
     store.publish(tagged, years)
     return store
 
 
+def new_year_tables(spark: SparkSession, folder: str, years) -> YearSnapshots:
+    return seed_snapshots(YearSnapshots(spark, new_workspace(spark, "year-tables")), read_year_posts(spark, folder), years)
+
+
 def daily_upsert(
     spark: SparkSession, folder: str, year: int = DEFAULT_YEAR, day: dt.date = DEFAULT_LOAD
 ) -> DataFrame:
     """Merge load `day` of history into the table of `year` and publish it as a new snapshot."""
-    store = seed_snapshots(spark, read_year_posts(spark, folder), new_workspace(spark, "year-tables"), [year])
+    store = new_year_tables(spark, folder, [year])
     batch = history_load(spark, folder, day)
     merged = U.upsert_year(store.read(year), U.load_picks(batch, [year]), year)
     store.publish(U.tag_year(merged, year), [year], day)
@@ -48,7 +51,7 @@ def multi_year_upsert(
     spark: SparkSession, folder: str, years=DEFAULT_YEARS, day: dt.date = DEFAULT_LOAD
 ) -> DataFrame:
     """Merge load `day` into every configured year table; the load is aggregated once for all years."""
-    store = seed_snapshots(spark, read_year_posts(spark, folder), new_workspace(spark, "year-tables"), years)
+    store = new_year_tables(spark, folder, years)
     state = store.state()
     picks = U.load_picks(history_load(spark, folder, day), years)
     merged = U.upsert_years_tagged(store.read_all(years, state), picks, years)

@@ -1,29 +1,34 @@
-"""The history table: append-only typed rows, one folder per load and creation month.
-
-Layout: `<root>/load_date=YYYY-MM-DD/created_month=YYYY-MM/part-*.parquet`.
-Readers always pass the schema, so no footer is read for inference and the
-partition columns keep their types. A filter on load_date or created_month
-prunes whole folders before any file is opened.
-
-Replacing a load writes the load's folder as a whole (a static partition
-overwrite), so a rerun for the same day never leaves months of the previous
-run behind and never touches other loads.
+"""Tables kept by load: the typed history and the quarantine of rejected rows.
+
+Every write makes files in a folder of its own, `<root>/version=.../load_date=...`,
+and the commit log says which folder holds each load now. So a load is replaced
+as a whole, months that it no longer has included, and the old files stay
+readable until the new ones are committed.
+
+History lies in one of three layouts. The ingest writes a folder for each
+creation month. Compaction writes as few files as a target size allows, each
+with one or more months in order, so that Parquet's statistics still skip
+months. Files of an existing history table can be taken over where they are.
+Readers see the same columns for all of them.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable, Iterable
+from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postledger.functions.parsing import month_key
-from postledger.schema import HISTORY_COLUMNS, STORED_HISTORY_SCHEMA
+from postledger.schema import HISTORY_COLUMNS, RAW_SCHEMA, STORED_HISTORY_SCHEMA
+from postledger.sources.commit_log import CommitLog, Entry, new_folder
 
-
-LEDGER_SCHEMA = T.StructType([T.StructField("load_date", T.DateType())])
+BY_MONTH, BY_LOAD, TAKEN_OVER = "by month", "by load", "taken over"
+FILE_BYTES = 128 << 20
+REJECTED_SCHEMA = T.StructType([*RAW_SCHEMA.fields, T.StructField("reasons", T.ArrayType(T.StringType()))])
 
 
 def with_created_month(rows: DataFrame) -> DataFrame:
@@ -31,96 +36,134 @@ def with_created_month(rows: DataFrame) -> DataFrame:
     return rows.select(*HISTORY_COLUMNS, month_key("created_utc").alias("created_month"))
 
 
-class HistoryStore:
-    """A partitioned history table at a path."""
+class LoadTable:
+    """Rows by load; `date` is the column that names a row's load."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, log: CommitLog | None, name: str, schema: T.StructType, date: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.ledger_path = f"{self.root}/_loads"
-
-    def create_if_absent(self) -> "HistoryStore":
-        """Write an empty, typed table when the path holds none (idempotent)."""
-        empty = self.spark.createDataFrame([], STORED_HISTORY_SCHEMA)
-        empty.write.mode("append").partitionBy("load_date", "created_month").parquet(self.root)
-        return self
-
-    def read(self) -> DataFrame:
-        """All loads; columns: the 22 history columns then created_month."""
-        return (
-            self.spark.read.schema(STORED_HISTORY_SCHEMA)
-            .option("basePath", self.root)
-            .parquet(self.root)
-            .select(*STORED_HISTORY_SCHEMA.fieldNames())
-        )
+        self.log = log or CommitLog(spark, f"{self.root}/log")
+        self.name, self.schema, self.date = name, schema, date
+
+    def current(self, staged: Iterable[Entry] = ()) -> dict[dt.date, Entry]:
+        """Where each load is, as committed or else as in `staged`, whose entries need no commit yet."""
+        return {e.load_date: e for e in [*self.log.entries(self.name), *staged] if e.table == self.name}
+
+    def loads(self) -> list[dt.date]:
+        """Dates of all loads, ascending, also of those without rows; no table is read for it."""
+        return sorted(self.current())
+
+    def read(self, days: Iterable[dt.date] | None = None, staged: Iterable[Entry] = ()) -> DataFrame:
+        """All loads, or those of some days; only their folders are listed."""
+        entries = [e for d, e in self.current(staged).items() if days is None or d in set(days)]
+        parts = [self._files(x, [e for e in entries if e.layout == x]) for x in sorted({e.layout for e in entries})]
+        return reduce(DataFrame.unionByName, parts) if parts else self.spark.createDataFrame([], self.schema)
 
     def load(self, day: dt.date) -> DataFrame:
-        """One load, listing only that load's folder (not every file of the history)."""
-        return (
-            self.spark.read.schema(STORED_HISTORY_SCHEMA)
-            .option("basePath", self.root)
-            .parquet(self.load_path(day))
-            .select(*STORED_HISTORY_SCHEMA.fieldNames())
-        )
-
-    def load_path(self, day: dt.date) -> str:
-        return f"{self.root}/load_date={day.isoformat()}"
-
-    def loads(self) -> list:
-        """Load dates written, ascending, from the load ledger (one small row per write).
-
-        The ledger lives in `<root>/_loads`, a folder Spark's readers skip, so
-        listing loads never scans the history itself.
-        """
-        try:
-            ledger = self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_path)
-        except AnalysisException:
-            return []
-        return [r[0] for r in ledger.select("load_date").distinct().orderBy("load_date").collect()]
+        return self.read([day])
 
-    def _record(self, days) -> None:
-        rows = [(d,) for d in sorted(set(days))]
-        if rows:
-            self.spark.createDataFrame(rows, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(self.ledger_path)
+    def _files(self, layout: str, entries: list[Entry]) -> DataFrame:
+        # Versions and loads are folders, so those that aren't current are skipped before any file is opened.
+        stored = T.StructType([*self.schema.fields, T.StructField("version", T.StringType())])
+        rows = self.spark.read.schema(stored).option("basePath", self.root).parquet(*sorted({e.folder for e in entries}))
+        own = [f"{e.folder.rsplit('=', 1)[1]}/{e.load_date}" for e in entries]
+        return rows.where(F.concat_ws("/", "version", F.col(self.date).cast("string")).isin(own)).select(*self.schema.fieldNames())
 
-    def replace_load(self, rows: DataFrame, day: dt.date) -> None:
-        """Write `rows` as load `day`, replacing any earlier copy of that load only.
+    def write(self, rows: DataFrame, days: Iterable[dt.date], layout: str = BY_LOAD) -> list[Entry]:
+        """Write the rows of some loads to new files; they become current once the entries returned are committed."""
+        folder = new_folder(self.root)
+        rows.write.partitionBy(self.date, *(["created_month"] if layout == BY_MONTH else [])).parquet(folder)
+        return [Entry(self.name, folder, layout, d) for d in sorted(set(days))]
 
-        Rows are rebalanced by created_month first, as in `append_loads`, so a
-        month's rows are written by few tasks instead of every task writing a
-        small file into every month folder.
-        """
-        part = self.load_path(day)
-        data = with_created_month(rows.withColumn("load_date", F.lit(day)))
-        (
-            data.drop("load_date")
-            .hint("rebalance", "created_month")
-            .write.mode("overwrite")
-            .partitionBy("created_month")
-            .parquet(part)
-        )
-        self._record([day])
-
-    def append_loads(self, rows: DataFrame, days=None) -> None:
-        """Write rows of any number of new loads in one job, partitioned by load and month.
-
-        Written with dynamic partition overwrite: folders of the loads in
-        `rows` are replaced and all others kept, so repeating the write after a
-        failure (before the ledger recorded it) cannot duplicate rows.
-
-        Rows are rebalanced by (load_date, created_month) first so each task
-        writes few files per partition folder; the rebalance lets adaptive
-        execution split a hot month across tasks instead of one task taking it.
+
+def rejected_table(spark: SparkSession, root: str, log: CommitLog | None = None) -> LoadTable:
+    """Rejected raw rows by dump date, with their reasons."""
+    return LoadTable(spark, root, log, "quarantine", REJECTED_SCHEMA, "dump_date")
+
+
+class HistoryStore(LoadTable):
+    """The history table: 22 typed columns and the creation month."""
+
+    def __init__(self, spark: SparkSession, root: str, log: CommitLog | None = None):
+        super().__init__(spark, root, log, "history", STORED_HISTORY_SCHEMA, "load_date")
+
+    def _files(self, layout: str, entries: list[Entry]) -> DataFrame:
+        if layout != TAKEN_OVER:
+            return super()._files(layout, entries)
+        tables = {e.folder for e in entries}
+        parts = [self.spark.read.parquet(x).where(F.col("load_date").isin([e.load_date for e in entries if e.folder == x])) for x in sorted(tables)]
+        return with_created_month(reduce(DataFrame.unionByName, parts))
+
+    def write_months(self, rows: DataFrame, days: Iterable[dt.date]) -> list[Entry]:
+        """Write new loads with a folder for each month, to be committed.
+
+        Rows are rebalanced by load and month first, so each task writes few
+        files, and adaptive execution can split a hot month over several tasks.
         """
-        data = with_created_month(rows)
-        (
-            data.hint("rebalance", "load_date", "created_month")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("load_date", "created_month")
-            .parquet(self.root)
-        )
+        return self.write(with_created_month(rows).hint("rebalance", "load_date", "created_month"), days, BY_MONTH)
+
+    def replace_load(self, rows: DataFrame, day: dt.date) -> None:
+        """Make `rows` the load of `day`, whatever it held before; other loads stay."""
+        self.log.commit(self.write_months(rows.withColumn("load_date", F.lit(day)), [day]))
+
+    def append_loads(self, rows: DataFrame, days: Iterable[dt.date] | None = None) -> None:
+        """Write any number of loads in one job; those already there are replaced."""
         if days is None:
             days = [r[0] for r in rows.select("load_date").distinct().collect()]
-        self._record(days)
+        self.log.commit(self.write_months(rows, days))
+
+    def take_over(self, path: str) -> None:
+        """Make the loads of an existing Parquet history part of this one, without copying or changing its files.
 
+        A load that is replaced later leaves the rows there unused.
+        """
+        days = self.spark.read.parquet(path).select("load_date").distinct().collect()
+        self.log.commit([Entry(self.name, path, TAKEN_OVER, r[0]) for r in days])
+
+    def file_sizes(self) -> DataFrame:
+        """Number and bytes of each load's current files: load_date, files, bytes."""
+        entries = [e for e in self.current().values() if e.layout != TAKEN_OVER]
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+        if not entries:
+            return self.spark.createDataFrame([], "load_date date, files long, bytes long")
+        found = files.load(sorted({e.folder for e in entries})).select("path", "length")
+        key = F.regexp_extract("path", r"version=([^/]+/load_date=[^/]+)/", 1)
+        own = [f"{e.folder.rsplit('=', 1)[1]}/load_date={e.load_date}" for e in entries]
+        day = F.split_part(key, F.lit("="), F.lit(2)).cast("date").alias("load_date")
+        return found.where(key.isin(own)).groupBy(day).agg(F.count(F.lit(1)).alias("files"), F.sum("length").alias("bytes"))
+
+    def compact(self, target_bytes: int = FILE_BYTES) -> list[dt.date]:
+        """Rewrite loads that lie in more files than their size needs; returns their dates.
+
+        Each ends in at most as many files as its size before, divided by
+        `target_bytes` and rounded up. Rows stay as they are, repeats included.
+        """
+        needed = {r.load_date: -(-r.bytes // target_bytes) for r in self.file_sizes().collect() if r.files > -(-r.bytes // target_bytes)}
+        self._rewrite(needed, lambda rows: rows)
+        return sorted(needed)
+
+    def drop_repeats(self, target_bytes: int = FILE_BYTES) -> None:
+        """Keep each distinct row of each load once, in all loads or, if the run fails, in none."""
+        sizes = {r.load_date: -(-r.bytes // target_bytes) for r in self.file_sizes().collect()}
+        self._rewrite({d: sizes.get(d, 1) for d in self.loads()}, DataFrame.distinct)
+
+    def _rewrite(self, files: dict[dt.date, int], change: Callable[[DataFrame], DataFrame]) -> None:
+        """Write loads anew in at most so many files each.
+
+        A load's files take up its months in order. Where a month begins and
+        ends among them follows from the months' row counts, and a hash deals
+        the rows of a month over the files that it spans.
+        """
+        if not files:
+            return
+        rows = self.read(files)
+        months = rows.groupBy("load_date", "created_month").agg(F.count(F.lit(1)).alias("n"))
+        wanted = self.spark.createDataFrame(list(files.items()), "load_date date, files int")
+        share = F.expr("sum(n) over (partition by load_date order by created_month)"), F.expr("sum(n) over (partition by load_date)")
+        spans = months.join(wanted, "load_date").select("load_date", F.col("created_month").alias("month"), "files", (share[0] - F.col("n")).alias("before"), "n", share[1].alias("all"))
+        even = F.shiftrightunsigned(F.xxhash64("id", "title", "permalink", "score", "ups", "num_comments"), 11) * F.lit(2.0**-53)
+        part = F.floor((F.col("before") + even * F.col("n")) / F.col("all") * F.col("files"))
+        matched = (F.col("r.load_date") == F.col("s.load_date")) & F.col("r.created_month").eqNullSafe(F.col("s.month"))
+        dealt = change(rows).alias("r").join(spans.alias("s"), matched).select("r.*", part.alias("part"))
+        spread = dealt.repartition(sum(files.values()), "load_date", "part").sortWithinPartitions("load_date", "created_month").drop("part")
+        self.log.commit(self.write(spread, files))

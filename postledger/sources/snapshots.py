@@ -1,86 +1,59 @@
-"""Versioned year tables on plain Parquet: publish a whole new snapshot, then point to it.
-
-Layout: `<root>/v=NNNNNN/year=YYYY/part-*.parquet` holds snapshot versions and
-`<root>/manifest` is a small Parquet log with one row per (year, version,
-load_date) that was published. A year's current table is the highest version
-the manifest lists for it; a write that fails before its manifest row is
-appended leaves the previous snapshot current and readable. The manifest
-also tells an interrupted replay which loads are already applied.
+"""Versioned year tables on plain Parquet: write a whole new snapshot, then name it in the commit log.
+
+Each write makes `<root>/version=.../year=YYYY/part-*.parquet`. The log says for
+every snapshot and year which loads it added to the snapshot before it. A write
+that fails before its commit leaves the previous snapshot current and readable,
+and an interrupted replay finds there which loads are already applied.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postledger.schema import YEAR_SCHEMA
+from postledger.sources.commit_log import CommitLog, Entry, new_folder
 
-MANIFEST_SCHEMA = T.StructType(
-    [
-        T.StructField("year", T.IntegerType()),
-        T.StructField("version", T.IntegerType()),
-        T.StructField("load_date", T.DateType()),
-    ]
-)
 _TAGGED_SCHEMA = T.StructType(YEAR_SCHEMA.fields + [T.StructField("year", T.IntegerType())])
 
 
 class YearSnapshots:
     """Current-state year tables, each a chain of immutable snapshots."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, log: CommitLog | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.manifest_path = f"{self.root}/manifest"
-
-    def _version_path(self, version: int) -> str:
-        return f"{self.root}/v={version:06d}"
-
-    def manifest(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], MANIFEST_SCHEMA)
+        self.log = log or CommitLog(spark, f"{self.root}/log")
 
     def state(self, before: dt.date | None = None) -> dict:
-        """{year: (version, applied load dates)} from the manifest (metadata only).
+        """{year: (folder of its snapshot, applied load dates)} from the log alone.
 
-        Applying a load supersedes every version that held it or a later one,
-        so the versions that count always rest on each other in date order.
+        Applying a load supersedes every snapshot that added it or a later one,
+        so the snapshots that count always rest on each other in date order.
         With `before`, the state is that without this load and later ones.
         """
         chains: dict = {}
-        for r in sorted(self.manifest().collect(), key=lambda r: r.version):
-            kept = chains.get(r.year, [])
-            if r.load_date is not None:
-                kept = [x for x in kept if x.load_date is None or x.load_date < r.load_date]
-            chains[r.year] = [*kept, r]
+        for e in self.log.entries("years"):
+            kept = [x for x in chains.get(e.year, []) if not e.loads or not x.loads or max(x.loads) < min(e.loads)]
+            chains[e.year] = [*kept, e]
         out: dict = {}
-        for year, rows in chains.items():
-            kept = [r for r in rows if before is None or r.load_date is None or r.load_date < before]
+        for year, entries in chains.items():
+            kept = [e for e in entries if before is None or not e.loads or max(e.loads) < before]
             if kept:
-                out[year] = (kept[-1].version, {r.load_date for r in kept if r.load_date is not None})
+                out[year] = (kept[-1].folder, {d for e in kept for d in e.loads})
         return out
 
-    def next_version(self) -> int:
-        return (self.manifest().agg(F.max("version")).first()[0] or 0) + 1
-
     def read(self, year: int, state: dict | None = None) -> DataFrame:
         """The current table of `year` (empty when never published)."""
         state = self.state() if state is None else state
         if year not in state:
             return self.spark.createDataFrame([], YEAR_SCHEMA)
-        version = state[year][0]
-        return (
-            self.spark.read.schema(_TAGGED_SCHEMA)
-            .parquet(self._version_path(version))
-            .where(F.col("year") == year)
-            .select(*YEAR_SCHEMA.fieldNames())
-        )
+        rows = self.spark.read.schema(_TAGGED_SCHEMA).parquet(state[year][0])
+        return rows.where(F.col("year") == year).select(*YEAR_SCHEMA.fieldNames())
 
     def read_all(self, years, state: dict | None = None) -> DataFrame:
         """Current tables of `years` with a leading `year` column."""
@@ -91,31 +64,20 @@ class YearSnapshots:
             out = part if out is None else out.unionByName(part)
         return out
 
-    def write(self, tagged: DataFrame, version: int) -> None:
-        """Write a year-tagged frame as a snapshot, which no reader sees before it is registered."""
-        (
-            tagged.select(*YEAR_SCHEMA.fieldNames(), F.col("year").cast("int"))
-            .write.mode("overwrite")
-            .partitionBy("year")
-            .parquet(self._version_path(version))
-        )
-
-    def register(self, years, versions: list) -> None:
-        """Make snapshots current, given as (version, load date) in the order they rest on each other."""
-        rows = [(int(y), version, load_date) for version, load_date in versions for y in sorted(years)]
-        self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(self.manifest_path)
-
-    def publish(self, tagged: DataFrame, years, load_date: dt.date | None = None, state: dict | None = None) -> int:
-        """Write new snapshots of `years` from a year-tagged frame in one job, then register them.
-
-        With the current `state()`, the next version is taken from it and it
-        is updated in place, so a loop of publishes reads the manifest only once.
+    def write(self, tagged: DataFrame, years, loads: Iterable[dt.date] = ()) -> list[Entry]:
+        """Write a year-tagged frame as a snapshot that adds `loads`; it becomes current once the entries are committed."""
+        folder = new_folder(self.root)
+        tagged.select(*YEAR_SCHEMA.fieldNames(), F.col("year").cast("int")).write.partitionBy("year").parquet(folder)
+        return [Entry("years", folder, year=int(y), loads=tuple(sorted(loads))) for y in sorted(years)]
+
+    def publish(self, tagged: DataFrame, years, load_date: dt.date | None = None, state: dict | None = None) -> None:
+        """Write new snapshots of `years` from a year-tagged frame in one job and make them current.
+
+        A current `state()` is brought up to date in place, so a loop of
+        publishes reads it only once.
         """
-        version = self.next_version() if state is None else max([0, *(v for v, _ in state.values())]) + 1
-        self.write(tagged, version)
-        self.register(years, [(version, load_date)])
+        loads = set() if load_date is None else {load_date}
+        entries = self.write(tagged, years, loads)
+        self.log.commit(entries)
         if state is not None:
-            for y in years:
-                loads = state.get(int(y), (-1, set()))[1]
-                state[int(y)] = (version, loads | ({load_date} if load_date is not None else set()))
-        return version
+            state.update({e.year: (e.folder, state.get(e.year, ("", set()))[1] | loads) for e in entries})

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from postledger.operators import cleaning as C
 from postledger.operators import report as R
 from postledger.operators.quality import INPUT_MARK
-from postledger.plans.jobs import Warehouse, ingest_day, upsert_day
+from postledger.plans.jobs import Warehouse, ingest_day, upsert_day, write_days
 from postledger.schema import RAW_COLUMNS, RAW_SCHEMA
 
 #: Files that a micro-batch takes at most. A date's files may fall into several batches.
@@ -78,7 +78,6 @@ def stream_ingest(spark: SparkSession, landing: str, wh: Warehouse, checkpoint:
         for day in _dates(batch):
             ingest_day(wh, landed_day(spark, landing, day), day)
 
-    wh.history.create_if_absent()
     run_available(dump_stream(spark, landing, files_per_batch), handle, checkpoint)
 
 
@@ -88,17 +87,15 @@ def stream_upsert(spark: SparkSession, landing: str, wh: Warehouse, years, check
     A date that gets further files, arrives late or is repeated after a restart
     is applied anew, with the later ones after it, so the tables are always
     those that all landed dates give in order. With `report_path`, the flagship
-    report of each year is refreshed after every batch.
+    report of each year is refreshed after every date.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         for day in _dates(batch):
-            ingest_day(wh, landed_day(spark, landing, day), day)
-            upsert_day(wh, day, years)
-        if report_path is not None:
-            refresh_report(wh, years, report_path)
+            upsert_day(wh, day, years, write_days(wh, landed_day(spark, landing, day), [day]))
+            if report_path is not None:
+                refresh_report(wh, years, report_path)
 
-    wh.history.create_if_absent()
     run_available(dump_stream(spark, landing, files_per_batch), handle, checkpoint)
 
 

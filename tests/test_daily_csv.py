@@ -26,13 +26,13 @@ def test_second_day_builds_on_the_first(spark, workdir):
 
     first = run_csv_day(Warehouse(spark, f"{workdir}/tables"), exports, FIRST, [2013]).collect()
     assert [tuple(r) for r in first] == [(2013, "t5_y", 20), (2013, "t5_x", 10)]
-    load = Path(workdir, "tables", "history", f"load_date={FIRST}")
-    before = {p: p.stat().st_mtime_ns for p in load.rglob("*.parquet")}
+    files = lambda: {p: p.stat().st_mtime_ns for p in Path(workdir, "tables", "history").glob(f"*/load_date={FIRST}/*/*.parquet")}
+    before = files()
 
     wh = Warehouse(spark, f"{workdir}/tables")
     second = run_csv_day(wh, exports, SECOND, [2013]).collect()
     assert [tuple(r) for r in second] == [(2013, "t5_x", 30), (2013, "t5_y", 20), (2013, "t5_z", 5)]
-    assert before and {p: p.stat().st_mtime_ns for p in load.rglob("*.parquet")} == before
+    assert before and files() == before
     assert sorted((str(r.load_date), r.id) for r in wh.history.read().collect()) == [
         ("2021-01-01", "a"), ("2021-01-01", "b"), ("2021-01-02", "a"), ("2021-01-02", "d"),
     ]

@@ -62,7 +62,7 @@ def test_load_write_does_not_multiply_files_by_input_tasks(spark, sf001, workdir
     store = HistoryStore(spark, f"{workdir}/history")
     store.replace_load(rows, day)
     months = store.load(day).select("created_month").distinct().count()
-    files = glob.glob(f"{workdir}/history/load_date={day.isoformat()}/*/*.parquet")
+    files = glob.glob(f"{workdir}/history/*/load_date={day.isoformat()}/*/*.parquet")
     assert months <= len(files) <= months + 8
     assert store.load(day).count() == rows.count()
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from postledger.operators import cleaning as C
 from postledger.operators import quality as Q
-from postledger.plans.jobs import Warehouse, ingest_all, run_day
+from postledger.plans.jobs import Warehouse, ingest_all, ingest_day, run_day, write_days
 from postledger.sources.tables import dump_dates, read_dumps
 from postledger.streaming import dumps as S
 from helpers import raw_frame, raw_row
@@ -116,9 +116,12 @@ def test_rerun_of_an_earlier_day_keeps_later_days(spark, workdir):
     assert wh.years.state()[2013][1] == set(DAYS)
 
 
-def test_stopped_ingest_leaves_no_repeated_rejects(spark, workdir):
-    wh = Warehouse(spark, f"{workdir}/wh").create_tables(None, [])
-    dumps = raw_frame(spark, [*posts_of_two_days(), raw_row(DAYS[0], id="bad", score="12x")])
-    wh.quarantine(C.rejected_rows(C.parse_dumps(dumps)))  # as left by a run that stopped before it wrote history
-    ingest_all(wh, dumps)
-    assert wh.read_quarantine().count() == 1 and wh.history.read().count() == 16
+def test_corrected_dump_replaces_months_and_rejects_of_a_day(spark, workdir):
+    wh = Warehouse(spark, f"{workdir}/wh")
+    bad = [raw_row(DAYS[0], id="bad", score="12x"), raw_row(DAYS[0], id="old", created_utc="1200000000.0")]
+    write_days(wh, raw_frame(spark, [*posts_of_two_days(), *bad]), [DAYS[0]])  # as left by a run that stopped before its commit
+    assert not wh.history.loads() and wh.read_quarantine().count() == 0
+    ingest_all(wh, raw_frame(spark, [*posts_of_two_days(), *bad]))
+    assert wh.read_quarantine().count() == 1 and wh.history.read().count() == 17
+    ingest_day(wh, raw_frame(spark, posts_of_two_days()), DAYS[0])
+    assert wh.read_quarantine().count() == 0 and wh.history.read().count() == 16

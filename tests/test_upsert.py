@@ -118,7 +118,7 @@ def test_closed_form_replay_equals_date_by_date(spark, sf001, workdir):
     table = read_year_posts(spark, sf001)
     closed = U.union_years(U.replay_final({y: U.year_rows(table, y) for y in years}, rows, years))
     wh = Warehouse(spark, workdir)
-    seed_snapshots(spark, table, wh.years.root, years)
+    seed_snapshots(wh.years, table, years)
     replay(wh, rows, "load_date", dump_dates(read_dumps(spark, sf001)), years)
     stepwise = wh.years.read_all(years)
     assert sorted(map(tuple, closed.collect())) == sorted(map(tuple, stepwise.collect()))
@@ -144,7 +144,6 @@ def test_daily_run_rerun_is_idempotent(spark, workdir):
     ]
     dumps = raw_frame(spark, rows)
     wh = Warehouse(spark, workdir)
-    wh.history.create_if_absent()
     wh.years.publish(spark.createDataFrame([], YEAR_SCHEMA).withColumn("year", F.lit(2013)), [2013])
     first = sorted(map(tuple, run_day(wh, dumps, DAY1, [2013]).collect()))
     table1 = sorted(map(tuple, wh.years.read(2013).collect()))
