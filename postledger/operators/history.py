@@ -121,3 +121,25 @@ def moved_posts(rows: DataFrame) -> DataFrame:
     return per_id.where(
         (F.size("created_values") > 1) | (F.size("subreddit_ids") > 1) | (F.col("n_permalinks") > 1)
     )
+
+
+def community_directory(rows: DataFrame) -> DataFrame:
+    """Each community's name, as most of its posts carry it in their permalink (`/r/<name>/...`).
+
+    Posts are counted once however often they were loaded; ties go to the
+    smallest name. Posts are first reduced to one row each with its few names,
+    so a large community is spread by its posts until only counts are left.
+    """
+    name = F.nullif(F.regexp_extract("permalink", "^/r/([^/]+)/", 1), F.lit(""))
+    dates = [F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date")]
+    posts = rows.groupBy("subreddit_id", "id").agg(
+        F.collect_set(name).alias("names"), F.min("load_date").alias("first_date"), F.max("load_date").alias("last_date")
+    )
+    named = posts.select("subreddit_id", "first_date", "last_date", F.posexplode_outer("names").alias("nth", "name"))
+    names = named.groupBy("subreddit_id", "name").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.coalesce("nth", F.lit(0)) == 0).alias("posts"), *dates
+    )
+    best = F.min(F.when(F.col("name").isNotNull(), F.struct((-F.col("n")).alias("n"), "name")))
+    return names.groupBy("subreddit_id").agg(
+        best["name"].alias("name"), F.count("name").alias("n_names"), F.sum("posts").alias("n_posts"), *dates
+    )

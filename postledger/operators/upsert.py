@@ -15,6 +15,7 @@ shuffled.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -179,12 +180,6 @@ def change_feed(target: DataFrame, picks: DataFrame, year: int) -> DataFrame:
     )
 
 
-def upsert_years(targets: dict[int, DataFrame], batch: DataFrame) -> dict[int, DataFrame]:
-    """Upsert one load into several year tables, reading the load once for all years."""
-    picks = load_picks(batch, targets.keys())
-    return {y: upsert_year(t, picks, y) for y, t in targets.items()}
-
-
 def tag_year(df: DataFrame, year: int) -> DataFrame:
     return df.select(F.lit(year).cast("int").alias("year"), *df.columns)
 
@@ -198,8 +193,30 @@ def union_years(tables: dict[int, DataFrame]) -> DataFrame:
     return out
 
 
-def replay_final(targets: dict[int, DataFrame], rows: DataFrame, years) -> dict[int, DataFrame]:
-    """Year tables after applying every load in `rows` in load_date order, without a loop.
+def load_states(rows: DataFrame, years) -> DataFrame:
+    """What the loads in `rows` say about each id: its latest row, and the first one created in each year.
+
+    Columns: id, `__last` (load date and greatest row of the latest load) and
+    one `__first_<year>` per year (negated load date and greatest row of the
+    earliest load that holds a row of that year). All are maxima, so states of
+    parts of the loads merge into that of all (`merge_states`) in any order and
+    with any repeats.
+    """
+    aggs = [F.max(F.struct("load_date", *PICK_ORDER)).alias("__last")]
+    for y in years:
+        first = F.struct((-F.unix_date("load_date")).alias("__neg_day"), *PICK_ORDER)
+        aggs.append(F.max(F.when(in_year("created_utc", y), first)).alias(f"__first_{y}"))
+    return rows.groupBy("id").agg(*aggs)
+
+
+def merge_states(*states: DataFrame) -> DataFrame:
+    """One state per id out of those of several sets of loads."""
+    rows = reduce(DataFrame.unionByName, states)
+    return rows.groupBy("id").agg(*[F.max(c).alias(c) for c in rows.columns if c != "id"])
+
+
+def apply_states(target: DataFrame, states: DataFrame, year: int) -> DataFrame:
+    """The table of `year` after all loads behind `states`, with `counters_date`, the latest load that holds the id.
 
     Applying loads one by one has a closed form per id:
     * an id already in a year table ends with the counters of its greatest
@@ -207,36 +224,35 @@ def replay_final(targets: dict[int, DataFrame], rows: DataFrame, years) -> dict[
     * an id not in the table enters at the first load holding a row of it
       created in that year (its greatest such row) and then takes the
       counters of its latest load, if that load is later.
-    Both need only one aggregation per id over all loads (partial, so a hot
-    id is reduced per task) and one full outer join per year, instead of one
-    merge and one table rewrite per load.
     """
-    last = F.max(F.struct("load_date", *PICK_ORDER)).alias("__last")
-    aggs = [last]
-    for y in years:
-        first = F.struct((-F.unix_date("load_date")).alias("__neg_day"), *PICK_ORDER)
-        aggs.append(F.max(F.when(in_year("created_utc", y), first)).alias(f"__first_{y}"))
-    per_id = rows.groupBy("id").agg(*aggs)
-    out = {}
-    for y in years:
-        t = targets[y].select(*YEAR_COLUMNS, F.lit(True).alias("__in_target"))
-        j = t.join(per_id.select("id", "__last", f"__first_{y}"), "id", "full_outer")
-        in_t = F.col("__in_target").isNotNull()
-        first_y = F.col(f"__first_{y}")
-        later = F.col("__last.load_date") > F.date_from_unix_date(-first_y["__neg_day"])
+    t = target.select(*YEAR_COLUMNS, F.lit(True).alias("__in_target"))
+    j = t.join(states.select("id", "__last", f"__first_{year}"), "id", "full_outer")
+    in_t = F.col("__in_target").isNotNull()
+    first_y = F.col(f"__first_{year}")
+    later = F.col("__last.load_date") > F.date_from_unix_date(-first_y["__neg_day"])
 
-        def value(c: str) -> Column:
-            if c == "id":
-                return F.col("id")
-            if c in ("score", "ups", "downs"):
-                kept = F.when(F.col("__last").isNotNull(), F.col(f"__last.{c}")).otherwise(F.col(c))
-                new = F.when(later, F.col(f"__last.{c}")).otherwise(first_y[c])
-            else:
-                kept, new = F.col(c), first_y[c]
-            return F.when(in_t, kept).otherwise(new).alias(c)
+    def value(c: str) -> Column:
+        if c == "id":
+            return F.col("id")
+        if c in ("score", "ups", "downs"):
+            kept = F.when(F.col("__last").isNotNull(), F.col(f"__last.{c}")).otherwise(F.col(c))
+            new = F.when(later, F.col(f"__last.{c}")).otherwise(first_y[c])
+        else:
+            kept, new = F.col(c), first_y[c]
+        return F.when(in_t, kept).otherwise(new).alias(c)
 
-        out[y] = j.where(in_t | first_y.isNotNull()).select(*[value(c) for c in YEAR_COLUMNS])
-    return out
+    return j.where(in_t | first_y.isNotNull()).select(*[value(c) for c in YEAR_COLUMNS], F.col("__last.load_date").alias("counters_date"))
+
+
+def replay_final(targets: dict[int, DataFrame], rows: DataFrame, years) -> dict[int, DataFrame]:
+    """Year tables after applying every load in `rows` in load_date order, without a loop.
+
+    This needs one aggregation per id over all loads (partial, so a hot id is
+    reduced per task) and one full outer join per year, instead of one merge
+    and one table rewrite per load.
+    """
+    states = load_states(rows, years)
+    return {y: apply_states(targets[y], states, y).select(*YEAR_COLUMNS) for y in years}
 
 
 def upsert_years_tagged(tagged: DataFrame, picks: DataFrame, years) -> DataFrame:

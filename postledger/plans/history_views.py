@@ -27,11 +27,6 @@ def distinct_load_dates(spark: SparkSession, folder: str) -> DataFrame:
     return Q.load_row_counts(read_history(spark, folder)).orderBy("load_date")
 
 
-def dedupe_history(spark: SparkSession, folder: str) -> DataFrame:
-    """History without exact repeated rows (all 22 columns compared, NULL equal to NULL)."""
-    return read_history(spark, folder).distinct()
-
-
 def repeated_loads(spark: SparkSession, folder: str) -> DataFrame:
     """Per load: rows, distinct rows, repeats and the most copies of a row, exposing doubled loads."""
     return Q.repeated_loads(read_history(spark, folder))
@@ -62,6 +57,11 @@ def late_arrivals_per_load(spark: SparkSession, folder: str) -> DataFrame:
     return H.late_arrivals(H.first_seen(_all_loads(spark, folder)))
 
 
+def community_directory(spark: SparkSession, folder: str) -> DataFrame:
+    """A readable name for each community id, with its posts and first and last load."""
+    return H.community_directory(_all_loads(spark, folder))
+
+
 def moved_posts(spark: SparkSession, folder: str) -> DataFrame:
     """Posts whose creation time, community or permalink differ between dump rows."""
     return H.moved_posts(_clean(spark, folder))

@@ -25,7 +25,7 @@ from postledger.schema import DEFAULT_YEARS, RAW_COLUMNS
 from postledger.session import new_workspace
 from postledger.sources.commit_log import CommitLog, Entry
 from postledger.sources.csv_dumps import read_dump_csv
-from postledger.sources.history_store import HistoryStore, rejected_table
+from postledger.sources.history_store import HistoryStore, LoadTable, rejected_table
 from postledger.sources.jdbc import export_table, read_table
 from postledger.sources.snapshots import YearSnapshots
 from postledger.sources.tables import HISTORY, dump_dates, read_dumps, read_history, read_year_posts, table_path
@@ -43,6 +43,15 @@ FEED_SCHEMA = T.StructType(
         T.StructField("load_date", T.DateType()),
     ]
 )
+REPORT_SCHEMA = T.StructType(
+    [
+        T.StructField("run_date", T.DateType()),
+        T.StructField("year", T.IntegerType()),
+        T.StructField("rank", T.IntegerType()),
+        T.StructField("subreddit_id", T.StringType()),
+        T.StructField("score", T.IntegerType()),
+    ]
+)
 DEFAULT_RUN_DAY = dt.date(2021, 1, 18)
 
 
@@ -56,6 +65,7 @@ class Warehouse:
         self.history = HistoryStore(spark, f"{self.root}/history", self.log)
         self.rejected = rejected_table(spark, f"{self.root}/quarantine", self.log)
         self.years = YearSnapshots(spark, f"{self.root}/years", self.log)
+        self.reports = LoadTable(spark, f"{self.root}/reports", self.log, "reports", REPORT_SCHEMA, "run_date")
 
     def create_tables(self, year_posts: DataFrame | None, years) -> "Warehouse":
         """Fill the tables of years that do not exist yet from `year_posts`; a table without a commit is an empty one."""
@@ -169,6 +179,15 @@ def run_csv_day(wh: Warehouse, exports: str, day: dt.date, years) -> DataFrame:
     return run_day(wh, rows.select(F.lit(day).alias("dump_date"), *RAW_COLUMNS), day, years)
 
 
+def run_csv_days(wh: Warehouse, exports: str, days, years) -> DataFrame:
+    """`run_csv_day` for several days, each building on the last; the ranked reports after every run, by `run_date`."""
+    for day in days:
+        run_csv_day(wh, exports, day, years)
+        report = R.ranked_top_contested(wh.years.read_all(years)).select(F.lit(day).alias("run_date"), "*")
+        wh.log.commit(wh.reports.write(report.coalesce(1), [day]))
+    return wh.reports.read(days)
+
+
 def daily_run(spark: SparkSession, folder: str, day: dt.date = DEFAULT_RUN_DAY, years=(2013,)) -> DataFrame:
     """The daily entry point: create tables, ingest the day, upsert each year, report each year."""
     wh = Warehouse(spark, new_workspace(spark, "warehouse")).create_tables(read_year_posts(spark, folder), years)

@@ -504,3 +504,15 @@ SELECT d AS load_date, year, id, kind AS action, score, ups, downs,
        CASE WHEN kind = 'insert' THEN CAST(NULL AS INTEGER) ELSE ps END AS prev_score
 FROM seq
 WHERE kind = 'insert' OR (kind = 'update' AND (score <> ps OR ups <> pu OR downs <> pd))"""
+
+COMMUNITY_DIRECTORY = f"""WITH {CLEAN},
+loads AS (SELECT subreddit_id, id, permalink, load_date FROM post_history
+          UNION ALL SELECT subreddit_id, id, permalink, load_date FROM clean),
+named AS (SELECT *, nullif(regexp_extract(permalink, '^/r/([^/]+)/', 1), '') AS name FROM loads),
+votes AS (SELECT subreddit_id, name, count(DISTINCT id) AS n FROM named WHERE name IS NOT NULL GROUP BY 1, 2),
+best AS (SELECT subreddit_id, name FROM (
+  SELECT *, row_number() OVER (PARTITION BY subreddit_id ORDER BY n DESC, name) AS nth FROM votes) WHERE nth = 1)
+SELECT subreddit_id, any_value(best.name) AS name, count(DISTINCT named.name) AS n_names, count(DISTINCT id) AS n_posts,
+       min(load_date) AS first_date, max(load_date) AS last_date
+FROM named LEFT JOIN best USING (subreddit_id) GROUP BY subreddit_id"""
+COMPACTED_HISTORY = f"SELECT {_WITH_MONTH} FROM post_history"

@@ -3,7 +3,7 @@
 import duckdb
 import pytest
 
-from postledger.plans import cleaning, history_views, jobs, profiles, reports, sql, upserts
+from postledger.plans import cleaning, history_views, jobs, maintenance, profiles, reports, sql, upserts
 
 CASES = [
     (reports.top_contested_communities, sql.TOP_CONTESTED_2013, True),
@@ -12,7 +12,7 @@ CASES = [
     (reports.top_contested_all_years, sql.TOP_CONTESTED_ALL_YEARS, False),
     (reports.report_from_history, sql.TOP_CONTESTED_FROM_HISTORY_2013, True),
     (history_views.distinct_load_dates, sql.LOAD_ROW_COUNTS, True),
-    (history_views.dedupe_history, sql.DISTINCT_HISTORY, False),
+    (maintenance.dedupe_history, sql.DISTINCT_HISTORY, False),
     (history_views.repeated_loads, sql.REPEATED_LOADS, False),
     (history_views.latest_post_state, sql.LATEST_POST_STATE, False),
     (history_views.duplicate_ids_year_table, sql.DUPLICATE_IDS_PER_YEAR, False),
@@ -42,6 +42,7 @@ CASES = [
     (history_views.late_arrivals_per_load, sql.LATE_ARRIVALS_PER_LOAD, False),
     (history_views.vote_history_scd2, sql.VOTE_HISTORY_SCD2, False),
     (history_views.moved_posts, sql.MOVED_POSTS, False),
+    (history_views.community_directory, sql.COMMUNITY_DIRECTORY, False),
     (profiles.rejected_summary, sql.REJECTED_SUMMARY, False),
     (jobs.replayed_year_tables, sql.BACKFILL_DUMPS, False),
     (jobs.report_after_backfill, sql.REPORT_AFTER_BACKFILL, False),
