@@ -27,6 +27,7 @@ from postledger.sources.commit_log import CommitLog, Entry
 from postledger.sources.csv_dumps import read_dump_csv
 from postledger.sources.history_store import HistoryStore, LoadTable, rejected_table
 from postledger.sources.jdbc import export_table, read_table
+from postledger.sources.large_csv import read_large_csv
 from postledger.sources.snapshots import YearSnapshots
 from postledger.sources.tables import HISTORY, dump_dates, read_dumps, read_history, read_year_posts, table_path
 
@@ -167,6 +168,19 @@ def run_day(wh: Warehouse, dumps: DataFrame, day: dt.date, years) -> DataFrame:
     return report_years(wh, years)
 
 
+def ingest_file(wh: Warehouse, path: str, day: dt.date) -> DataFrame:
+    """Make one large CSV file the load of `day`; returns all its rows as text, with their lines and why any were refused.
+
+    Refused rows go to quarantine with both. Running it again for the same day
+    replaces the load.
+    """
+    raw = read_large_csv(wh.spark, path).withColumn("dump_date", F.lit(day))
+    parsed = C.parse_dumps(raw, carry=("line",))
+    rejected = parsed.where(F.size(C.REASONS) > 0).select("dump_date", *RAW_COLUMNS, C.REASONS, "line")
+    wh.log.commit(wh.rejected.write(rejected, [day]) + wh.history.write_months(C.accepted_rows(parsed), [day]))
+    return parsed.select("line", *RAW_COLUMNS, C.REASONS)
+
+
 def run_csv_day(wh: Warehouse, exports: str, day: dt.date, years) -> DataFrame:
     """One day of a lasting deployment, from its CSV export to the reports.
 

@@ -28,7 +28,7 @@ from postledger.sources.commit_log import CommitLog, Entry, new_folder
 
 BY_MONTH, BY_LOAD, TAKEN_OVER = "by month", "by load", "taken over"
 FILE_BYTES = 128 << 20
-REJECTED_SCHEMA = T.StructType([*RAW_SCHEMA.fields, T.StructField("reasons", T.ArrayType(T.StringType()))])
+REJECTED_SCHEMA = T.StructType([*RAW_SCHEMA.fields, T.StructField("reasons", T.ArrayType(T.StringType())), T.StructField("line", T.LongType())])
 
 
 def with_created_month(rows: DataFrame) -> DataFrame:
@@ -77,7 +77,7 @@ class LoadTable:
 
 
 def rejected_table(spark: SparkSession, root: str, log: CommitLog | None = None) -> LoadTable:
-    """Rejected raw rows by dump date, with their reasons."""
+    """Rejected raw rows by dump date, with their reasons and, if known, the lines of their file."""
     return LoadTable(spark, root, log, "quarantine", REJECTED_SCHEMA, "dump_date")
 
 

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,7 +26,8 @@ from postledger.operators import cleaning as C
 from postledger.operators import report as R
 from postledger.operators.quality import INPUT_MARK
 from postledger.plans.jobs import Warehouse, ingest_day, upsert_day, write_days
-from postledger.schema import RAW_COLUMNS, RAW_SCHEMA
+from postledger.schema import RAW_SCHEMA
+from postledger.sources.history_store import LoadTable
 
 #: Files that a micro-batch takes at most. A date's files may fall into several batches.
 FILES_PER_BATCH = 1000
@@ -104,24 +106,24 @@ def refresh_report(wh: Warehouse, years, path: str) -> None:
     R.ranked_top_contested(wh.years.read_all(years)).write.mode("overwrite").parquet(path)
 
 
-def stream_dedupe(spark: SparkSession, landing: str, out: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH) -> None:
-    """Drop raw rows repeated within a dump date, whose files may come in several batches.
+def distinct_rows(spark: SparkSession, root: str) -> LoadTable:
+    """The table that `stream_dedupe` keeps: distinct raw rows by dump date."""
+    return LoadTable(spark, root, None, "distinct rows", RAW_SCHEMA, "dump_date")
 
-    The dump date, as an event time with a watermark one day behind, is part of
-    the key, so a date's keys are kept until a later date has arrived.
+
+def stream_dedupe(spark: SparkSession, landing: str, rows: LoadTable, checkpoint: str, files_per_batch: int = FILES_PER_BATCH) -> None:
+    """Drop raw rows repeated within a dump date, whose files may come in several batches and after later dates.
+
+    A date that gets further files is written anew from all of them, so nothing
+    has to be remembered between batches and no row comes too late.
     """
-    stream = dump_stream(spark, landing, files_per_batch).withColumn("__event", F.col("dump_date").cast("timestamp"))
-    deduped = stream.withWatermark("__event", "1 day").dropDuplicates(["__event", "dump_date", *RAW_COLUMNS])
-    query = (
-        deduped.drop("__event")
-        .writeStream.format("parquet")
-        .option("path", out)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        days = _dates(batch)
+        landed = reduce(DataFrame.unionByName, [landed_day(spark, landing, d) for d in days])
+        rows.log.commit(rows.write(landed.distinct(), days))
+
+    run_available(dump_stream(spark, landing, files_per_batch), handle, checkpoint)
 
 
 def stream_community_counts(spark: SparkSession, landing: str, state: str, checkpoint: str) -> None:

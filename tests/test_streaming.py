@@ -48,9 +48,9 @@ def test_stream_dedupe_and_rejected_counts_match_batch(spark, data_dir, workdir)
     folder = f"{data_dir}/odd"
     dumps = read_dumps(spark, folder)
     land(dumps, f"{workdir}/landing", dump_dates(dumps))
-    S.stream_dedupe(spark, f"{workdir}/landing", f"{workdir}/dedupe", f"{workdir}/ck1")
-    deduped = spark.read.parquet(f"{workdir}/dedupe").select(*dumps.columns)
-    assert rows_of(deduped) == rows_of(dumps.distinct())
+    deduped = S.distinct_rows(spark, f"{workdir}/dedupe")
+    S.stream_dedupe(spark, f"{workdir}/landing", deduped, f"{workdir}/ck1")
+    assert rows_of(deduped.read()) == rows_of(dumps.distinct())
     S.stream_rejected(spark, f"{workdir}/landing", f"{workdir}/rej", f"{workdir}/ck2")
     assert rows_of(S.rejected_counts(spark, f"{workdir}/rej")) == rows_of(Q.rejected_summary(C.parse_dumps(dumps)))
 
@@ -99,10 +99,12 @@ def test_dates_that_arrive_in_several_files_are_whole_after_a_restart(spark, wor
 
 
 def test_dedupe_keeps_rows_of_a_date_from_all_its_files(spark, workdir):
-    rows, landing = posts_of_two_days()[:8] * 2, f"{workdir}/landing"
-    land_in_parts(spark, rows, landing, range(4))
-    S.stream_dedupe(spark, landing, f"{workdir}/out", f"{workdir}/ck", files_per_batch=1)
-    assert spark.read.parquet(f"{workdir}/out").count() == 8
+    rows, landing, out = posts_of_two_days() * 2, f"{workdir}/landing", S.distinct_rows(spark, f"{workdir}/out")
+    # The first day's last files come after those of the second.
+    for own, parts in ((rows[:8], (0, 1)), (rows[8:16] * 2, range(4)), (rows[:8] * 2, (2, 3))):
+        land_in_parts(spark, own, landing, parts)
+        S.stream_dedupe(spark, landing, out, f"{workdir}/ck", files_per_batch=1)
+    assert rows_of(out.read()) == rows_of(raw_frame(spark, posts_of_two_days()))
 
 
 def test_rerun_of_an_earlier_day_keeps_later_days(spark, workdir):
