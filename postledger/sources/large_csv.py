@@ -119,5 +119,6 @@ def read_large_csv(spark: SparkSession, path: str) -> DataFrame:
         raise DumpHeaderError(f"{path}: columns differ from the export's: {names}")
     schema = T.StructType([T.StructField(c, T.StringType()) for c in names]).toDDL()
     fields = F.from_csv("record", schema, {k: v for k, v in READ_OPTIONS.items() if k != "header"})
-    data = whole.where("line > 1 and record != ''").select("line", fields.alias("f"))
-    return data.select("line", *[F.nullif(F.col(f"f.{c}"), F.lit("")).alias(c) for c in RAW_COLUMNS])
+    # As a generator, parsing runs once a record, however often later steps use its fields.
+    data = whole.where("line > 1 and record != ''").select("line", F.inline(F.array(fields)))
+    return data.select("line", *[F.nullif(F.col(c), F.lit("")).alias(c) for c in RAW_COLUMNS])
