@@ -8,7 +8,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postledger.llm.running_totals import uniform_key
@@ -16,9 +16,7 @@ from postledger.llm.staging import stage
 from postledger.llm.words import slices
 
 #: Labelled texts that a model is fitted on, about, for each language; all where there are fewer.
-FIT_TEXTS = 30_000
-#: The most frequent words that it knows of each language, about, and as many n-grams of each length.
-VOCABULARY = 200_000
+FIT_TEXTS = 4_000
 LONGEST_GRAM = 5
 #: Added to each count; so small that one labelled text tells a small language from large ones.
 SMOOTHING = 0.01
@@ -71,7 +69,10 @@ class LanguageModel:
         return 0, []
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        """The likeliest language and its posterior probability; `und` and 0 for a text without letters or with none that is known."""
+        """The likeliest language and its posterior probability; `und` and 0 for a text without letters.
+
+        A text of which nothing is known gets the most frequent language and 0.
+        """
         words = [w for w in LETTERS.findall((text or "").lower()) if any(map(str.isalpha, w))]
         found = np.fromiter(map(self.rows.get, words, iter(lambda: -1, 0)), np.int64, len(words))
         rows, kinds = [found[found >= 0]], np.zeros(LONGEST_GRAM + 1)
@@ -83,8 +84,10 @@ class LanguageModel:
                 kinds[size] += 1
                 rows.append(np.array(known))
                 weights.append(np.full(len(known), 1 / len(known)))
-        if not kinds.any():
+        if not words or not self.languages:
             return UNKNOWN, 0.0
+        if not kinds.any():
+            return self.languages[int(self.prior.argmax())], 0.0
         rows, weights = np.concatenate(rows), np.concatenate(weights)
         begin, many = self.starts[rows], self.starts[rows + 1] - self.starts[rows]
         at = np.arange(many.sum()) + np.repeat(begin - np.cumsum(many) + many, many)
@@ -113,14 +116,13 @@ def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch(columns, ["language", "size", "key", "n"])
 
 
-def fit_language_model(labelled: DataFrame, text: str = "text", language: str = "lang", fit_texts: int = FIT_TEXTS, vocabulary: int = VOCABULARY) -> LanguageModel:
+def fit_language_model(labelled: DataFrame, text: str = "text", language: str = "lang", fit_texts: int = FIT_TEXTS) -> LanguageModel:
     """Learn from rows with a text and a language; others count for nothing.
 
     About `fit_texts` of each language, picked by a hash of the text, give the
-    counts of words and of their n-grams. The about `vocabulary` most frequent
-    words of each language and as many n-grams of each length make the model;
-    where there are fewer, all do. So a language's part doesn't depend on how
-    large the others are, and the model grows only with their number.
+    counts of words and of their n-grams, all of which make the model. So a
+    language's part doesn't depend on how large the others are, and the model
+    grows only with their number.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(language).alias("language")).where("text is not null and language is not null")
     texts = stage(rows.groupBy("language").agg(F.count(F.lit(1)).alias("texts")), "languages")
@@ -131,24 +133,17 @@ def fit_language_model(labelled: DataFrame, text: str = "text", language: str =
     )
     split = words.mapInArrow(count_grams, "language string, size int, key string, n long").groupBy("language", "size", "key").agg(F.sum("n").alias("n"))
     counts = stage(words.select("language", F.lit(0).alias("size"), F.col("word").alias("key"), "n").unionByName(split), "counts")
-    # How many keys have each count tells where a language's list ends; among equals there a hash decides.
-    above = Window.partitionBy("language", "size").orderBy(F.desc("n")).rowsBetween(Window.unboundedPreceding, -1)
-    levels = stage(
-        counts.groupBy("language", "size", "n").agg(F.count(F.lit(1)).alias("keys")).withColumn("above", F.coalesce(F.sum("keys").over(above), F.lit(0))), "levels"
-    )
-    totals = {(r["language"], r["size"]): r["total"] for r in levels.groupBy("language", "size").agg(F.sum(F.col("n") * F.col("keys")).alias("total")).collect()}
-    listed = counts.join(F.broadcast(levels.where(F.col("above") < vocabulary)), ["language", "size", "n"]).where(uniform_key("key") * F.col("keys") < vocabulary - F.col("above"))
-    # What one language lists comes with its counts in all.
-    kept = counts.join(listed.select("size", "key"), ["size", "key"], "left_semi")
-    return LanguageModel({r["language"]: r["texts"] for r in texts.collect()}, totals, kept.select("language", "size", "key", "n").toArrow())
+    totals = {(r["language"], r["size"]): r["total"] for r in counts.groupBy("language", "size").agg(F.sum("n").alias("total")).collect()}
+    return LanguageModel({r["language"]: r["texts"] for r in texts.collect()}, totals, counts.select("language", "size", "key", "n").toArrow())
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """All rows and columns of `docs`, with `lang_pred` and `score` (0 to 1) from the whole text.
 
-    A text that is null, has no letter or has only letters that the model does
-    not know gets `und` and 0, as every text does from a model fitted on
-    nothing. Columns with these names are replaced.
+    A text that is null or has no letter gets `und` and 0, as every text does
+    from a model fitted on nothing. One of which the model knows no character
+    gets its most frequent language, with a score of 0. Columns with these
+    names are replaced.
     """
     docs = docs.drop("lang_pred", "score")
     sent = docs.sparkSession.sparkContext.broadcast(model)

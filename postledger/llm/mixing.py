@@ -9,7 +9,6 @@ from postledger.llm.running_totals import running_total, uniform_key
 from postledger.llm.staging import stage
 
 WEIGHTS = (5, 2, 1)
-SPACE = r"[\x20\x09-\x0D]+"
 
 
 def n_words(text: str) -> Column:
@@ -72,16 +71,13 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: fl
 def mixed_documents(docs: DataFrame, id: str = "doc_id", text: str = "text", source: str = "source", **mix) -> DataFrame:
     """The mix itself: each document as often as it is taken, with all columns of `docs`.
 
-    Takes the arguments of `mix_sources`. A document taken in part comes with
-    its first words only, joined by single spaces. One without words is never
-    taken.
+    Takes the arguments of `mix_sources`. Texts stay whole: the one document of
+    a source that is taken in part comes once more if that part is at least
+    half of it. One without words is never taken.
     """
     taken = mix_sources(docs, id=id, text=text, source=source, **mix).where("taken > 0").select(
         F.col("doc_id").alias("__id"), F.col("check").alias("__check"), "size", "taken"
     ).dropDuplicates(["__id", "__check"]).select("__id", "__check", F.struct("size", "taken").alias("__mix"))
-    size, left = F.col("__mix.size"), F.col("__left")
-    lefts = F.transform(F.sequence(F.lit(0).cast("long"), F.floor((F.col("__mix.taken") - 1) / size)), lambda i: F.col("__mix.taken") - i * size)
-    words = F.filter(F.split(F.col(f"`{text}`"), SPACE), lambda w: w != "")
-    cut = F.when(left >= size, F.col(f"`{text}`")).otherwise(F.array_join(F.slice(words, F.lit(1), left.cast("int")), " "))
+    copies = F.floor(F.col("__mix.taken") / F.col("__mix.size") + 0.5).cast("int")
     joined = docs.join(taken, docs[id].eqNullSafe(F.col("__id")) & (F.xxhash64(docs[text]) == F.col("__check")))
-    return joined.withColumn("__left", F.explode(lefts)).withColumn(text, cut).select(*[F.col(f"`{c}`") for c in docs.columns])
+    return joined.withColumn("__copy", F.explode(F.array_repeat(F.lit(0), copies))).select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -10,7 +10,6 @@ by piece, and the pieces of each class then take their places by rank.
 
 from __future__ import annotations
 
-import re
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
@@ -23,62 +22,111 @@ from pyspark.sql import functions as F
 from postledger.llm.running_totals import running_total, uniform_key
 from postledger.llm.staging import stage
 from postledger.llm.vocabularies import Vocabulary
-from postledger.llm.words import slices
+from postledger.llm.words import hash_ranges, slices
 
 SEQUENCE, END_ID = 2048, 1
 #: Lengths of so many tokens make one class; a piece wastes at most one token less.
 GRAIN = 16
-#: Words that a worker remembers the ids of, and the longest such word.
-REMEMBERED, LONGEST = 400_000, 40
-BREAK, DOUBLE = re.compile(r" (?=\S)"), re.compile(r" (?!\S)")
+#: Bytes that may follow a space at which a text is cut into parts: no white space, nor the first byte of any beyond ASCII.
+VISIBLE = ~np.isin(np.arange(256), [*range(0x21), 0x7F, 0xC2, 0xE1, 0xE2, 0xE3])
 
 
-class WordEncoder:
-    """Ids of texts from a byte-level tokenizer, encoding each word once.
+#: Ids that a worker remembers the words of, at most, when it goes on to the next slice of texts.
+REMEMBERED = 6_000_000
+
+
+class TextEncoder:
+    """Ids of texts from a byte-level tokenizer, encoding each word once as long as it is remembered.
 
     Byte-level pre-tokenizing always starts a new part at a space before a
-    visible character, so the ids of a text are those of its words, each with
-    its space, one after the other.
+    visible character, so the ids of a text are those of its parts, each with
+    its space, one after the other. New parts are encoded in a row; where one
+    begins shows in the ids, as only its first token begins with a space.
     """
 
     def __init__(self, vocabulary: Vocabulary):
         self.tokenizer = vocabulary.load()
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Each text's ids as little-endian unsigned 32-bit integers."""
-        split = [(BREAK.split(x) if DOUBLE.search(x) else x.split(" ")) for x in texts]
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = list({w for words in split for w in words[1:]}.difference(self.known))
-        ids = self.tokenizer.encode_batch([" " + w for w in new] + [words[0] for words in split], add_special_tokens=False)
-        ids = [np.array(x.ids, "<u4").tobytes() for x in ids]
-        found = dict(zip(new, ids))
-        get = self.known | found if len(new) > len(self.known) else self.known
-        if get is self.known:
-            self.known.update(found)
-        out = [first + b"".join(map(get.__getitem__, words[1:])) for first, words in zip(ids[len(new) :], split)]
-        self.known = {w: x for w, x in get.items() if len(w) <= LONGEST} if get is not self.known else self.known
-        return out
+        tokens = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.spaced = np.zeros(max(tokens.values()) + 1, bool)
+        # Byte-level vocabularies spell a space as this letter.
+        self.spaced[[i for token, i in tokens.items() if token.startswith("\u0120")]] = True
+        self.forget()
+
+    def forget(self) -> None:
+        """Known parts by hash, in order, and the range of `ids` that each has."""
+        self.hashes, self.ids = np.zeros(0, np.uint64), np.zeros(0, "<u4")
+        self.begin = self.end = np.zeros(0, np.int64)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the texts in a row, and where each text's begin, with the end of the last."""
+        at = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
+        if at[-1] == at[0]:
+            return self.ids[:0], np.zeros(len(at), np.int64)
+        data = np.frombuffer(texts.buffers()[2], np.uint8)[at[0] : at[-1]]
+        at = at - at[0]
+        inner = np.ones(len(data) + 1, bool)
+        inner[at] = False
+        spaces = np.flatnonzero((data[:-1] == 0x20) & VISIBLE[data[1:]] & inner[:-2] & inner[1:-1])
+        starts = np.sort(np.concatenate([at[:-1][np.diff(at) > 0], spaces]))
+        ends = np.r_[starts[1:], len(data)]
+        hashes, first, which = np.unique(hash_ranges(data, starts, ends), return_index=True, return_inverse=True)
+        if len(self.ids) > REMEMBERED:
+            self.forget()
+        place = np.searchsorted(self.hashes, hashes)
+        new = np.ones(len(hashes), bool)
+        inside = place < len(self.hashes)
+        new[inside] = self.hashes[place[inside]] != hashes[inside]
+        self.learn(hashes[new], place[new], data, starts[first[new]], ends[first[new]])
+        own = np.searchsorted(self.hashes, hashes)[which]
+        begin, end = self.begin[own], self.end[own]
+        return gather(self.ids, begin, end), np.r_[0, np.cumsum(end - begin)][np.searchsorted(starts, at)]
+
+    def learn(self, hashes: np.ndarray, place: np.ndarray, data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> None:
+        """Encode parts of `data` and remember them; `place` is where their hashes belong among those known."""
+        # Parts with one space, at their start, are encoded together; others, such as most texts' beginnings, one by one.
+        spaces = np.r_[0, np.cumsum(data == 0x20)]
+        plain = (data[begin] == 0x20) & (spaces[end] - spaces[begin] == 1) & VISIBLE[data[np.minimum(begin + 1, len(data) - 1)]] & (end - begin > 1)
+        groups = np.array_split(np.flatnonzero(plain), plain.sum() // 30 + 1)
+        together = np.concatenate(self._encode([gather(data, begin[x], end[x]) for x in groups]))
+        alone = self._encode([data[a:b] for a, b in zip(begin[~plain], end[~plain])])
+        order = np.r_[np.flatnonzero(plain), np.flatnonzero(~plain)]
+        sizes = np.r_[np.diff(np.r_[np.flatnonzero(self.spaced[together]), len(together)])[: plain.sum()], [len(x) for x in alone]].astype(np.int64)
+        upto = np.zeros(len(hashes), np.int64)
+        upto[order] = len(self.ids) + np.cumsum(sizes)
+        many = np.zeros(len(hashes), np.int64)
+        many[order] = sizes
+        self.ids = np.concatenate([self.ids, together, *alone])
+        self.hashes = np.insert(self.hashes, place, hashes)
+        self.begin, self.end = np.insert(self.begin, place, upto - many), np.insert(self.end, place, upto)
+
+    def _encode(self, parts: list[np.ndarray]) -> list[np.ndarray]:
+        return [np.array(x.ids, "<u4") for x in self.tokenizer.encode_batch([x.tobytes().decode() for x in parts], add_special_tokens=False)]
+
+
+def gather(values: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The values of several ranges, one after the other."""
+    many = end - begin
+    return values[np.arange(many.sum()) + np.repeat(begin - np.cumsum(many) + many, many)]
 
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
-_encoders: dict[str, WordEncoder] = {}
+_encoders: dict[str, TextEncoder] = {}
 
 
 def cut_documents(docs: DataFrame, vocabulary: Vocabulary, sequence: int, keep_ids: bool) -> DataFrame:
     """The pieces of each document: its ids and an end id, cut at every full sequence."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoders.setdefault(vocabulary.version, WordEncoder(vocabulary))
-        end = np.array([END_ID], "<u4").tobytes()
+        if vocabulary.version not in _encoders:
+            _encoders[vocabulary.version] = TextEncoder(vocabulary)
         for part in slices(batches, "text"):
+            ids, at = _encoders[vocabulary.version].encode(part.column("text"))
             rows = []
-            for doc, ids in zip(part.column("doc_id").to_pylist(), encoder.encode(part.column("text").to_pylist())):
-                ids += end
-                for at in range(0, len(ids), 4 * sequence):
-                    piece = ids[at : at + 4 * sequence]
-                    rows.append((doc, at // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4, piece))
+            for doc, a, b in zip(part.column("doc_id").to_pylist(), at[:-1], at[1:]):
+                own = np.append(ids[a:b], np.uint32(END_ID)).astype("<u4").tobytes()
+                for begin in range(0, len(own), 4 * sequence):
+                    piece = own[begin : begin + 4 * sequence]
+                    rows.append((doc, begin // 4, len(piece) // 4, zlib.crc32(piece), len(own) // 4, piece if keep_ids else None))
             columns = [pa.array(x, pa.int64()) for x in list(zip(*rows))[:5]]
             names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
             yield pa.record_batch([*columns, pa.array([r[5] for r in rows], pa.binary())] if keep_ids else columns, names + ["ids"] * keep_ids)

@@ -69,6 +69,17 @@ class Words:
         return mix(total[room[: n - size + 1]]), room
 
 
+def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of ranges of bytes."""
+    up, down = _powers(max(22, (len(data)).bit_length()))
+    # In place: these arrays are eight times as large as the texts.
+    sums = np.zeros(len(data) + 1, np.uint64)
+    sums[1:] = BYTE_CODES[data]
+    sums[1:] *= up[: len(data)]
+    np.cumsum(sums, out=sums)
+    return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+
+
 def read_words(texts: pa.Array, lower: bool = False) -> Words:
     """The words of an Arrow string array; null counts as an empty text. `lower` lower-cases A-Z first."""
     texts = pc.fill_null(texts, "")
@@ -87,14 +98,7 @@ def read_words(texts: pa.Array, lower: bool = False) -> Words:
     after = np.r_[inside[1:], False]
     after[at[1:][at[1:] > 0] - 1] = False
     starts, ends = np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after) + 1
-    up, down = _powers(max(22, (len(data)).bit_length()))
-    # In place: these arrays are eight times as large as the texts.
-    sums = np.zeros(len(data) + 1, np.uint64)
-    sums[1:] = BYTE_CODES[data]
-    sums[1:] *= up[: len(data)]
-    np.cumsum(sums, out=sums)
-    hashes = mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
-    return Words(data, at, starts, ends, hashes, np.searchsorted(starts, at))
+    return Words(data, at, starts, ends, hash_ranges(data, starts, ends), np.searchsorted(starts, at))
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

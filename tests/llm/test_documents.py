@@ -147,7 +147,9 @@ def test_mix_reaches_each_target_exactly(documents):
     assert sorted(mix_sources(docs.drop("size").repartition(3)).collect(), key=str) == sorted(found, key=str)
     mixed = mixed_documents(docs)
     assert mixed.columns == docs.columns
-    assert sum(len(WORD.findall(r.text)) for r in mixed.collect()) == sum(taken.values())
+    copies = {r.doc_id: int(r.taken / r.size + 0.5) for r in found if r.size}
+    texts = {r[0]: r[1] for r in rows}
+    assert sorted((r.doc_id, r.text) for r in mixed.collect()) == sorted((i, texts[i]) for i, n in copies.items() for _ in range(n))
 
 
 @pytest.fixture(scope="module")
@@ -222,7 +224,7 @@ def test_language_model_knows_held_out_texts_and_unseen_words(spark):
     text = lambda lang: " ".join(rng.choice(stems[lang]) + rng.choice(["", "s", "n"]) for _ in range(12))
     rows = [(i, text(x), x) for i, x in enumerate(["aa", "bb"] * 40)]
     model = fit_language_model(spark.createDataFrame([*rows, (900, None, "aa"), (901, "x", None)], "doc_id long, text string, lang string"))
-    asked = [(i, text(x), x) for i, x in enumerate(["aa", "bb"] * 20)] + [(90, "katokete", "aa"), (91, "LUMBLUM", "bb"), (92, None, "und"), (93, "12 !", "und"), (94, "", "und")]
+    asked = [(i, text(x), x) for i, x in enumerate(["aa", "bb"] * 20)] + [(90, "katokete", "aa"), (91, "LUMBLUM", "bb"), (92, None, "und"), (93, "12 !", "und"), (94, "", "und"), (95, "日本語", "aa")]
     found = identify_language(spark.createDataFrame(asked, "doc_id long, text string, score string"), model).collect()
     assert {r.doc_id: r.lang_pred for r in found} == {r[0]: r[2] for r in asked}
     assert all(0 <= r.score <= 1 for r in found)
@@ -232,10 +234,10 @@ def test_small_languages_keep_their_words_beside_large_ones(spark):
     # Made-up words: a large language with many, and two small ones, one of them in phrases without spaces.
     large = [(i, " ".join(f"{a}{b}{c}" for a in "abcde" for b in "fghij" for c in "klmno"), "aa") for i in range(300)]
     small = [(900, "юла яма", "yy"), (901, "日本語文章", "zz")]
-    model = fit_language_model(spark.createDataFrame(large + small, "doc_id long, text string, lang string"), vocabulary=100)
+    model = fit_language_model(spark.createDataFrame(large + small, "doc_id long, text string, lang string"))
     assert [model.predict(x)[0] for x in ("юла", "ямы", "日本語文章", "文語", "afk bgl")] == ["yy", "yy", "zz", "zz", "aa"]
     assert {"юла", "яма", "日本語文章"} <= set(model.rows)
-    assert 50 < sum(x[0] != "\0" for x in model.rows) - 3 < 125
+    assert sum(x[0] != "\0" for x in model.rows) == 125 + 3
 
 
 def test_languages_with_few_texts_are_fitted_on_all_of_them(spark):
@@ -249,7 +251,7 @@ def test_only_certain_evidence_drops_a_document_for_its_language(spark):
     unlabelled = [(1, "some words", None), (2, "日本", None), (3, "12 !", None), (4, None, None)]
     assert kept(unlabelled) == kept(unlabelled, ("aa",)) == [1, 2]
     labelled = [(10 * i + j, f"{x}{x} {x}o{x} {x}" * 5, x * 2) for i in range(1, 6) for j, x in enumerate("abc")]
-    assert kept(labelled + unlabelled) == sorted([r[0] for r in labelled] + [1, 2])
+    assert kept(labelled + unlabelled, None) == sorted([r[0] for r in labelled] + [1, 2])
     assert kept([*labelled, (2, "日本", None)], ("aa", "bb")) == sorted([r[0] for r in labelled if r[2] != "cc"] + [2])
 
 
