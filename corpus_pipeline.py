@@ -22,7 +22,7 @@ from postledger.llm.vocabularies import Vocabulary
 from postledger.sources.tables import read_table
 
 #: Languages whose documents stay; None for all.
-WANTED_LANGUAGES: tuple[str, ...] | None = None
+WANTED_LANGUAGES: tuple[str, ...] | None = ("de", "en", "es", "fr")
 #: A document goes if it is in another language with at least this probability.
 CERTAIN = 0.95
 
