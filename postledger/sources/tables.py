@@ -54,11 +54,3 @@ def with_year(df: DataFrame) -> DataFrame:
 def dump_dates(dumps: DataFrame) -> list:
     """Received dump dates, ascending (one small row per date reaches the driver)."""
     return [r[0] for r in dumps.select("dump_date").distinct().orderBy("dump_date").collect()]
-
-
-def load_dates(history: DataFrame) -> list:
-    return [r[0] for r in history.select("load_date").distinct().orderBy("load_date").collect()]
-
-
-def rows_of_date(df: DataFrame, column: str, day) -> DataFrame:
-    return df.where(F.col(column) == F.lit(day))
