@@ -197,3 +197,8 @@ def abs_int(c: str) -> Column:
 def wrap_signed(c: str, bits: int) -> Column:
     """Wrap an integer to a signed width the way a fixed-width store overflows."""
     return F.expr(wrap_signed_sql(q(c), bits))
+
+
+def link_id(permalink: str = "permalink") -> Column:
+    """The id in a post's own link (`/r/<community>/comments/<id>/...`), NULL if it holds none."""
+    return F.nullif(F.regexp_extract(permalink, "/comments/([^/]*)/", 1), F.lit(""))

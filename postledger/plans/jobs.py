@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postledger.operators import cleaning as C
+from postledger.operators import erasure as E
 from postledger.operators import report as R
 from postledger.operators import upsert as U
 from postledger.plans.upserts import seed_snapshots
 from postledger.schema import DEFAULT_YEARS, RAW_COLUMNS
 from postledger.session import new_workspace
-from postledger.sources.commit_log import CommitLog, Entry
+from postledger.sources.commit_log import CommitLog, Entry, remove_own
 from postledger.sources.csv_dumps import read_dump_csv
 from postledger.sources.history_store import HistoryStore, LoadTable, rejected_table
 from postledger.sources.jdbc import export_table, read_table
@@ -54,6 +55,10 @@ REPORT_SCHEMA = T.StructType(
     ]
 )
 DEFAULT_RUN_DAY = dt.date(2021, 1, 18)
+REQUEST_SCHEMA = T.StructType([T.StructField("id", T.StringType()), T.StructField("requested", T.DateType())])
+ERASED_SCHEMA = T.StructType(
+    [T.StructField("id", T.StringType()), T.StructField("source", T.StringType()), T.StructField("n_rows", T.LongType()), T.StructField("requested", T.DateType())]
+)
 
 
 class Warehouse:
@@ -67,6 +72,8 @@ class Warehouse:
         self.rejected = rejected_table(spark, f"{self.root}/quarantine", self.log)
         self.years = YearSnapshots(spark, f"{self.root}/years", self.log)
         self.reports = LoadTable(spark, f"{self.root}/reports", self.log, "reports", REPORT_SCHEMA, "run_date")
+        self.requests = LoadTable(spark, f"{self.root}/requests", self.log, "requests", REQUEST_SCHEMA, "requested")
+        self.erased = LoadTable(spark, f"{self.root}/erased", self.log, "erased", ERASED_SCHEMA, "requested")
 
     def create_tables(self, year_posts: DataFrame | None, years) -> "Warehouse":
         """Fill the tables of years that do not exist yet from `year_posts`; a table without a commit is an empty one."""
@@ -79,6 +86,18 @@ class Warehouse:
     def read_quarantine(self) -> DataFrame:
         return self.rejected.read()
 
+    def without_erased(self, rows: DataFrame) -> DataFrame:
+        """Rows of posts that nobody has asked to erase."""
+        return E.other_posts(rows, self.requests.read().select("id")) if self.requests.loads() else rows
+
+    def remove_unused(self) -> list[str]:
+        """Remove replaced files that this process wrote; returns the paths of all others, for the deployment to remove.
+
+        No job may be reading the tables as they were before.
+        """
+        tables = (self.history, self.rejected, self.years, self.reports, self.requests, self.erased)
+        return remove_own(self.spark, [path for table in tables for path in table.unused()])
+
 
 def write_days(wh: Warehouse, dumps: DataFrame, days: list) -> list[Entry]:
     """Validate the dumps of some days and write their accepted and rejected rows, to be committed together.
@@ -87,7 +106,8 @@ def write_days(wh: Warehouse, dumps: DataFrame, days: list) -> list[Entry]:
     writes, so a dump is scanned and validated once; a lost executor's blocks
     are recomputed from the dump.
     """
-    parsed = C.parse_dumps(dumps.where(F.col("dump_date").isin(days))).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = wh.without_erased(dumps.where(F.col("dump_date").isin(days)))
+    parsed = C.parse_dumps(rows).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return wh.rejected.write(C.rejected_rows(parsed), days) + wh.history.write_months(C.accepted_rows(parsed), days)
     finally:
@@ -175,7 +195,7 @@ def ingest_file(wh: Warehouse, path: str, day: dt.date) -> DataFrame:
     replaces the load.
     """
     raw = read_large_csv(wh.spark, path).withColumn("dump_date", F.lit(day))
-    parsed = C.parse_dumps(raw, carry=("line",))
+    parsed = C.parse_dumps(wh.without_erased(raw), carry=("line",))
     rejected = parsed.where(F.size(C.REASONS) > 0).select("dump_date", *RAW_COLUMNS, C.REASONS, "line")
     wh.log.commit(wh.rejected.write(rejected, [day]) + wh.history.write_months(C.accepted_rows(parsed), [day]))
     return parsed.select("line", *RAW_COLUMNS, C.REASONS)

@@ -4,8 +4,8 @@ Jobs write new files next to the old ones and then commit: one more small file
 in the log names all that changed, in as many tables as needed. Readers take
 what the log names last, so they see all of a commit or nothing of it, and a
 run that stops before its commit leaves every table as it was. One job at a
-time may commit. Files that no table needs any more stay until the deployment
-removes them.
+time may commit. Of the files that no table needs any more, a process removes
+those it wrote itself; others are only named, for the deployment to remove.
 """
 
 from __future__ import annotations
@@ -44,9 +44,28 @@ SCHEMA = T.StructType(
 )
 
 
+#: Folders that this process has written; it removes no others.
+_written_here: set[str] = set()
+
+
 def new_folder(root: str) -> str:
     """A folder for one write, which no other write uses."""
-    return f"{root}/version={uuid.uuid4().hex[:16]}"
+    folder = f"{root}/version={uuid.uuid4().hex[:16]}"
+    _written_here.add(folder)
+    return folder
+
+
+def remove_own(spark: SparkSession, paths: list[str]) -> list[str]:
+    """Remove the partitions among `paths` that this process wrote; returns those of others that still exist."""
+    left = []
+    for name in paths:
+        path = spark._jvm.org.apache.hadoop.fs.Path(name)
+        files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        if name.rsplit("/", 1)[0] in _written_here:
+            files.delete(path, True)
+        elif files.exists(path):
+            left.append(name)
+    return left
 
 
 class CommitLog:

@@ -75,6 +75,11 @@ class LoadTable:
         rows.write.partitionBy(self.date, *(["created_month"] if layout == BY_MONTH else [])).parquet(folder)
         return [Entry(self.name, folder, layout, d) for d in sorted(set(days))]
 
+    def unused(self) -> list[str]:
+        """Paths that hold replaced loads only; a table taken over is one path."""
+        path = lambda e: e.folder if e.layout == TAKEN_OVER else f"{e.folder}/{self.date}={e.load_date}"
+        return sorted({path(e) for e in self.log.entries(self.name)} - {path(e) for e in self.current().values()})
+
 
 def rejected_table(spark: SparkSession, root: str, log: CommitLog | None = None) -> LoadTable:
     """Rejected raw rows by dump date, with their reasons and, if known, the lines of their file."""
@@ -132,6 +137,17 @@ class HistoryStore(LoadTable):
         day = F.split_part(key, F.lit("="), F.lit(2)).cast("date").alias("load_date")
         return found.where(key.isin(own)).groupBy(day).agg(F.count(F.lit(1)).alias("files"), F.sum("length").alias("bytes"))
 
+    def files_needed(self, target_bytes: int = FILE_BYTES) -> dict[dt.date, int]:
+        """How many files of a size each load fills. The bytes of a table taken over are shared out by rows."""
+        sizes = {r.load_date: r.bytes for r in self.file_sizes().collect()}
+        current = self.current()
+        for path in {e.folder for e in current.values() if e.layout == TAKEN_OVER}:
+            files = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+            size = files.agg(F.sum("length")).first()[0]
+            rows = {r[0]: r[1] for r in self.spark.read.parquet(path).groupBy("load_date").count().collect()}
+            sizes |= {d: size * n // sum(rows.values()) for d, n in rows.items() if current[d].folder == path}
+        return {d: max(1, -(-sizes.get(d, 0) // target_bytes)) for d in current}
+
     def compact(self, target_bytes: int = FILE_BYTES) -> list[dt.date]:
         """Rewrite loads that lie in more files than their size needs; returns their dates.
 
@@ -144,18 +160,36 @@ class HistoryStore(LoadTable):
 
     def drop_repeats(self, target_bytes: int = FILE_BYTES) -> None:
         """Keep each distinct row of each load once, in all loads or, if the run fails, in none."""
-        sizes = {r.load_date: -(-r.bytes // target_bytes) for r in self.file_sizes().collect()}
-        self._rewrite({d: sizes.get(d, 1) for d in self.loads()}, DataFrame.distinct)
+        self._rewrite(self.files_needed(target_bytes), DataFrame.distinct)
+
+    def drop_outdated(self, first_day: dt.date, target_bytes: int = FILE_BYTES) -> list[dt.date]:
+        """Drop rows of loads before `first_day` whose id a later load holds; returns the loads that lost rows.
+
+        Loads that lose nothing aren't rewritten. A load that loses all its
+        rows stays listed, so that it isn't ingested again.
+        """
+        old = [d for d in self.loads() if d < first_day]
+        last = self.read().groupBy("id").agg(F.max("load_date").alias("__last"))
+        outdated = F.coalesce(F.col("load_date") < F.col("__last"), F.lit(False))
+        lost = self.read(old).select("id", "load_date").join(last, "id").where(outdated).select("load_date").distinct()
+        days = sorted(r[0] for r in lost.collect())
+        if days:
+            needed = self.files_needed(target_bytes)
+            self._rewrite({d: needed[d] for d in days}, lambda rows: rows.join(last, "id", "left").where(~outdated).select(*rows.columns))
+        return days
 
     def _rewrite(self, files: dict[dt.date, int], change: Callable[[DataFrame], DataFrame]) -> None:
-        """Write loads anew in at most so many files each.
+        self.log.commit(self.rewritten(files, change))
+
+    def rewritten(self, files: dict[dt.date, int], change: Callable[[DataFrame], DataFrame]) -> list[Entry]:
+        """Write loads anew in at most so many files each, to be committed.
 
         A load's files take up its months in order. Where a month begins and
         ends among them follows from the months' row counts, and a hash deals
         the rows of a month over the files that it spans.
         """
         if not files:
-            return
+            return []
         rows = self.read(files)
         months = rows.groupBy("load_date", "created_month").agg(F.count(F.lit(1)).alias("n"))
         wanted = self.spark.createDataFrame(list(files.items()), "load_date date, files int")
@@ -166,4 +200,4 @@ class HistoryStore(LoadTable):
         matched = (F.col("r.load_date") == F.col("s.load_date")) & F.col("r.created_month").eqNullSafe(F.col("s.month"))
         dealt = change(rows).alias("r").join(spans.alias("s"), matched).select("r.*", part.alias("part"))
         spread = dealt.repartition(sum(files.values()), "load_date", "part").sortWithinPartitions("load_date", "created_month").drop("part")
-        self.log.commit(self.write(spread, files))
+        return self.write(spread, files)

@@ -9,7 +9,7 @@ and an interrupted replay finds there which loads are already applied.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,19 +34,64 @@ class YearSnapshots:
 
         Applying a load supersedes every snapshot that added it or a later one,
         so the snapshots that count always rest on each other in date order.
-        With `before`, the state is that without this load and later ones.
+        With `before`, the state is that without this load and later ones; it
+        must not be older than what `keep_from` keeps.
         """
-        chains: dict = {}
-        for e in self.log.entries("years"):
-            kept = [x for x in chains.get(e.year, []) if not e.loads or not x.loads or max(x.loads) < min(e.loads)]
-            chains[e.year] = [*kept, e]
+        if before is not None and before < self.kept_from():
+            raise ValueError(f"year tables without the loads from {before} on are no longer kept, only those from {self.kept_from()} on")
         out: dict = {}
-        for year, entries in chains.items():
+        for year, entries in self._chains().items():
             kept = [e for e in entries if before is None or not e.loads or max(e.loads) < before]
             if kept:
                 out[year] = (kept[-1].folder, {d for e in kept for d in e.loads})
         return out
 
+    def _chains(self) -> dict[int, list[Entry]]:
+        """Each year's snapshots that rest on each other, oldest first."""
+        chains: dict = {}
+        for e in self.log.entries("years"):
+            kept = [x for x in chains.get(e.year, []) if not e.loads or not x.loads or max(x.loads) < min(e.loads)]
+            chains[e.year] = [*kept, e]
+        return chains
+
+    def kept_from(self) -> dt.date:
+        """The first load that can still be taken back."""
+        return max((e.load_date for e in self.log.entries("years kept")), default=dt.date.min)
+
+    def keep_from(self, day: dt.date) -> None:
+        """Give up snapshots that only serve to take back loads before `day`.
+
+        A snapshot that added loads from before and after `day` at once can't
+        be taken back in part, so its later loads are given up too.
+        """
+        both = [max(e.loads) for entries in self._chains().values() for e in entries if e.loads and min(e.loads) < day <= max(e.loads)]
+        day = max([day, *(d + dt.timedelta(1) for d in both)])
+        if day > self.kept_from():
+            self.log.commit([Entry("years kept", "", load_date=day)])
+
+    def needed(self) -> list[Entry]:
+        """The current snapshots and those that a load can be taken back to, in the order of their commits."""
+        first, found = self.kept_from(), set()
+        for entries in self._chains().values():
+            following = [*entries[1:], None]
+            found |= {e for e, then in zip(entries, following) if then is None or (then.loads and max(then.loads) >= first)}
+        return [e for e in dict.fromkeys(self.log.entries("years")) if e in found]
+
+    def unused(self) -> list[str]:
+        """Paths of snapshots that aren't needed any more."""
+        path = lambda e: f"{e.folder}/year={e.year}"
+        return sorted({path(e) for e in self.log.entries("years")} - {path(e) for e in self.needed()})
+
+    def rewritten(self, change: Callable[[DataFrame], DataFrame]) -> list[Entry]:
+        """Write every needed snapshot anew with its rows changed, to be committed together."""
+        writes: dict = {}
+        for e in self.needed():
+            writes.setdefault((e.folder, e.loads), []).append(e.year)
+        out = []
+        for (folder, loads), years in writes.items():
+            out += self.write(change(self.read_all(years, {y: (folder, set()) for y in years})), years, loads)
+        return out
+
     def read(self, year: int, state: dict | None = None) -> DataFrame:
         """The current table of `year` (empty when never published)."""
         state = self.state() if state is None else state
