@@ -386,11 +386,7 @@ SELECT {_WITH_MONTH} FROM (SELECT {', '.join(_HIST)}, load_date FROM post_histor
 RECENT_HISTORY = f"""WITH every AS ({INGEST_ALL_DUMPS}),
 lasting AS (SELECT *, max(load_date) OVER (PARTITION BY id) AS last_date, max(load_date) OVER () AS latest FROM every)
 SELECT * EXCLUDE (last_date, latest) FROM lasting WHERE load_date > latest - 7 OR load_date = last_date"""
-_LINK_ID = "nullif(regexp_extract(permalink, '/comments/([^/]*)/', 1), '')"
-HISTORY_WITHOUT_ERASED = f"""WITH every AS ({INGEST_ALL_DUMPS}),
-requests AS (SELECT DISTINCT trim(id) AS id FROM year_posts WHERE id LIKE '%a')
-SELECT * FROM every WHERE trim(id) NOT IN (SELECT id FROM requests)
-  AND coalesce(trim({_LINK_ID}), '') NOT IN (SELECT id FROM requests)"""
+LINK_ID = "nullif(regexp_extract(permalink, '/comments/([^/]*)/', 1), '')"
 MONTH_PARTITIONS = f"""WITH {CLEAN}
 SELECT load_date, strftime(created_utc, '%Y-%m') AS created_month, count(*) AS n_rows FROM clean GROUP BY 1, 2"""
 STREAM_COMMUNITY_COUNTS = f"""WITH {CLEAN}
@@ -448,9 +444,9 @@ _RANKED = f"""ranked AS (
 )"""
 
 BACKFILL_DUMPS = f"{_replayed(_DUMP_LOADS)} SELECT * FROM final"
-YEAR_TABLES_BY_LINK_ID = f"""WITH post_dumps AS (SELECT * REPLACE (coalesce({_LINK_ID}, id) AS id) FROM main.post_dumps),
+YEAR_TABLES_BY_LINK_ID = f"""WITH post_dumps AS (SELECT * REPLACE (coalesce({LINK_ID}, id) AS id) FROM main.post_dumps),
 year_posts AS (
-  SELECT * FROM (SELECT * REPLACE (coalesce({_LINK_ID}, id) AS id) FROM main.year_posts)
+  SELECT * FROM (SELECT * REPLACE (coalesce({LINK_ID}, id) AS id) FROM main.year_posts)
   QUALIFY row_number() OVER (PARTITION BY year(created_utc), id ORDER BY {_PICK_DESC}) = 1
 ), {BACKFILL_DUMPS.removeprefix('WITH ')}"""
 REPLAY_HISTORY_UPSERTS = f"{_replayed(_HISTORY_LOADS)} SELECT * FROM final"

@@ -63,6 +63,10 @@ def folder(request, data_dir):
 
 @pytest.fixture(scope="module")
 def duck(folder):
+    return connect(folder)
+
+
+def connect(folder):
     con = duckdb.connect()
     for t in ("post_dumps", "post_history", "year_posts"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")
@@ -77,3 +81,12 @@ def test_job_matches_sql(spark, folder, duck, job, statement, ordered):
         assert got == want
     else:
         assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+@pytest.mark.parametrize(
+    "job,statement", [(maintenance.history_retention, sql.RECENT_HISTORY), (maintenance.repair_post_ids, sql.YEAR_TABLES_BY_LINK_ID)]
+)
+def test_job_that_stores_all_loads_matches_sql(spark, data_dir, job, statement):
+    """On one folder only, as these jobs write thousands of small files there."""
+    got = _norm(tuple(r) for r in job(spark, f"{data_dir}/odd").collect())
+    assert sorted(got, key=repr) == sorted(_norm(connect(f"{data_dir}/odd").execute(statement).fetchall()), key=repr)
