@@ -9,6 +9,7 @@ from postledger.functions.parsing import month_key, year_of
 from postledger.operators import cleaning as C
 from postledger.operators import history as H
 from postledger.operators import quality as Q
+from postledger.operators import related as R
 from postledger.schema import DEFAULT_YEARS, HISTORY_COLUMNS
 from postledger.sources.tables import read_dumps, read_history, read_year_posts, with_year
 
@@ -62,6 +63,11 @@ def community_directory(spark: SparkSession, folder: str) -> DataFrame:
     return H.community_directory(_all_loads(spark, folder))
 
 
+def related_communities(spark: SparkSession, folder: str) -> DataFrame:
+    """For each community, the ten others most like it by the sites that their posts link to."""
+    return R.related_communities(_all_loads(spark, folder))
+
+
 def moved_posts(spark: SparkSession, folder: str) -> DataFrame:
     """Posts whose creation time, community or permalink differ between dump rows."""
     return H.moved_posts(_clean(spark, folder))

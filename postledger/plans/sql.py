@@ -524,4 +524,18 @@ best AS (SELECT subreddit_id, name FROM (
 SELECT subreddit_id, any_value(best.name) AS name, count(DISTINCT named.name) AS n_names, count(DISTINCT id) AS n_posts,
        min(load_date) AS first_date, max(load_date) AS last_date
 FROM named LEFT JOIN best USING (subreddit_id) GROUP BY subreddit_id"""
+RELATED_COMMUNITIES = f"""WITH {CLEAN},
+links AS (
+  SELECT DISTINCT subreddit_id, translate(domain, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS site
+  FROM (SELECT subreddit_id, domain FROM post_history UNION ALL SELECT subreddit_id, domain FROM clean)
+),
+sites AS (SELECT * FROM links WHERE site <> '' AND NOT starts_with(site, 'self.')),
+sizes AS (SELECT subreddit_id, count(*) AS n FROM sites GROUP BY 1),
+shared AS (SELECT a.subreddit_id, b.subreddit_id AS other_id, count(*) AS n_shared
+           FROM sites a JOIN sites b ON a.site = b.site AND a.subreddit_id <> b.subreddit_id GROUP BY 1, 2),
+alike AS (SELECT s.subreddit_id, other_id, n_shared, n_shared / (a.n + b.n - n_shared) AS similarity
+          FROM shared s JOIN sizes a ON a.subreddit_id = s.subreddit_id JOIN sizes b ON b.subreddit_id = other_id),
+ranked AS (SELECT subreddit_id, CAST(row_number() OVER (PARTITION BY subreddit_id ORDER BY similarity DESC, other_id) AS INTEGER) AS rank,
+                  other_id, n_shared, similarity FROM alike)
+SELECT * FROM ranked WHERE rank <= 10"""
 COMPACTED_HISTORY = f"SELECT {_WITH_MONTH} FROM post_history"

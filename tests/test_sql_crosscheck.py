@@ -43,6 +43,7 @@ CASES = [
     (history_views.vote_history_scd2, sql.VOTE_HISTORY_SCD2, False),
     (history_views.moved_posts, sql.MOVED_POSTS, False),
     (history_views.community_directory, sql.COMMUNITY_DIRECTORY, False),
+    (history_views.related_communities, sql.RELATED_COMMUNITIES, False),
     (profiles.rejected_summary, sql.REJECTED_SUMMARY, False),
     (jobs.replayed_year_tables, sql.BACKFILL_DUMPS, False),
     (jobs.report_after_backfill, sql.REPORT_AFTER_BACKFILL, False),
