@@ -1,17 +1,18 @@
-"""Removal of passages that an earlier document holds too, by prefix-partitioned suffix trees.
-
-Every word starts a suffix of its document. Suffixes are ordered by their
-words, and their range is cut where the order has gathered `tree_suffixes` of
-them: common beginnings are told apart by more words than rare ones, so each
-part holds the suffixes under a few prefixes of varying length and fits in a
-task's memory. A part is a subtree, kept as sorted suffixes. Its nodes at a
-depth of `window` words are the passages that several places share; a place
-under such a node repeats if a document with a smaller id is under it too.
-Repeats that touch or overlap join into the maximal ones when they are cut.
-
-Words travel as hashes: 56 bits tell the suffixes of one subtree apart, so two
-different passages meet in a subtree of 1.5 million suffixes once in about
-sixty thousand subtrees.
+"""Removal of passages that an earlier document holds too, in prefix-partitioned groups of suffixes.
+
+A passage repeats if a window of `window` words does. Each window belongs to
+its anchor: the three words in a row inside it that hash lowest. The suffixes
+that start at anchors are ordered by those first words, and common ones by the
+rest of the window too. This order is cut where it has gathered `tree_suffixes`
+windows, so each part holds what lies under a few prefixes of varying length
+and fits in a task's memory. Neighbouring windows mostly share their anchor.
+A repeated passage therefore comes back from a few parts in a few stretches,
+however many parts there are. Stretches that touch or overlap join into the
+maximal repeats when they are cut.
+
+Windows travel as hashes: 56 bits tell those of one part apart, so two
+different passages meet in a part of 1.5 million windows once in about sixty
+thousand parts.
 """
 
 from __future__ import annotations
@@ -25,24 +26,32 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postledger.llm.words import mix, read_words, slices
+from postledger.llm.words import WINDOW_BASE, mix, read_words, slices
 
 WINDOW = 13
 TREE_SUFFIXES = 1_500_000
 #: One suffix of so many stands for its neighbours when the order is cut into subtrees.
 SUMMARY_STEP = 4096
-#: Bits of an order key that each of the first three words gives; the rest comes from the whole window.
-KEY_BITS = 16
+#: Words of an anchor.
+ANCHOR = 3
 TOP = np.uint64(1 << 63)
 
 
-def order_keys(hashes: np.ndarray, windows: np.ndarray, begins: np.ndarray) -> np.ndarray:
-    """Keys that order window suffixes by first word, then second, third, then the whole window, as signed integers."""
-    at = np.flatnonzero(begins)
-    key = np.zeros(len(at), np.uint64)
-    shift = np.uint64(64 - KEY_BITS)
-    for part in (hashes[at], hashes[at + 1], hashes[at + 2], windows) if len(at) else ():
-        key = (key << np.uint64(KEY_BITS)) | (part >> shift)
+def order_keys(hashes: np.ndarray, windows: np.ndarray, begins: np.ndarray, window: int) -> np.ndarray:
+    """Keys that order windows by their anchors, then by the whole window, as signed integers."""
+    if not len(windows):
+        return np.zeros(0, np.int64)
+    size = min(ANCHOR, window)
+    grams = np.zeros(len(hashes) - size + 1, np.uint64)
+    for j in range(size):
+        grams *= WINDOW_BASE
+        grams += hashes[j : len(grams) + j]
+    grams = mix(grams)
+    lowest = grams[: len(hashes) - window + 1].copy()
+    for j in range(1, window - size + 1):
+        np.minimum(lowest, grams[j : len(lowest) + j], out=lowest)
+    rest = np.uint64(16)
+    key = (lowest[np.flatnonzero(begins)] >> rest << rest) | (windows >> np.uint64(48))
     return (key ^ TOP).view(np.int64)
 
 
@@ -65,7 +74,7 @@ def tree_bounds(docs: DataFrame, text: str, window: int, tree_suffixes: int) ->
         for part in slices(batches, text):
             words = read_words(part.column(text))
             windows, begins = words.windows(window)
-            rest.append(order_keys(words.hashes, windows, begins))
+            rest.append(order_keys(words.hashes, windows, begins, window))
             if sum(map(len, rest)) >= 64 * SUMMARY_STEP:
                 yield pa.record_batch({"key": np.sort(np.concatenate(rest))[SUMMARY_STEP // 2 :: SUMMARY_STEP]})
                 rest = []
@@ -105,7 +114,7 @@ def deal_suffixes(batches: Iterator[pa.RecordBatch], window: int, bounds: np.nda
         least = np.minimum.reduceat(ids[row[order]], same)
         known = np.zeros(len(windows), bool)
         known[order] = ids[row[order]] > np.repeat(least, np.diff(np.r_[same, len(order)]))
-        tree = np.searchsorted(bounds, order_keys(words.hashes, windows, begins), "right")
+        tree = np.searchsorted(bounds, order_keys(words.hashes, windows, begins, window), "right")
         tree[known] = -1 - (zlib.crc32(ids) >> 1)
         by_tree = np.argsort(tree, kind="stable")
         cuts = np.flatnonzero(np.r_[True, np.diff(tree[by_tree]) != 0])
@@ -126,11 +135,11 @@ def deal_suffixes(batches: Iterator[pa.RecordBatch], window: int, bounds: np.nda
 
 DEALT = pa.schema([("tree", pa.int32()), ("known", pa.bool_()), ("ids", pa.binary()), ("checks", pa.binary()), ("counts", pa.binary()), ("steps", pa.binary()), ("suffixes", pa.binary())])
 DEALT_DDL = "tree int, known boolean, ids binary, checks binary, counts binary, steps binary, suffixes binary"
-FOUND_DDL = "doc_id long, check long, places binary"
+FOUND_DDL = "doc_id long, check long, stretches binary"
 
 
 def repeats_of_tree(parts: pd.DataFrame) -> pd.DataFrame:
-    """Places of one subtree whose passage also starts in a document with a smaller id."""
+    """Stretches of windows of one subtree that also start in a document with a smaller id: first place and number of each."""
     ids, checks, places, suffixes, known = [], [], [], [], []
     for p in parts.itertuples():
         counts = unpack(p.counts, 4).astype(np.int64)
@@ -149,10 +158,15 @@ def repeats_of_tree(parts: pd.DataFrame) -> pd.DataFrame:
         least = np.minimum.reduceat(ids[order], nodes)
         repeated[order] = ids[order] > np.repeat(least, np.diff(np.r_[nodes, len(order)]))
     at = np.flatnonzero(repeated)
-    at = at[np.lexsort((checks[at], ids[at]))]
-    new = np.flatnonzero(np.r_[True, (np.diff(ids[at]) != 0) | (np.diff(checks[at]) != 0)]) if len(at) else at
-    found = [x.astype("<u4").tobytes() for x in np.split(places[at], new[1:])] if len(at) else []
-    return pd.DataFrame({"doc_id": ids[at][new], "check": checks[at][new], "places": found})
+    at = at[np.lexsort((places[at], checks[at], ids[at]))]
+    if not len(at):
+        return pd.DataFrame({"doc_id": ids[at], "check": checks[at], "stretches": []})
+    ids, checks, places = ids[at], checks[at], places[at]
+    other = np.r_[True, (np.diff(ids) != 0) | (np.diff(checks) != 0)]
+    begin = np.flatnonzero(other | np.r_[True, np.diff(places) != 1])
+    stretches = np.stack([places[begin], np.diff(np.r_[begin, len(places)])], axis=1).astype("<u4")
+    new = np.flatnonzero(other[begin])
+    return pd.DataFrame({"doc_id": ids[begin][new], "check": checks[begin][new], "stretches": [x.tobytes() for x in np.split(stretches, new[1:])]})
 
 
 def cut_repeats(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -160,11 +174,11 @@ def cut_repeats(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.R
     for part in slices(batches, "text"):
         words = read_words(part.column("text"))
         gone = np.zeros(len(words.starts) + 1, np.int32)
-        for i, found in enumerate(part.column("places").to_pylist()):
-            for places in found or ():
-                at = words.first[i] + np.frombuffer(places, "<u4")
-                np.add.at(gone, at, 1)
-                np.add.at(gone, at + window, -1)
+        for i, found in enumerate(part.column("stretches").to_pylist()):
+            for stretches in found or ():
+                at, count = np.frombuffer(stretches, "<u4").reshape(-1, 2).astype(np.int64).T
+                np.add.at(gone, words.first[i] + at, 1)
+                np.add.at(gone, words.first[i] + at + count - 1 + window, -1)
         covered = np.cumsum(gone[:-1]) > 0
         removed = np.add.reduceat(np.r_[covered, False].astype(np.int64), words.first[:-1]) * (np.diff(words.first) > 0)
         texts = part.column("text").to_pylist()
@@ -195,10 +209,10 @@ def remove_repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "t
     compared = own.select("doc_id", "check", "text").where("doc_id is not null and text is not null")
     bounds = np.array(tree_bounds(compared, "text", window, tree_suffixes), np.int64)
     dealt = compared.mapInArrow(lambda batches: deal_suffixes(batches, window, bounds), DEALT_DDL)
-    found = dealt.groupBy("tree").applyInPandas(repeats_of_tree, FOUND_DDL).groupBy("doc_id", "check").agg(F.collect_list("places").alias("places"))
+    found = dealt.groupBy("tree").applyInPandas(repeats_of_tree, FOUND_DDL).groupBy("doc_id", "check").agg(F.collect_list("stretches").alias("stretches"))
     kind = own.schema["row"].dataType.simpleString()
     cut = (
-        own.join(found, ["doc_id", "check"], "left").select("row", "text", "places")
+        own.join(found, ["doc_id", "check"], "left").select("row", "text", "stretches")
         .mapInArrow(lambda batches: cut_repeats(batches, window), f"row {kind}, kept_text string, n_words long, n_removed long")
     )
     return cut.select(*[F.col("kept_text").alias(c) if c == text else F.col(f"row.`{c}`") for c in docs.columns], "n_words", "n_removed")
