@@ -1,7 +1,8 @@
 """Packing of documents into training sequences by cutting-stock column generation.
 
-Documents are cut where they exceed a sequence. How the pieces share sequences
-is planned on the histogram of their lengths alone, which has a fixed number of
+Documents are cut where they exceed a sequence, and short ones that follow each
+other are bundled, as rounding would cost them most. How these pieces share
+sequences is planned on the histogram of their lengths alone, which has a fixed number of
 classes whatever the corpus holds: a linear program over patterns (so many
 pieces of each class in a sequence), whose columns a knapsack prices. Whole
 multiples of each pattern are laid out, what rounding leaves is fitted in piece
@@ -25,8 +26,10 @@ from postledger.llm.vocabularies import Vocabulary
 from postledger.llm.words import hash_ranges, slices
 
 SEQUENCE, END_ID = 2048, 1
-#: Lengths of so many tokens make one class; a piece wastes at most one token less.
+#: Lengths of so many tokens make one class; a piece or bundle wastes at most one token less.
 GRAIN = 16
+#: A bundle holds at most this share of a sequence, and pieces of at most half as much.
+BUNDLE = 1 / 4
 #: Bytes that may follow a space at which a text is cut into parts: no white space, nor the first byte of any beyond ASCII.
 VISIBLE = ~np.isin(np.arange(256), [*range(0x21), 0x7F, 0xC2, 0xE1, 0xE2, 0xE3])
 
@@ -109,12 +112,34 @@ def gather(values: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray
     return values[np.arange(many.sum()) + np.repeat(begin - np.cumsum(many) + many, many)]
 
 
-PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
+def bundle_starts(lengths: np.ndarray, most: int, grain: int) -> np.ndarray:
+    """Where bundles begin in a row of pieces of at most half of `most` tokens.
+
+    Each ends between half of `most` and `most` tokens, where rounding up to
+    `grain` adds least; the last may be shorter.
+    """
+    upto = np.r_[0, np.cumsum(lengths)]
+    starts, at = [], 0
+    while at < len(lengths):
+        starts.append(at)
+        last = int(np.searchsorted(upto, upto[at] + most, "right")) - 1
+        first = min(last, max(at + 1, int(np.searchsorted(upto, upto[at] + most // 2))))
+        waste = -(upto[first : last + 1] - upto[at]) % grain
+        at = last - int(waste[::-1].argmin())
+    return np.array(starts, np.int64)
+
+
+PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, nth long, within long, bundle_length long"
 _encoders: dict[str, TextEncoder] = {}
 
 
-def cut_documents(docs: DataFrame, vocabulary: Vocabulary, sequence: int, keep_ids: bool) -> DataFrame:
-    """The pieces of each document: its ids and an end id, cut at every full sequence."""
+def cut_documents(docs: DataFrame, vocabulary: Vocabulary, sequence: int, grain: int, keep_ids: bool) -> DataFrame:
+    """The pieces of each document: its ids and an end id, cut at every full sequence.
+
+    The pieces of a bundle follow each other. `nth` counts them from 0, `within`
+    is the number of tokens before a piece in its bundle. Long pieces are alone.
+    """
+    most = int(sequence * BUNDLE)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if vocabulary.version not in _encoders:
@@ -127,8 +152,15 @@ def cut_documents(docs: DataFrame, vocabulary: Vocabulary, sequence: int, keep_i
                 for begin in range(0, len(own), 4 * sequence):
                     piece = own[begin : begin + 4 * sequence]
                     rows.append((doc, begin // 4, len(piece) // 4, zlib.crc32(piece), len(own) // 4, piece if keep_ids else None))
-            columns = [pa.array(x, pa.int64()) for x in list(zip(*rows))[:5]]
-            names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
+            rows.sort(key=lambda r: r[2] <= most // 2)
+            lengths = np.array([r[2] for r in rows], np.int64)
+            alone = int((lengths > most // 2).sum())
+            starts = np.r_[np.arange(alone), alone + bundle_starts(lengths[alone:], most, grain)]
+            sizes, upto = np.diff(np.r_[starts, len(rows)]), np.r_[0, np.cumsum(lengths)]
+            own = np.repeat(starts, sizes)
+            bundles = [np.arange(len(rows)) - own, upto[:-1] - upto[own], np.repeat(np.add.reduceat(lengths, starts), sizes)]
+            columns = [pa.array(x, pa.int64()) for x in [*list(zip(*rows))[:5], *bundles]]
+            names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "nth", "within", "bundle_length"]
             yield pa.record_batch([*columns, pa.array([r[5] for r in rows], pa.binary())] if keep_ids else columns, names + ["ids"] * keep_ids)
 
     return docs.mapInArrow(cut, PIECES + ", ids binary" * keep_ids)
@@ -239,13 +271,16 @@ def pack_documents(docs: DataFrame, vocabulary: Vocabulary, id: str = "doc_id",
     if its id is null or repeated. `vocabulary` must be a byte-level tokenizer.
     """
     texts = docs.select(F.col(id).cast("long").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    pieces = stage(cut_documents(texts, vocabulary, sequence, keep_ids).withColumn("piece", F.monotonically_increasing_id()), "pieces")
+    # These ids are consecutive within a partition, so a bundle is known by that of its first piece.
+    cut = cut_documents(texts, vocabulary, sequence, grain, keep_ids).withColumn("bundle", F.monotonically_increasing_id() - F.col("nth"))
+    pieces = stage(cut, "pieces")
     # Only sizes and lengths are dealt around; ids join their places at the end.
-    sized = pieces.select("piece", "length", F.ceil(F.col("length") / grain).cast("int").alias("size"))
+    length = F.col("bundle_length")
+    sized = pieces.where("nth = 0").select("bundle", length.alias("length"), F.ceil(length / grain).cast("int").alias("size"))
     counts = {r["size"]: r["count"] for r in sized.groupBy("size").count().collect()}
     where = places(plan_patterns(counts, sequence // grain))
-    keyed = sized.withColumns({"key": uniform_key("piece"), "one": F.lit(1)})
-    ranked = running_total(keyed, "size", "key", "one", ["piece"], "rank").drop("key", "one")
+    keyed = sized.withColumns({"key": uniform_key("bundle"), "one": F.lit(1)})
+    ranked = running_total(keyed, "size", "key", "one", ["bundle"], "rank").drop("key", "one")
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -261,4 +296,6 @@ def pack_documents(docs: DataFrame, vocabulary: Vocabulary, id: str = "doc_id",
     placed = ranked.mapInArrow(place, kinds + ", sequence_id long")
     before = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "rank").rowsBetween(Window.unboundedPreceding, -1)
     placed = placed.withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0).cast("long")))
-    return pieces.join(placed.select("piece", "sequence_id", "offset"), "piece").drop("piece")
+    placed = placed.select("bundle", "sequence_id", F.col("offset").alias("begin"))
+    whole = pieces.join(placed, "bundle").withColumn("offset", F.col("begin") + F.col("within"))
+    return whole.drop("bundle", "nth", "within", "bundle_length", "begin")

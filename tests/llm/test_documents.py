@@ -186,6 +186,17 @@ def test_packing_places_every_token_once(documents, tokenizers):
         assert sum(p.length for p in own) <= 2048
 
 
+def test_short_documents_are_packed_with_little_padding(spark, tokenizers):
+    vocabulary, _ = tokenizers("byte_bpe_50k.json")
+    rng = random.Random(9)
+    docs = spark.createDataFrame([(i, " the" * rng.randint(15, 45)) for i in range(12_000)], "doc_id long, text string").coalesce(2)
+    used = defaultdict(int)
+    for p in pack_documents(docs, vocabulary).collect():
+        assert p.offset + p.length <= 2048
+        used[p.sequence_id] += p.length
+    assert sum(used.values()) >= 0.98 * 2048 * len(used)
+
+
 def test_patterns_hold_all_pieces_with_little_waste():
     rng = random.Random(3)
     counts = defaultdict(int)
