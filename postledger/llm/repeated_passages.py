@@ -23,6 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -135,11 +136,11 @@ def deal_suffixes(batches: Iterator[pa.RecordBatch], window: int, bounds: np.nda
 
 DEALT = pa.schema([("tree", pa.int32()), ("known", pa.bool_()), ("ids", pa.binary()), ("checks", pa.binary()), ("counts", pa.binary()), ("steps", pa.binary()), ("suffixes", pa.binary())])
 DEALT_DDL = "tree int, known boolean, ids binary, checks binary, counts binary, steps binary, suffixes binary"
-FOUND_DDL = "doc_id long, check long, stretches binary"
+FOUND_DDL = "doc_id long, check long, start long, windows long"
 
 
 def repeats_of_tree(parts: pd.DataFrame) -> pd.DataFrame:
-    """Stretches of windows of one subtree that also start in a document with a smaller id: first place and number of each."""
+    """Stretches of windows of one subtree that also start in a document with a smaller id, a row for each."""
     ids, checks, places, suffixes, known = [], [], [], [], []
     for p in parts.itertuples():
         counts = unpack(p.counts, 4).astype(np.int64)
@@ -159,14 +160,10 @@ def repeats_of_tree(parts: pd.DataFrame) -> pd.DataFrame:
         repeated[order] = ids[order] > np.repeat(least, np.diff(np.r_[nodes, len(order)]))
     at = np.flatnonzero(repeated)
     at = at[np.lexsort((places[at], checks[at], ids[at]))]
-    if not len(at):
-        return pd.DataFrame({"doc_id": ids[at], "check": checks[at], "stretches": []})
     ids, checks, places = ids[at], checks[at], places[at]
-    other = np.r_[True, (np.diff(ids) != 0) | (np.diff(checks) != 0)]
-    begin = np.flatnonzero(other | np.r_[True, np.diff(places) != 1])
-    stretches = np.stack([places[begin], np.diff(np.r_[begin, len(places)])], axis=1).astype("<u4")
-    new = np.flatnonzero(other[begin])
-    return pd.DataFrame({"doc_id": ids[begin][new], "check": checks[begin][new], "stretches": [x.tobytes() for x in np.split(stretches, new[1:])]})
+    goes_on = (np.diff(ids) == 0) & (np.diff(checks) == 0) & (np.diff(places) == 1)
+    begin = np.flatnonzero(np.r_[True, ~goes_on][: len(at)])
+    return pd.DataFrame({"doc_id": ids[begin], "check": checks[begin], "start": places[begin], "windows": np.diff(np.r_[begin, len(at)])})
 
 
 def cut_repeats(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -174,11 +171,11 @@ def cut_repeats(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.R
     for part in slices(batches, "text"):
         words = read_words(part.column("text"))
         gone = np.zeros(len(words.starts) + 1, np.int32)
-        for i, found in enumerate(part.column("stretches").to_pylist()):
-            for stretches in found or ():
-                at, count = np.frombuffer(stretches, "<u4").reshape(-1, 2).astype(np.int64).T
-                np.add.at(gone, words.first[i] + at, 1)
-                np.add.at(gone, words.first[i] + at + count - 1 + window, -1)
+        stretches = part.column("stretches")
+        start, windows = (x.to_numpy(zero_copy_only=False) for x in stretches.flatten().flatten())
+        start = start + np.repeat(words.first[:-1], pc.fill_null(pc.list_value_length(stretches), 0).to_numpy())
+        np.add.at(gone, start, 1)
+        np.add.at(gone, start + windows - 1 + window, -1)
         covered = np.cumsum(gone[:-1]) > 0
         removed = np.add.reduceat(np.r_[covered, False].astype(np.int64), words.first[:-1]) * (np.diff(words.first) > 0)
         texts = part.column("text").to_pylist()
@@ -209,7 +206,7 @@ def remove_repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "t
     compared = own.select("doc_id", "check", "text").where("doc_id is not null and text is not null")
     bounds = np.array(tree_bounds(compared, "text", window, tree_suffixes), np.int64)
     dealt = compared.mapInArrow(lambda batches: deal_suffixes(batches, window, bounds), DEALT_DDL)
-    found = dealt.groupBy("tree").applyInPandas(repeats_of_tree, FOUND_DDL).groupBy("doc_id", "check").agg(F.collect_list("stretches").alias("stretches"))
+    found = dealt.groupBy("tree").applyInPandas(repeats_of_tree, FOUND_DDL).groupBy("doc_id", "check").agg(F.collect_list(F.struct("start", "windows")).alias("stretches"))
     kind = own.schema["row"].dataType.simpleString()
     cut = (
         own.join(found, ["doc_id", "check"], "left").select("row", "text", "stretches")
