@@ -112,14 +112,14 @@ def parse_dumps(
     return stage.selectExpr(*keep, reasons)
 
 
-def accepted_rows(parsed: DataFrame) -> DataFrame:
-    """Typed history rows (22 columns) of the rows that pass every check."""
-    return parsed.where(F.size(REASONS) == 0).selectExpr(*[f"{_T}{c} AS {c}" for c in HISTORY_COLUMNS])
+def accepted_rows(parsed: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Typed history rows (22 columns) of the rows that pass every check, with the columns carried along."""
+    return parsed.where(F.size(REASONS) == 0).selectExpr(*[f"{_T}{c} AS {c}" for c in HISTORY_COLUMNS], *map(q, carry))
 
 
-def rejected_rows(parsed: DataFrame) -> DataFrame:
-    """Raw rows that fail a check, unchanged, with their sorted reasons."""
-    return parsed.where(F.size(REASONS) > 0).select("dump_date", *RAW_COLUMNS, REASONS)
+def rejected_rows(parsed: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Raw rows that fail a check, unchanged, with their sorted reasons and the columns carried along."""
+    return parsed.where(F.size(REASONS) > 0).select("dump_date", *RAW_COLUMNS, REASONS, *map(q, carry))
 
 
 def clean_dumps(raw: DataFrame, **kw) -> DataFrame:

@@ -10,6 +10,7 @@ resumes after the last load that the log lists.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from functools import reduce
 
 from pyspark import StorageLevel
@@ -25,7 +26,7 @@ from postledger.plans.upserts import seed_snapshots
 from postledger.schema import DEFAULT_YEARS, RAW_COLUMNS
 from postledger.session import new_workspace
 from postledger.sources.commit_log import CommitLog, Entry, remove_own
-from postledger.sources.csv_dumps import read_dump_csv
+from postledger.sources.csv_dumps import file_headers, new_columns, read_columns, read_dump_csv
 from postledger.sources.history_store import HistoryStore, LoadTable, rejected_table
 from postledger.sources.jdbc import export_table, read_table
 from postledger.sources.large_csv import read_large_csv
@@ -59,6 +60,15 @@ REQUEST_SCHEMA = T.StructType([T.StructField("id", T.StringType()), T.StructFiel
 ERASED_SCHEMA = T.StructType(
     [T.StructField("id", T.StringType()), T.StructField("source", T.StringType()), T.StructField("n_rows", T.LongType()), T.StructField("requested", T.DateType())]
 )
+#: Which columns each file had that others lack; one row for each file.
+COLUMNS_SCHEMA = T.StructType(
+    [
+        T.StructField("dump_date", T.DateType()),
+        T.StructField("source_file", T.StringType()),
+        T.StructField("new_columns", T.ArrayType(T.StringType())),
+        T.StructField("dropped_columns", T.ArrayType(T.StringType())),
+    ]
+)
 
 
 class Warehouse:
@@ -72,6 +82,7 @@ class Warehouse:
         self.rejected = rejected_table(spark, f"{self.root}/quarantine", self.log)
         self.years = YearSnapshots(spark, f"{self.root}/years", self.log)
         self.reports = LoadTable(spark, f"{self.root}/reports", self.log, "reports", REPORT_SCHEMA, "run_date")
+        self.columns = LoadTable(spark, f"{self.root}/columns", self.log, "columns", COLUMNS_SCHEMA, "dump_date")
         self.requests = LoadTable(spark, f"{self.root}/requests", self.log, "requests", REQUEST_SCHEMA, "requested")
         self.erased = LoadTable(spark, f"{self.root}/erased", self.log, "erased", ERASED_SCHEMA, "requested")
 
@@ -95,7 +106,7 @@ class Warehouse:
 
         No job may be reading the tables as they were before.
         """
-        tables = (self.history, self.rejected, self.years, self.reports, self.requests, self.erased)
+        tables = (self.history, self.rejected, self.years, self.reports, self.columns, self.requests, self.erased)
         return remove_own(self.spark, [path for table in tables for path in table.unused()])
 
 
@@ -201,6 +212,31 @@ def ingest_file(wh: Warehouse, path: str, day: dt.date) -> DataFrame:
     return parsed.select("line", *RAW_COLUMNS, C.REASONS)
 
 
+def ingest_changing_files(wh: Warehouse, exports: str) -> DataFrame:
+    """Ingest CSV files whose columns differ from day to day; returns each file's new and dropped columns.
+
+    `exports` holds a folder `dump_date=YYYY-MM-DD` for each day, which becomes
+    its load. A column that a file lacks is missing in all its rows. A new one
+    is kept as text, in history and quarantine; loads stored before stay as they
+    are and read as null there. A file that lacks a column every row needs is
+    refused with its name, and then no table changes.
+    """
+    headers = file_headers(wh.spark, exports)
+    extra = tuple(new_columns(headers))
+    day = lambda file: dt.date.fromisoformat(re.search(r"dump_date=([^/]+)", file)[1])
+    changes = [(day(file), file, [c for c in extra if c in names], [c for c in RAW_COLUMNS if c not in names]) for file, names in headers.items()]
+    days = sorted({c[0] for c in changes})
+    raw = read_columns(wh.spark, exports, headers, [*RAW_COLUMNS, *extra]).withColumn("dump_date", F.col("dump_date").cast("date"))
+    parsed = C.parse_dumps(wh.without_erased(raw.drop("source_file")), carry=extra).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        written = wh.rejected.write(C.rejected_rows(parsed, extra), days, extra=extra)
+        written += wh.history.write_months(C.accepted_rows(parsed, extra), days, extra)
+    finally:
+        parsed.unpersist()
+    wh.log.commit(written + wh.columns.write(wh.spark.createDataFrame(changes, COLUMNS_SCHEMA).coalesce(1), days))
+    return wh.columns.read(days)
+
+
 def run_csv_day(wh: Warehouse, exports: str, day: dt.date, years) -> DataFrame:
     """One day of a lasting deployment, from its CSV export to the reports.
 

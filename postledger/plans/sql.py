@@ -261,9 +261,9 @@ def _parsed(narrow: bool = False) -> str:
 
 
 _HIST = RAW_COLUMNS
-_CLEAN_COLS = ", ".join(f"t_{c} AS {c}" for c in _HIST) + ", dump_date AS load_date"
+CLEAN_COLUMNS = ", ".join(f"t_{c} AS {c}" for c in _HIST) + ", dump_date AS load_date"
 PARSED = f"parsed AS ({_parsed()})"
-CLEAN = f"{PARSED}, clean AS (SELECT {_CLEAN_COLS} FROM parsed WHERE len(reasons) = 0)"
+CLEAN = f"{PARSED}, clean AS (SELECT {CLEAN_COLUMNS} FROM parsed WHERE len(reasons) = 0)"
 
 CLEAN_DUMP_ROWS = f"WITH {CLEAN} SELECT * FROM clean"
 REJECTED_DUMP_ROWS = f"WITH {PARSED} SELECT dump_date, {', '.join(_RAW)}, reasons FROM parsed WHERE len(reasons) > 0"

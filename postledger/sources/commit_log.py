@@ -29,6 +29,8 @@ class Entry:
     load_date: dt.date | None = None
     year: int | None = None
     loads: tuple[dt.date, ...] = ()
+    #: Columns that these files have besides those of the table.
+    extra: tuple[str, ...] = ()
 
 
 SCHEMA = T.StructType(
@@ -40,6 +42,7 @@ SCHEMA = T.StructType(
         T.StructField("load_date", T.DateType()),
         T.StructField("year", T.IntegerType()),
         T.StructField("loads", T.ArrayType(T.DateType())),
+        T.StructField("extra", T.ArrayType(T.StringType())),
     ]
 )
 
@@ -86,7 +89,7 @@ class CommitLog:
     def entries(self, table: str) -> list[Entry]:
         """What has been committed for a table, in order (a row for each load or year and write)."""
         rows = sorted((r for r in self._rows() if r.table == table), key=lambda r: r.commit)
-        return [Entry(r.table, r.folder, r.layout, r.load_date, r.year, tuple(r.loads)) for r in rows]
+        return [Entry(r.table, r.folder, r.layout, r.load_date, r.year, tuple(r.loads), tuple(r.extra or ())) for r in rows]
 
     def commit(self, entries: list[Entry]) -> None:
         """Make all entries current at once."""

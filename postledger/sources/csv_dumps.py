@@ -4,10 +4,9 @@ Reading keeps quoted fields intact across embedded newlines (`multiLine`),
 treats a doubled quote as a quote inside a field, and keeps leading and
 trailing spaces. Every field stays text; typing is the cleaning step's job.
 
-Spark binds CSV columns by position, so each file's header is read as a row
-first, checked (a missing or extra column fails the read) and then used to bind
-that file's fields by name. The header rows, one per file, are checked on the
-driver. The data is read with Spark's own header handling.
+Spark binds CSV columns by position, so the first line of each file is read on
+its own, checked on the driver, and then used to bind that file's fields by
+name. The data is read once, with Spark's own header handling.
 
 Multi-line CSV cannot be split inside a file, so parallelism comes from the
 number of files: one file per day per source is the unit of work.
@@ -15,12 +14,17 @@ number of files: one file per day per source is the unit of work.
 
 from __future__ import annotations
 
+import csv
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from postledger.functions.parsing import lit_sql, q
-from postledger.schema import RAW_COLUMNS
+from postledger.functions.parsing import q
+from postledger.schema import COUNTER_COLUMNS, RAW_COLUMNS
 
 READ_OPTIONS = {
     "header": "false",
@@ -31,50 +35,77 @@ READ_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "mode": "PERMISSIVE",
 }
-# One slot more than the export has, so an extra column shows up in the header row.
-_SLOTS = len(RAW_COLUMNS) + 1
-_POS = [f"_c{i}" for i in range(_SLOTS)]
+#: Columns whose value no accepted row may lack.
+NEEDED_COLUMNS = ("created_utc", *COUNTER_COLUMNS, "over_18")
+#: First lines read at a time.
+PARALLEL_HEADERS = 16
 
 
 class DumpHeaderError(ValueError):
-    """A dump file's header does not hold exactly the 21 export columns."""
+    """A dump file's header lacks columns, or has some that it must not have."""
+
+
+def file_headers(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The column names of each CSV file under `path`, from its first line alone; empty files have none and are left out."""
+    files = spark.read.text(path).inputFiles()
+    first = lambda file: spark.read.text(unquote(file)).first()
+    with ThreadPoolExecutor(PARALLEL_HEADERS) as pool:
+        return {file: next(csv.reader([line[0]]), []) for file, line in zip(files, pool.map(first, files)) if line}
+
+
+def read_columns(spark: SparkSession, path: str, headers: dict[str, list[str]], names: Sequence[str]) -> DataFrame:
+    """The named text columns of CSV files, whatever their order in each file; one that a file lacks is NULL in its rows.
+
+    Returns them after any partition columns of the folder layout (such as
+    dump_date), with empty fields as NULL, and the source file.
+    """
+    slots = [f"_c{i}" for i in range(max(map(len, headers.values()), default=1))]
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in slots])
+    # Spark leaves out each file's header itself, however files are dealt to tasks.
+    read = spark.read.options(**{**READ_OPTIONS, "header": "true", "enforceSchema": "true"}).schema(schema)
+    rows = read.csv(path).select("*", F.input_file_name().alias("source_file"))
+    folders = [c for c in rows.columns if c not in slots and c != "source_file"]
+    places = [(file, [own.index(c) if c in own else None for c in names]) for file, own in headers.items()]
+    data = rows.join(spark.createDataFrame(places, "source_file string, __at array<int>"), "source_file")
+    bound = []
+    for n, name in enumerate(names):
+        cases = " ".join(f"WHEN {i} THEN {slot}" for i, slot in enumerate(slots))
+        bound.append(f"nullif(CASE __at[{n}] {cases} END, '') AS {q(name)}")
+    return data.selectExpr(*[q(c) for c in folders], *bound, "source_file")
 
 
 def read_dump_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read dump CSV files under `path` by header name.
 
     Returns the 21 raw text columns (empty fields as NULL), the source file,
-    and any partition columns of the folder layout (such as dump_date).
+    and any partition columns of the folder layout (such as dump_date). Files
+    with other columns fail the read.
     """
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in _POS])
-    source = F.input_file_name().alias("source_file")
-    read = spark.read.options(**READ_OPTIONS).schema(schema)
-    # A file is read by one task from its start, so its header has its least row number.
-    first = F.min_by(F.struct(*_POS), "__row").alias("__h")
-    headers = read.csv(path).select("*", source, F.monotonically_increasing_id().alias("__row")).groupBy("source_file").agg(first)
-    found = headers.collect()
-    _check_headers(found)
-    # Spark leaves out each file's header itself, however files are dealt to tasks.
-    rows = read.option("header", "true").option("enforceSchema", "true").csv(path).select("*", source)
-    extra = [c for c in rows.columns if c not in _POS and c != "source_file"]
-    data = rows.join(spark.createDataFrame(found, headers.schema), "source_file")
-    bound = []
-    for name in RAW_COLUMNS:
-        cases = " ".join(f"WHEN __h.{p} = {lit_sql(name)} THEN {p}" for p in _POS[:-1])
-        bound.append(f"nullif(CASE {cases} END, '') AS {q(name)}")
-    return data.selectExpr(*[q(c) for c in extra], *bound, "source_file")
-
-
-def _check_headers(headers: list) -> None:
-    """Fail when a file's header lacks an export column or has another one (one row per file)."""
-    expected = sorted(RAW_COLUMNS)
-    bad = []
-    for row in headers:
-        names = [v for v in row["__h"] if v is not None]
-        if sorted(names) != expected:
-            bad.append((row["source_file"], names))
+    headers = file_headers(spark, path)
+    bad = [(file, names) for file, names in headers.items() if sorted(names) != sorted(RAW_COLUMNS)]
     if bad:
         raise DumpHeaderError(f"dump files whose columns differ from the export's: {bad}")
+    return read_columns(spark, path, headers, RAW_COLUMNS)
+
+
+def new_columns(headers: dict[str, list[str]]) -> list[str]:
+    """Columns that some file has besides the export's, in order of name.
+
+    Fails if a file lacks a column that every row needs, or has one without a
+    name, twice, or named like one of the stored tables, in any case of letters.
+    """
+    own = {*RAW_COLUMNS, "load_date", "created_month", "dump_date", "reasons", "line", "source_file", "version"}
+    found = {c for names in headers.values() for c in names} - set(RAW_COLUMNS)
+    for file, names in headers.items():
+        missing = [c for c in NEEDED_COLUMNS if c not in names]
+        if missing:
+            raise DumpHeaderError(f"{file} lacks columns that every row needs: {missing}")
+        if "" in names or len(set(names)) < len(names):
+            raise DumpHeaderError(f"{file} has columns without a name or with the same name: {names}")
+    taken = sorted(c for c in found if c.lower() in own or c.startswith("__") or sum(c.lower() == x.lower() for x in found) > 1)
+    if taken:
+        raise DumpHeaderError(f"new columns whose names are taken: {taken}")
+    return sorted(found)
 
 
 def write_dump_csv(df: DataFrame, path: str, columns: list[str] | None = None, mode: str = "overwrite") -> None:

@@ -9,7 +9,8 @@ History lies in one of three layouts. The ingest writes a folder for each
 creation month. Compaction writes as few files as a target size allows, each
 with one or more months in order, so that Parquet's statistics still skip
 months. Files of an existing history table can be taken over where they are.
-Readers see the same columns for all of them.
+Readers see the same columns for all of them. Loads may have further text
+columns, which are null in loads without them.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from postledger.functions.parsing import month_key
+from postledger.functions.parsing import month_key, q
 from postledger.schema import HISTORY_COLUMNS, RAW_SCHEMA, STORED_HISTORY_SCHEMA
 from postledger.sources.commit_log import CommitLog, Entry, new_folder
 
@@ -31,9 +32,9 @@ FILE_BYTES = 128 << 20
 REJECTED_SCHEMA = T.StructType([*RAW_SCHEMA.fields, T.StructField("reasons", T.ArrayType(T.StringType())), T.StructField("line", T.LongType())])
 
 
-def with_created_month(rows: DataFrame) -> DataFrame:
-    """History rows with `created_month` = created_utc as 'yyyy-MM'."""
-    return rows.select(*HISTORY_COLUMNS, month_key("created_utc").alias("created_month"))
+def with_created_month(rows: DataFrame, extra: Iterable[str] = ()) -> DataFrame:
+    """History rows with `created_month` = created_utc as 'yyyy-MM', and their further columns."""
+    return rows.select(*HISTORY_COLUMNS, month_key("created_utc").alias("created_month"), *map(q, extra))
 
 
 class LoadTable:
@@ -56,24 +57,28 @@ class LoadTable:
     def read(self, days: Iterable[dt.date] | None = None, staged: Iterable[Entry] = ()) -> DataFrame:
         """All loads, or those of some days; only their folders are listed."""
         entries = [e for d, e in self.current(staged).items() if days is None or d in set(days)]
-        parts = [self._files(x, [e for e in entries if e.layout == x]) for x in sorted({e.layout for e in entries})]
-        return reduce(DataFrame.unionByName, parts) if parts else self.spark.createDataFrame([], self.schema)
+        extra = sorted({c for e in entries for c in e.extra})
+        parts = [self._files(x, [e for e in entries if e.layout == x], extra) for x in sorted({e.layout for e in entries})]
+        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).select(*self.schema.fieldNames(), *map(q, extra)) if parts else self.spark.createDataFrame([], self.schema)
 
     def load(self, day: dt.date) -> DataFrame:
         return self.read([day])
 
-    def _files(self, layout: str, entries: list[Entry]) -> DataFrame:
+    def _files(self, layout: str, entries: list[Entry], extra: list[str]) -> DataFrame:
         # Versions and loads are folders, so those that aren't current are skipped before any file is opened.
-        stored = T.StructType([*self.schema.fields, T.StructField("version", T.StringType())])
+        stored = T.StructType([*self.schema.fields, *[T.StructField(c, T.StringType()) for c in [*extra, "version"]]])
         rows = self.spark.read.schema(stored).option("basePath", self.root).parquet(*sorted({e.folder for e in entries}))
         own = [f"{e.folder.rsplit('=', 1)[1]}/{e.load_date}" for e in entries]
-        return rows.where(F.concat_ws("/", "version", F.col(self.date).cast("string")).isin(own)).select(*self.schema.fieldNames())
+        return rows.where(F.concat_ws("/", "version", F.col(self.date).cast("string")).isin(own)).select(*self.schema.fieldNames(), *map(q, extra))
 
-    def write(self, rows: DataFrame, days: Iterable[dt.date], layout: str = BY_LOAD) -> list[Entry]:
-        """Write the rows of some loads to new files; they become current once the entries returned are committed."""
+    def write(self, rows: DataFrame, days: Iterable[dt.date], layout: str = BY_LOAD, extra: Iterable[str] = ()) -> list[Entry]:
+        """Write the rows of some loads to new files; they become current once the entries returned are committed.
+
+        `extra` names text columns of `rows` to keep besides those of the table.
+        """
         folder = new_folder(self.root)
         rows.write.partitionBy(self.date, *(["created_month"] if layout == BY_MONTH else [])).parquet(folder)
-        return [Entry(self.name, folder, layout, d) for d in sorted(set(days))]
+        return [Entry(self.name, folder, layout, d, extra=tuple(extra)) for d in sorted(set(days))]
 
     def unused(self) -> list[str]:
         """Paths that hold replaced loads only; a table taken over is one path."""
@@ -92,20 +97,20 @@ class HistoryStore(LoadTable):
     def __init__(self, spark: SparkSession, root: str, log: CommitLog | None = None):
         super().__init__(spark, root, log, "history", STORED_HISTORY_SCHEMA, "load_date")
 
-    def _files(self, layout: str, entries: list[Entry]) -> DataFrame:
+    def _files(self, layout: str, entries: list[Entry], extra: list[str]) -> DataFrame:
         if layout != TAKEN_OVER:
-            return super()._files(layout, entries)
+            return super()._files(layout, entries, extra)
         tables = {e.folder for e in entries}
         parts = [self.spark.read.parquet(x).where(F.col("load_date").isin([e.load_date for e in entries if e.folder == x])) for x in sorted(tables)]
         return with_created_month(reduce(DataFrame.unionByName, parts))
 
-    def write_months(self, rows: DataFrame, days: Iterable[dt.date]) -> list[Entry]:
+    def write_months(self, rows: DataFrame, days: Iterable[dt.date], extra: Iterable[str] = ()) -> list[Entry]:
         """Write new loads with a folder for each month, to be committed.
 
         Rows are rebalanced by load and month first, so each task writes few
         files, and adaptive execution can split a hot month over several tasks.
         """
-        return self.write(with_created_month(rows).hint("rebalance", "load_date", "created_month"), days, BY_MONTH)
+        return self.write(with_created_month(rows, extra).hint("rebalance", "load_date", "created_month"), days, BY_MONTH, extra)
 
     def replace_load(self, rows: DataFrame, day: dt.date) -> None:
         """Make `rows` the load of `day`, whatever it held before; other loads stay."""
@@ -200,4 +205,4 @@ class HistoryStore(LoadTable):
         matched = (F.col("r.load_date") == F.col("s.load_date")) & F.col("r.created_month").eqNullSafe(F.col("s.month"))
         dealt = change(rows).alias("r").join(spans.alias("s"), matched).select("r.*", part.alias("part"))
         spread = dealt.repartition(sum(files.values()), "load_date", "part").sortWithinPartitions("load_date", "created_month").drop("part")
-        return self.write(spread, files)
+        return self.write(spread, files, extra=[c for c in rows.columns if c not in self.schema.fieldNames()])
