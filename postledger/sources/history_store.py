@@ -18,6 +18,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Iterable
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -191,18 +192,20 @@ class HistoryStore(LoadTable):
 
         A load's files take up its months in order. Where a month begins and
         ends among them follows from the months' row counts, and a hash deals
-        the rows of a month over the files that it spans.
+        the rows of a month over the files that it spans. Each file is written
+        by a task of its own, so none reads more than a file's rows.
         """
         if not files:
             return []
         rows = self.read(files)
         months = rows.groupBy("load_date", "created_month").agg(F.count(F.lit(1)).alias("n"))
-        wanted = self.spark.createDataFrame(list(files.items()), "load_date date, files int")
+        firsts = accumulate(files.values(), initial=0)
+        wanted = self.spark.createDataFrame([(*load, first) for load, first in zip(files.items(), firsts)], "load_date date, files int, first int")
         share = F.expr("sum(n) over (partition by load_date order by created_month)"), F.expr("sum(n) over (partition by load_date)")
-        spans = months.join(wanted, "load_date").select("load_date", F.col("created_month").alias("month"), "files", (share[0] - F.col("n")).alias("before"), "n", share[1].alias("all"))
+        spans = months.join(wanted, "load_date").select("load_date", F.col("created_month").alias("month"), "files", "first", (share[0] - F.col("n")).alias("before"), "n", share[1].alias("all"))
         even = F.shiftrightunsigned(F.xxhash64("id", "title", "permalink", "score", "ups", "num_comments"), 11) * F.lit(2.0**-53)
-        part = F.floor((F.col("before") + even * F.col("n")) / F.col("all") * F.col("files"))
+        part = F.least(F.floor((F.col("before") + even * F.col("n")) / F.col("all") * F.col("files")), F.col("files") - 1)
         matched = (F.col("r.load_date") == F.col("s.load_date")) & F.col("r.created_month").eqNullSafe(F.col("s.month"))
-        dealt = change(rows).alias("r").join(spans.alias("s"), matched).select("r.*", part.alias("part"))
-        spread = dealt.repartition(sum(files.values()), "load_date", "part").sortWithinPartitions("load_date", "created_month").drop("part")
+        dealt = change(rows).alias("r").join(F.broadcast(spans.alias("s")), matched).select("r.*", (F.col("first") + part).cast("int").alias("__file"))
+        spread = dealt.repartitionById(sum(files.values()), "__file").sortWithinPartitions("load_date", "created_month").drop("__file")
         return self.write(spread, files, extra=[c for c in rows.columns if c not in self.schema.fieldNames()])

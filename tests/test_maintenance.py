@@ -136,6 +136,16 @@ def test_compaction_keeps_rows_in_as_few_files_as_needed(spark, data_dir, workdi
     assert store.load(day).count() == 3 and store.read().count() == 3 + sum(r[-2] != day for r in before)
 
 
+def test_compaction_fills_each_file_alike(spark, workdir):
+    """Each file has a task of its own, so none gets the rows of several."""
+    store = HistoryStore(spark, workdir)
+    rows = spark.range(4000).selectExpr("cast(id as string) as id", "timestamp_ntz'2013-01-01' + make_dt_interval(cast(id % 300 as int)) as created_utc", "date'2021-01-18' + cast(id % 2 as int) as load_date")
+    store.append_loads(rows.select(*[F.col(c) if c in rows.columns else F.lit(None).cast(t).alias(c) for c, t in store.read().drop("created_month").dtypes]))
+    store._rewrite({day: 8 for day in store.loads()}, lambda rows: rows)
+    sizes = [r[0] for r in store.read().groupBy(F.input_file_name()).count().select("count").collect()]
+    assert len(sizes) == 16 and sum(sizes) == 4000 and max(sizes) < 400
+
+
 def test_taken_over_history_is_used_in_place(spark, data_dir, workdir):
     path = f"{data_dir}/odd/post_history.parquet"
     history, store = spark.read.parquet(path), HistoryStore(spark, workdir)
