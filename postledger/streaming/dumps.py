@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,7 +24,7 @@ from pyspark.sql import types as T
 from postledger.operators import cleaning as C
 from postledger.operators import report as R
 from postledger.operators.quality import INPUT_MARK
-from postledger.plans.jobs import Warehouse, ingest_day, upsert_day, write_days
+from postledger.plans.jobs import Warehouse, upsert_day, write_days
 from postledger.schema import RAW_SCHEMA
 from postledger.sources.history_store import LoadTable
 
@@ -64,21 +63,22 @@ def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None],
     query.awaitTermination()
 
 
-def landed_day(spark: SparkSession, landing: str, day: dt.date) -> DataFrame:
-    """All rows of a dump date that have landed so far."""
-    return spark.read.schema(RAW_SCHEMA).option("basePath", landing).parquet(f"{landing}/dump_date={day.isoformat()}")
+def landed_days(spark: SparkSession, landing: str, days: list[dt.date]) -> DataFrame:
+    """All rows of some dump dates that have landed so far."""
+    return spark.read.schema(RAW_SCHEMA).option("basePath", landing).parquet(*[f"{landing}/dump_date={day.isoformat()}" for day in days])
 
 
 def stream_ingest(spark: SparkSession, landing: str, wh: Warehouse, checkpoint: str, files_per_batch: int = FILES_PER_BATCH) -> None:
     """Clean, quarantine and store each landed dump date in history as its own load.
 
     A date that gets further files is stored anew with all of them, so neither
-    late files nor a repeated batch lose or double rows.
+    late files nor a repeated batch lose or double rows. The dates of a batch
+    are cleaned together, on all cores, and become current together.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        for day in _dates(batch):
-            ingest_day(wh, landed_day(spark, landing, day), day)
+        if days := _dates(batch):
+            wh.log.commit(write_days(wh, landed_days(spark, landing, days), days))
 
     run_available(dump_stream(spark, landing, files_per_batch), handle, checkpoint)
 
@@ -93,8 +93,10 @@ def stream_upsert(spark: SparkSession, landing: str, wh: Warehouse, years, check
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        for day in _dates(batch):
-            upsert_day(wh, day, years, write_days(wh, landed_day(spark, landing, day), [day]))
+        days = _dates(batch)
+        staged = write_days(wh, landed_days(spark, landing, days), days) if days else []
+        for day in days:
+            upsert_day(wh, day, years, [e for e in staged if e.load_date == day])
             if report_path is not None:
                 refresh_report(wh, years, report_path)
 
@@ -119,9 +121,8 @@ def stream_dedupe(spark: SparkSession, landing: str, rows: LoadTable, checkpoint
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        days = _dates(batch)
-        landed = reduce(DataFrame.unionByName, [landed_day(spark, landing, d) for d in days])
-        rows.log.commit(rows.write(landed.distinct(), days))
+        if days := _dates(batch):
+            rows.log.commit(rows.write(landed_days(spark, landing, days).distinct(), days))
 
     run_available(dump_stream(spark, landing, files_per_batch), handle, checkpoint)
 

@@ -98,6 +98,14 @@ def test_dates_that_arrive_in_several_files_are_whole_after_a_restart(spark, wor
     assert spark.read.parquet(f"{workdir}/report").count() == 0
 
 
+def test_dates_of_a_batch_are_stored_together(spark, workdir):
+    wh, landing = Warehouse(spark, f"{workdir}/wh"), f"{workdir}/landing"
+    land_in_parts(spark, posts_of_two_days(), landing, range(4))
+    S.stream_ingest(spark, landing, wh, f"{workdir}/ck")
+    assert wh.history.loads() == sorted(DAYS[:2]) and wh.history.read().count() == 16
+    assert len({e.folder for e in wh.history.current().values()}) == 1
+
+
 def test_dedupe_keeps_rows_of_a_date_from_all_its_files(spark, workdir):
     rows, landing, out = posts_of_two_days() * 2, f"{workdir}/landing", S.distinct_rows(spark, f"{workdir}/out")
     # The first day's last files come after those of the second.
