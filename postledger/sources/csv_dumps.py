@@ -8,8 +8,8 @@ Spark binds CSV columns by position, so the first line of each file is read on
 its own, checked on the driver, and then used to bind that file's fields by
 name. The data is read once, with Spark's own header handling.
 
-Multi-line CSV cannot be split inside a file, so parallelism comes from the
-number of files: one file per day per source is the unit of work.
+Multi-line CSV cannot be split inside a file, so one task takes a file apart.
+Its rows are then dealt evenly to all tasks, which do the dearer cleaning.
 """
 
 from __future__ import annotations
@@ -66,12 +66,12 @@ def read_columns(spark: SparkSession, path: str, headers: dict[str, list[str]],
     rows = read.csv(path).select("*", F.input_file_name().alias("source_file"))
     folders = [c for c in rows.columns if c not in slots and c != "source_file"]
     places = [(file, [own.index(c) if c in own else None for c in names]) for file, own in headers.items()]
-    data = rows.join(spark.createDataFrame(places, "source_file string, __at array<int>"), "source_file")
+    data = rows.join(F.broadcast(spark.createDataFrame(places, "source_file string, __at array<int>")), "source_file")
     bound = []
     for n, name in enumerate(names):
         cases = " ".join(f"WHEN {i} THEN {slot}" for i, slot in enumerate(slots))
         bound.append(f"nullif(CASE __at[{n}] {cases} END, '') AS {q(name)}")
-    return data.selectExpr(*[q(c) for c in folders], *bound, "source_file")
+    return data.selectExpr(*[q(c) for c in folders], *bound, "source_file").hint("rebalance")
 
 
 def read_dump_csv(spark: SparkSession, path: str) -> DataFrame:

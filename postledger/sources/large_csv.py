@@ -22,9 +22,11 @@ from pyspark.sql import types as T
 
 from postledger.schema import RAW_COLUMNS
 from postledger.session import new_workspace
-from postledger.sources.csv_dumps import READ_OPTIONS, DumpHeaderError
+from postledger.sources.csv_dumps import READ_OPTIONS, DumpHeaderError, read_dump_csv
 
 QUOTE = READ_OPTIONS["quote"]
+#: From this size on, a file is worth the further passes that reading it in parallel takes.
+LARGE_FILE = 128 << 20
 
 
 def quotes_before(lines: pa.Array) -> np.ndarray:
@@ -122,3 +124,13 @@ def read_large_csv(spark: SparkSession, path: str) -> DataFrame:
     # As a generator, parsing runs once a record, however often later steps use its fields.
     data = whole.where("line > 1 and record != ''").select("line", F.inline(F.array(fields)))
     return data.select("line", *[F.nullif(F.col(c), F.lit("")).alias(c) for c in RAW_COLUMNS])
+
+
+def read_day_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The 21 raw text columns of a day's CSV files, by header name: a single large file is read by many tasks, others by one each."""
+    if len(spark.read.text(path).inputFiles()) == 1:
+        start = spark.read.text(path, lineSep="\n").select("value", "_metadata.file_size").first()
+        # Lines that end in a carriage return too are left to Spark's own reader.
+        if start and start.file_size > LARGE_FILE and not start.value.endswith("\r"):
+            return read_large_csv(spark, path).select(*RAW_COLUMNS)
+    return read_dump_csv(spark, path).select(*RAW_COLUMNS)
